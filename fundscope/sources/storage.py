@@ -5,7 +5,7 @@ Jobs write under the shared folder the cluster names in
 input. Every run writes its tables into fresh ``run=<id>`` folders and only
 then records a commit manifest under ``_commits``. Readers take the newest
 committed run, so a run that stops half way is never seen, a rerun replaces
-every output whole, and no job ever deletes files it did not make.
+every output whole, and no job deletes files it did not make.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MANIFEST_SCHEMA = "output_name string, row_count bigint, path string, part_filter string, run_id string"
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; raises when unset."""
@@ -24,9 +26,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     return value.rstrip("/")
 
 
@@ -42,52 +42,78 @@ def new_run_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_outputs(
-    spark: SparkSession,
-    root: str,
-    outputs: dict[str, DataFrame],
-    csv_reports: frozenset[str] = frozenset(),
-) -> DataFrame:
-    """Write every output of one run, then commit the run.
-
-    Each table is written as Parquet to ``<root>/<name>/run=<id>``; names in
-    ``csv_reports`` are also written as headed CSV next to it for people to
-    read. Row counts are taken from the written files. The manifest written
-    last under ``<root>/_commits`` makes the run visible; it is returned as a
-    DataFrame of (output_name, row_count, path, run_id).
-    """
-    run_id = new_run_id()
-    rows = []
-    for name, df in outputs.items():
-        path = f"{root}/{name}/run={run_id}"
-        df.write.parquet(path)
-        if name in csv_reports:
-            spark.read.parquet(path).write.option("header", True).csv(f"{root}/{name}_csv/run={run_id}")
-        rows.append((name, spark.read.parquet(path).count(), path, run_id))
-    manifest = spark.createDataFrame(
-        rows, "output_name string, row_count bigint, path string, run_id string"
-    )
-    manifest.coalesce(1).write.json(f"{root}/_commits/run={run_id}")
-    return manifest
+class OutputRun:
+    """One run of a job: tables written to fresh folders, visible only after :meth:`commit`."""
 
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.run_id = new_run_id()
+        self._written: list[tuple[str, str, str | None, DataFrame]] = []
 
-def committed_runs(spark: SparkSession, root: str) -> DataFrame:
-    """All committed (output_name, row_count, path, run_id) rows under ``root``."""
-    return spark.read.schema(
-        "output_name string, row_count bigint, path string, run_id string"
-    ).json(f"{root}/_commits")
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}/run={self.run_id}"
+
+    def write(self, name: str, df: DataFrame, csv_report: bool = False) -> DataFrame:
+        """Write ``df`` as Parquet (and optionally a headed CSV copy) and return it read back.
+
+        Reading the written files back cuts the lineage, so later steps and the
+        row counts reuse the result instead of recomputing it.
+        """
+        path = self.path(name)
+        df.write.parquet(path)
+        written = self.spark.read.parquet(path)
+        if csv_report:
+            written.write.option("header", True).csv(f"{self.root}/{name}_csv/run={self.run_id}")
+        self._written.append((name, path, None, written))
+        return written
+
+    def write_split(self, name: str, df: DataFrame, flag: str, parts: dict[bool, str]) -> dict[bool, DataFrame]:
+        """Write ``df`` once, partitioned by boolean column ``flag``; register each side under its own name.
+
+        One pass over the input produces both sides (for example clean and
+        quarantined rows); each side reads back through partition pruning.
+        """
+        base = self.path(name)
+        df.write.partitionBy(flag).parquet(base)
+        out = {}
+        for value, part_name in parts.items():
+            cond = f"{flag} = {str(value).lower()}"
+            side = self.spark.read.schema(df.schema).parquet(base).where(cond).drop(flag)
+            self._written.append((part_name, base, cond, side))
+            out[value] = side
+        return out
+
+    def commit(self) -> DataFrame:
+        """Record the manifest that makes this run's outputs the current ones."""
+        rows = [(n, df.count(), p, cond, self.run_id) for n, p, cond, df in self._written]
+        manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
+        manifest.coalesce(1).write.json(f"{self.root}/_commits/run={self.run_id}")
+        return manifest
+
+
+def write_outputs(spark: SparkSession, root: str, outputs: dict[str, DataFrame]) -> DataFrame:
+    """Write and commit several outputs as one run; returns the manifest."""
+    run = OutputRun(spark, root)
+    for name, df in outputs.items():
+        run.write(name, df)
+    return run.commit()
 
 
 def latest_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """The manifest rows of the newest committed run."""
-    runs = committed_runs(spark, root)
+    """The manifest rows of the newest committed run under ``root``."""
+    runs = spark.read.schema(MANIFEST_SCHEMA).json(f"{root.rstrip('/')}/_commits")
     newest = runs.agg(F.max("run_id").alias("run_id"))
-    return runs.join(newest, "run_id").select("output_name", "row_count", "path", "run_id")
+    return runs.join(newest, "run_id").select("output_name", "row_count", "path", "part_filter", "run_id")
 
 
 def read_output(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from the newest committed run under ``root``."""
-    row = latest_manifest(spark, root).where(F.col("output_name") == name).select("path").first()
+    row = latest_manifest(spark, root).where(F.col("output_name") == name).select("path", "part_filter").first()
     if row is None:
         raise FileNotFoundError(f"no committed output {name!r} under {root!r}")
-    return spark.read.parquet(row["path"])
+    df = spark.read.parquet(row["path"])
+    if row["part_filter"]:
+        flag = row["part_filter"].split("=")[0].strip()
+        df = df.where(row["part_filter"]).drop(flag)
+    return df
