@@ -41,12 +41,17 @@ def var_cvar(returns: DataFrame, alpha: float = 0.05, key: str = "amfi_code") ->
     )
 
 
-def var_cvar_report(nav: DataFrame, master: DataFrame, alpha: float = 0.05) -> DataFrame:
+def var_cvar_report(
+    nav: DataFrame, master: DataFrame, alpha: float = 0.05, returns: DataFrame | None = None
+) -> DataFrame:
     """VaR/CVaR report on the common return panel, one row per master scheme.
 
-    Metrics are NULL for schemes without returns.
+    Metrics are NULL for schemes without returns. ``returns`` may pass panel
+    returns that were already computed (and written) for the same inputs.
     """
-    metrics = var_cvar(panel_returns(nav, master), alpha)
+    if returns is None:
+        returns = panel_returns(nav, master)
+    metrics = var_cvar(returns, alpha)
     return master.select("amfi_code", "scheme_name", "fund_house", "category").join(
         metrics.drop("n_returns"), "amfi_code", "left"
     )
@@ -95,16 +100,24 @@ def first_schemes(master: DataFrame, n: int) -> DataFrame:
 
 
 def rolling_sharpe(
-    nav: DataFrame, master: DataFrame, n_funds: int = 5, window: int = 90, periods: int = TRADING_DAYS
+    nav: DataFrame,
+    master: DataFrame,
+    n_funds: int = 5,
+    window: int = 90,
+    periods: int = TRADING_DAYS,
+    returns: DataFrame | None = None,
 ) -> DataFrame:
     """Rolling annualised Sharpe ratio of the first ``n_funds`` master schemes.
 
-    Returns come from the panel aligned over all master schemes; the window is
-    the fund's ``window`` latest returns. A date is kept only when every chosen
-    fund with returns has a full window with non-zero deviation.
+    Returns come from the panel aligned over all master schemes (or
+    ``returns``, when already computed); the window is the fund's ``window``
+    latest returns. A date is kept only when every chosen fund with returns has
+    a full window with non-zero deviation.
     """
     funds = first_schemes(master, n_funds).select("amfi_code", "scheme_name")
-    returns = panel_returns(nav, master).join(funds, "amfi_code")
+    if returns is None:
+        returns = panel_returns(nav, master)
+    returns = returns.join(funds, "amfi_code")
     w = Window.partitionBy("amfi_code").orderBy("date").rowsBetween(-(window - 1), 0)
     r = F.col("daily_return")
     stats = returns.select(
