@@ -1,38 +1,39 @@
-"""A NAV store kept current by merging monthly batches, safe to restart.
-
-The store is partitioned by month. A batch holds the NAV rows of one calendar
-month, so merging it rewrites only that month: the month's current rows whose
-(amfi_code, date) the batch does not carry, plus the batch rows. Each merge
-writes a new version folder for the month and then appends a commit record;
-the store is the newest committed version of every month. A stop between the
-two leaves an uncommitted folder nobody reads, a restart resumes after the
-last committed batch, and reapplying a batch yields the same rows.
+"""A NAV store kept current by merging batches of NAV rows, safe to restart.
+
+The store is partitioned by month. Merging a batch rewrites only the months
+it touches: each touched month's current rows whose (amfi_code, date) the
+batch does not carry, plus the batch rows, written in one job as a new
+version folder partitioned by month. A commit record per touched month is
+appended afterwards; the store is the newest committed version of every
+month. A stop between the two leaves an uncommitted folder nobody reads, a
+restart resumes after the last committed batch, and reapplying a batch
+yields the same rows.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from fundscope.operators.returns import valid_nav
 from fundscope.sources import output_root, read_table
 from fundscope.sources.storage import new_run_id
 
 COMMIT_SCHEMA = "month date, path string, version string"
-
+STORE_SCHEMA = "amfi_code bigint, date date, nav double"
 KEYS = ["amfi_code", "date"]
 
 
 def _commits(spark: SparkSession, store: str) -> DataFrame:
     try:
-        return spark.read.schema(COMMIT_SCHEMA).json(f"{store}/_commits")
+        return spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True).json(f"{store}/_commits")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
         # A new store: start an empty commit log.
-        spark.createDataFrame([], COMMIT_SCHEMA).write.json(f"{store}/_commits/version=0")
-        return spark.read.schema(COMMIT_SCHEMA).json(f"{store}/_commits")
+        spark.createDataFrame([], COMMIT_SCHEMA).write.json(f"{store}/_commits/init")
+        return spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True).json(f"{store}/_commits")
 
 
 def _month_paths(spark: SparkSession, store: str) -> DataFrame:
@@ -40,33 +41,41 @@ def _month_paths(spark: SparkSession, store: str) -> DataFrame:
     return _commits(spark, store).groupBy("month").agg(F.max_by("path", "version").alias("path"))
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The store's current rows: (amfi_code, date, nav)."""
-    paths = [r["path"] for r in _month_paths(spark, store).collect()]
+def _read_paths(spark: SparkSession, paths: list[str]) -> DataFrame:
     if not paths:
-        return spark.createDataFrame([], "amfi_code bigint, date date, nav double")
-    return spark.read.schema("amfi_code bigint, date date, nav double").parquet(*paths)
+        return spark.createDataFrame([], STORE_SCHEMA)
+    return spark.read.schema(STORE_SCHEMA).parquet(*paths)
+
+
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """The store's current rows: (amfi_code, date, nav).
+
+    The list of month folders is bounded by the calendar span of the store.
+    """
+    return _read_paths(spark, [r["path"] for r in _month_paths(spark, store).collect()])
 
 
-def merge_batch(spark: SparkSession, store: str, month: str, batch: DataFrame) -> None:
-    """Merge one month's NAV rows into the store by (amfi_code, date) and commit the new version.
+def merge_batch(spark: SparkSession, store: str, batch: DataFrame) -> None:
+    """Merge NAV rows into the store by (amfi_code, date) in one job, then commit the touched months.
 
     NULL and NaN NAVs are skipped; an existing key is overwritten, a new key inserted.
     """
-    incoming = valid_nav(batch)
-    current_path = _month_paths(spark, store).where(F.col("month") == F.lit(month).cast("date")).first()
-    if current_path is None:
-        merged = incoming
-    else:
-        current = spark.read.parquet(current_path["path"])
-        merged = current.join(incoming.select(*KEYS), KEYS, "left_anti").unionByName(incoming)
+    incoming = valid_nav(batch).withColumn("month", F.trunc("date", "month")).cache()
+    touched = incoming.select("month").distinct()
+    current_paths = [r["path"] for r in _month_paths(spark, store).join(touched, "month").collect()]
+    current = _read_paths(spark, current_paths)
+    kept = current.join(incoming.select(*KEYS), KEYS, "left_anti").withColumn("month", F.trunc("date", "month"))
+    merged = kept.unionByName(incoming.select(*KEYS, "nav", "month"))
     version = new_run_id()
-    path = f"{store}/data/month={month}/version={version}"
-    merged.select("amfi_code", "date", "nav").write.parquet(path)
-    record = spark.createDataFrame([(month, path, version)], "month string, path string, version string")
-    record.select(F.col("month").cast("date"), "path", "version").coalesce(1).write.json(
-        f"{store}/_commits/version={version}"
+    base = f"{store}/data/{version}"
+    merged.write.partitionBy("month").parquet(base)
+    records = touched.select(
+        "month",
+        F.concat(F.lit(f"{base}/month="), F.date_format("month", "yyyy-MM-dd")).alias("path"),
+        F.lit(version).alias("version"),
     )
+    records.coalesce(1).write.json(f"{store}/_commits/{version}")
+    incoming.unpersist()
 
 
 def committed_months(spark: SparkSession, store: str) -> DataFrame:
@@ -75,17 +84,15 @@ def committed_months(spark: SparkSession, store: str) -> DataFrame:
 
 
 def run_upsert(spark: SparkSession, nav: DataFrame, store: str) -> DataFrame:
-    """Apply ``nav`` to the store month by month, skipping months already committed; return the store.
+    """Apply ``nav`` to the store one calendar month per batch, in month order, skipping committed months.
 
     The month list is bounded by the calendar, so it is the only thing brought
-    to the driver; every merge itself runs as a Spark job.
+    to the driver; every merge runs as a Spark job.
     """
     months = nav.select(F.trunc("date", "month").alias("month")).distinct()
     pending = months.join(committed_months(spark, store), "month", "left_anti").orderBy("month")
     for row in pending.collect():
-        month = row["month"].isoformat()
-        batch = nav.where(F.trunc("date", "month") == F.lit(month).cast("date"))
-        merge_batch(spark, store, month, batch)
+        merge_batch(spark, store, nav.where(F.trunc("date", "month") == F.lit(row["month"])))
     return read_store(spark, store)
 
 

@@ -88,7 +88,7 @@ class OutputRun:
         """Record the manifest that makes this run's outputs the current ones."""
         rows = [(n, df.count(), p, cond, self.run_id) for n, p, cond, df in self._written]
         manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
-        manifest.coalesce(1).write.json(f"{self.root}/_commits/run={self.run_id}")
+        manifest.coalesce(1).write.json(f"{self.root}/_commits/{self.run_id}")
         return manifest
 
 
@@ -102,7 +102,7 @@ def write_outputs(spark: SparkSession, root: str, outputs: dict[str, DataFrame])
 
 def latest_manifest(spark: SparkSession, root: str) -> DataFrame:
     """The manifest rows of the newest committed run under ``root``."""
-    runs = spark.read.schema(MANIFEST_SCHEMA).json(f"{root.rstrip('/')}/_commits")
+    runs = spark.read.schema(MANIFEST_SCHEMA).option("recursiveFileLookup", True).json(f"{root.rstrip('/')}/_commits")
     newest = runs.agg(F.max("run_id").alias("run_id"))
     return runs.join(newest, "run_id").select("output_name", "row_count", "path", "part_filter", "run_id")
 
