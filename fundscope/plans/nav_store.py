@@ -55,27 +55,34 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     return _read_paths(spark, [r["path"] for r in _month_paths(spark, store).collect()])
 
 
-def merge_batch(spark: SparkSession, store: str, batch: DataFrame) -> None:
+def current_versions(spark: SparkSession, store: str) -> dict:
+    """Month -> newest committed version folder; bounded by the calendar span of the store."""
+    return {r["month"]: r["path"] for r in _month_paths(spark, store).collect()}
+
+
+def merge_batch(spark: SparkSession, store: str, batch: DataFrame, versions: dict | None = None, months=None) -> dict:
     """Merge NAV rows into the store by (amfi_code, date) in one job, then commit the touched months.
 
-    NULL and NaN NAVs are skipped; an existing key is overwritten, a new key inserted.
+    NULL and NaN NAVs are skipped; an existing key is overwritten, a new key
+    inserted. ``versions`` (month -> current folder) and ``months`` (the months
+    the batch touches) may be passed by a caller that already knows them; the
+    updated month -> folder map is returned.
     """
-    incoming = valid_nav(batch).withColumn("month", F.trunc("date", "month")).cache()
-    touched = incoming.select("month").distinct()
-    current_paths = [r["path"] for r in _month_paths(spark, store).join(touched, "month").collect()]
-    current = _read_paths(spark, current_paths)
+    versions = current_versions(spark, store) if versions is None else dict(versions)
+    incoming = valid_nav(batch).withColumn("month", F.trunc("date", "month"))
+    if months is None:
+        months = [r["month"] for r in incoming.select("month").distinct().collect()]
+    current = _read_paths(spark, [versions[m] for m in months if m in versions])
     kept = current.join(incoming.select(*KEYS), KEYS, "left_anti").withColumn("month", F.trunc("date", "month"))
     merged = kept.unionByName(incoming.select(*KEYS, "nav", "month"))
     version = new_run_id()
     base = f"{store}/data/{version}"
     merged.write.partitionBy("month").parquet(base)
-    records = touched.select(
-        "month",
-        F.concat(F.lit(f"{base}/month="), F.date_format("month", "yyyy-MM-dd")).alias("path"),
-        F.lit(version).alias("version"),
-    )
+    written = {m: f"{base}/month={m.isoformat()}" for m in months}
+    records = spark.createDataFrame([(m, p, version) for m, p in written.items()], COMMIT_SCHEMA)
     records.coalesce(1).write.json(f"{store}/_commits/{version}")
-    incoming.unpersist()
+    versions.update(written)
+    return versions
 
 
 def committed_months(spark: SparkSession, store: str) -> DataFrame:
@@ -89,11 +96,13 @@ def run_upsert(spark: SparkSession, nav: DataFrame, store: str) -> DataFrame:
     The month list is bounded by the calendar, so it is the only thing brought
     to the driver; every merge runs as a Spark job.
     """
+    versions = current_versions(spark, store)
     months = nav.select(F.trunc("date", "month").alias("month")).distinct()
-    pending = months.join(committed_months(spark, store), "month", "left_anti").orderBy("month")
-    for row in pending.collect():
-        merge_batch(spark, store, nav.where(F.trunc("date", "month") == F.lit(row["month"])))
-    return read_store(spark, store)
+    pending = [r["month"] for r in months.orderBy("month").collect() if r["month"] not in versions]
+    for month in pending:
+        batch = nav.where(F.trunc("date", "month") == F.lit(month))
+        versions = merge_batch(spark, store, batch, versions, [month])
+    return _read_paths(spark, list(versions.values()))
 
 
 def nav_incremental_upsert(spark: SparkSession, root: str) -> DataFrame:
