@@ -65,7 +65,7 @@ def panel_returns(nav: DataFrame, schemes: DataFrame) -> DataFrame:
     as a grid of (scheme, panel date) left-joined to own returns: no window
     runs over the filled grid.
     """
-    observed = valid_nav(nav).join(schemes.select("amfi_code").distinct(), "amfi_code", "left_semi")
+    observed = valid_nav(nav).join(schemes.select("amfi_code"), "amfi_code", "left_semi")
     firsts = observed.groupBy("amfi_code").agg(F.min("date").alias("first_date"))
     start = firsts.agg(F.max("first_date").alias("start_date"))
     dates = (
