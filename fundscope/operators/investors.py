@@ -130,26 +130,40 @@ def sip_continuity_rate(continuity: DataFrame) -> DataFrame:
     )
 
 
-def sip_gaps(usable: DataFrame) -> DataFrame:
+def sip_gaps(usable: DataFrame, chunk: int = 10000) -> DataFrame:
     """Days between each investor's consecutive SIP dates (0 for the same day).
 
-    SIPs are first counted per (investor, day); the ordered window then runs
-    over distinct days only, which the calendar bounds, and each day emits its
-    gap to the previous day plus a zero for every further SIP on it.
+    SIPs are first counted per (investor, day) with partial aggregation; the
+    ordered window then runs over distinct days only, which the calendar
+    bounds. Each day gives its gap to the previous day, and every further SIP
+    on the same day gives a 0. Those zeros are generated in pieces of at most
+    ``chunk`` rows, spread over tasks, so even a day holding a large share of
+    all rows never builds one large array or loads one task.
     """
     days = sip_rows(usable).groupBy("investor_id", "tx_date").agg(F.count("*").alias("_n"))
     w = Window.partitionBy("investor_id").orderBy("tx_date")
-    prev = F.lag("tx_date").over(w)
-    stepped = days.withColumn("_prev", prev)
-    gaps = F.concat(
-        F.when(F.col("_prev").isNotNull(), F.array(F.datediff("tx_date", "_prev"))).otherwise(
-            F.array().cast("array<int>")
-        ),
-        F.array_repeat(F.lit(0), (F.col("_n") - 1).cast("int")),
+    stepped = days.withColumn("_prev", F.lag("tx_date").over(w))
+    steps = stepped.where(F.col("_prev").isNotNull()).select(
+        "investor_id",
+        F.col("tx_date").alias("sip_date"),
+        F.datediff("tx_date", "_prev").alias("gap_days"),
+    )
+    repeats = stepped.where(F.col("_n") > 1).select(
+        "investor_id",
+        "tx_date",
+        (F.col("_n") - 1).alias("_zeros"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 2) / chunk))).alias("_piece"),
     )
-    return stepped.select(
-        "investor_id", F.col("tx_date").alias("sip_date"), F.explode(gaps).alias("gap_days")
+    pieces = repeats.repartition("investor_id", "tx_date", "_piece").select(
+        "investor_id",
+        F.col("tx_date").alias("sip_date"),
+        F.explode(
+            F.array_repeat(
+                F.lit(0), F.least(F.lit(chunk), F.col("_zeros") - F.col("_piece") * chunk).cast("int")
+            )
+        ).alias("gap_days"),
     )
+    return steps.unionByName(pieces)
 
 
 def investor_summary(usable: DataFrame, master: DataFrame, min_sips: int = 6, max_gap: float = 35.0) -> DataFrame:

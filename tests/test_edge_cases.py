@@ -420,3 +420,9 @@ def test_benchmark_family(spark):
 def test_share_is_null_for_zero_total(spark):
     df = spark.createDataFrame([("a", 0.0)], "k string, v double")
     assert relational.with_share(df, "v").first().share is None
+
+
+def test_sip_gaps_many_same_day_repeats_in_pieces(spark):
+    t = txn(spark, [{"investor_id": "A", "transaction_date": "2024-01-01"}] * 25 + [{"investor_id": "A", "transaction_date": "2024-01-03"}])
+    gaps = sorted(r.gap_days for r in investors.sip_gaps(investors.usable_transactions(t), chunk=7).collect())
+    assert gaps == [0] * 24 + [2]
