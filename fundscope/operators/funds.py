@@ -186,3 +186,21 @@ def scheme_nav_series(nav: DataFrame, amfi_code: int) -> DataFrame:
         .groupBy("date")
         .agg(F.max(nan_to_null("nav")).alias("nav"))
     )
+
+
+def category_risk_return(perf: DataFrame) -> DataFrame:
+    """Per category: scheme rows, median published returns and Sharpe, mean volatility and expense ratio.
+
+    Medians are exact (linearly interpolated) over the non-null values of the
+    category; categories match exactly as stored and NULL categories are left out.
+    """
+    rows = parsed_performance(perf).where(F.col("category").isNotNull())
+    return rows.groupBy("category").agg(
+        F.count("*").alias("schemes"),
+        F.percentile("return_1yr_pct", 0.5).alias("median_return_1yr"),
+        F.percentile("return_3yr_pct", 0.5).alias("median_return_3yr"),
+        F.percentile("return_5yr_pct", 0.5).alias("median_return_5yr"),
+        F.percentile("sharpe_ratio", 0.5).alias("median_sharpe"),
+        F.avg("std_dev_ann_pct").alias("avg_volatility"),
+        F.avg("expense_ratio_pct").alias("avg_expense_ratio"),
+    )

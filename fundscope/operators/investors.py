@@ -355,3 +355,32 @@ def scheme_monthly_flows(usable: DataFrame, master: DataFrame) -> DataFrame:
         (F.col("sip_amount") + F.col("lumpsum_amount") - F.col("redemption_amount")).alias("net_flow"),
         "transactions",
     )
+
+
+def sip_cohort_retention(usable: DataFrame) -> DataFrame:
+    """Share of each SIP cohort still paying in each following month.
+
+    An investor's cohort month is the month of their first SIP. For every
+    cohort and months_since k (0 = the cohort month), active_investors counts
+    cohort members with at least one SIP in month cohort + k, and retention
+    divides that by the cohort's size. Months in which nobody of the cohort
+    paid are absent.
+    """
+    active = sip_rows(usable).select("investor_id", F.trunc("tx_date", "month").alias("month")).distinct()
+    cohorts = active.groupBy("investor_id").agg(F.min("month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    months_since = (
+        (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    ).cast("int")
+    counts = (
+        active.join(cohorts, "investor_id")
+        .groupBy("cohort_month", months_since.alias("months_since"))
+        .agg(F.count("*").alias("active_investors"))
+    )
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month",
+        "months_since",
+        "cohort_size",
+        "active_investors",
+        (F.col("active_investors") / F.col("cohort_size")).alias("retention"),
+    )

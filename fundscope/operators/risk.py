@@ -263,3 +263,47 @@ def nav_risk_metrics(nav: DataFrame, periods: int = TRADING_DAYS) -> DataFrame:
         (F.stddev_samp("_ret") * F.lit(math.sqrt(periods))).alias("vol_ann"),
         F.min(F.col("nav") / F.col("_peak") - F.lit(1.0)).alias("max_drawdown"),
     )
+
+
+def drawdown_episodes(nav: DataFrame) -> DataFrame:
+    """Every peak-to-trough-to-recovery episode of each scheme's NAV.
+
+    A row is a high when its NAV is at or above every earlier NAV of the
+    scheme. An episode is the run of rows below the latest high: it starts at
+    that high (peak_date, peak_nav), bottoms at its lowest NAV (the earliest
+    such date on a tie), and recovers on the next high (NULL while still
+    below). depth = trough_nav / peak_nav - 1. NAV series are one row per
+    scheme and day, so each window partition is bounded by the calendar.
+    """
+    w = Window.partitionBy("amfi_code").orderBy("date")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    marked = valid_nav(nav).withColumn(
+        "_high", F.coalesce(F.col("nav") >= F.max("nav").over(before), F.lit(True))
+    ).withColumn(
+        "_peak_date", F.last(F.when(F.col("_high"), F.col("date")), ignorenulls=True).over(
+            w.rowsBetween(Window.unboundedPreceding, 0)
+        )
+    )
+    highs = marked.where("_high").select(
+        "amfi_code",
+        F.col("date").alias("peak_date"),
+        F.col("nav").alias("peak_nav"),
+        F.lead("date").over(Window.partitionBy("amfi_code").orderBy("date")).alias("recovery_date"),
+    )
+    troughs = (
+        marked.where(~F.col("_high"))
+        .groupBy("amfi_code", F.col("_peak_date").alias("peak_date"))
+        .agg(F.min_by(F.struct("nav", "date"), F.struct("nav", "date")).alias("_t"))
+        .select("amfi_code", "peak_date", F.col("_t.date").alias("trough_date"), F.col("_t.nav").alias("trough_nav"))
+    )
+    return troughs.join(highs, ["amfi_code", "peak_date"]).select(
+        "amfi_code",
+        "peak_date",
+        "peak_nav",
+        "trough_date",
+        "trough_nav",
+        (F.col("trough_nav") / F.col("peak_nav") - F.lit(1.0)).alias("depth"),
+        "recovery_date",
+        F.datediff("trough_date", "peak_date").alias("days_to_trough"),
+        F.datediff("recovery_date", "peak_date").alias("days_to_recover"),
+    )

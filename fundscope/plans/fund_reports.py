@@ -184,3 +184,22 @@ WHERE regexp_matches(scheme_name, 'Flexi Cap') ORDER BY row_id LIMIT 1
 SCHEME_NAV_SERIES_SQL = """
 SELECT DISTINCT date, CASE WHEN isnan(nav) THEN NULL ELSE nav END AS nav FROM nav_history WHERE amfi_code = 100001
 """
+
+
+def category_risk_return(spark: SparkSession, root: str) -> DataFrame:
+    """Per category: median published returns and Sharpe, mean volatility and expense ratio."""
+    return funds.category_risk_return(_perf(spark, root))
+
+
+CATEGORY_RISK_RETURN_SQL = (
+    "WITH "
+    + _PARSED
+    + """
+SELECT category, count(*) AS schemes,
+       quantile_cont(return_1yr_pct, 0.5) AS median_return_1yr,
+       quantile_cont(return_3yr_pct, 0.5) AS median_return_3yr,
+       quantile_cont(return_5yr_pct, 0.5) AS median_return_5yr,
+       quantile_cont(sharpe_ratio, 0.5) AS median_sharpe,
+       avg(std_dev_ann_pct) AS avg_volatility, avg(expense_ratio_pct) AS avg_expense_ratio
+FROM parsed WHERE category IS NOT NULL GROUP BY category"""
+)

@@ -387,3 +387,24 @@ SELECT f.amfi_code, f.month, m.scheme_name, f.sip_amount, f.lumpsum_amount, f.re
        f.sip_amount + f.lumpsum_amount - f.redemption_amount AS net_flow, f.transactions
 FROM f LEFT JOIN fund_master m USING (amfi_code)"""
 )
+
+
+def sip_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each first-SIP-month cohort still paying in each following month."""
+    return inv.sip_cohort_retention(_usable(spark, root))
+
+
+SIP_COHORT_RETENTION_SQL = (
+    "WITH "
+    + _USABLE
+    + """,
+active AS (SELECT DISTINCT investor_id, CAST(date_trunc('month', tx_date) AS DATE) AS month FROM sip),
+cohorts AS (SELECT investor_id, min(month) AS cohort_month FROM active GROUP BY investor_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month)
+SELECT c.cohort_month,
+       CAST(date_diff('month', c.cohort_month, a.month) AS INTEGER) AS months_since,
+       any_value(s.cohort_size) AS cohort_size, count(*) AS active_investors,
+       count(*) / any_value(s.cohort_size) AS retention
+FROM active a JOIN cohorts c USING (investor_id) JOIN sizes s USING (cohort_month)
+GROUP BY 1, 2"""
+)

@@ -353,3 +353,39 @@ SELECT CAST(row_number() OVER (ORDER BY p.sharpe_ratio DESC NULLS LAST, m.amfi_c
 FROM fund_master m LEFT JOIN perf p USING (amfi_code) LEFT JOIN stats s USING (amfi_code)
 LEFT JOIN hhi h USING (amfi_code)"""
 )
+
+
+def drawdown_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Every peak-to-trough-to-recovery episode of each scheme's NAV."""
+    return risk.drawdown_episodes(read_table(spark, root, "nav_history"))
+
+
+DRAWDOWN_EPISODES_SQL = (
+    "WITH "
+    + _OWN
+    + """,
+marked AS (
+  SELECT amfi_code, date, nav,
+         coalesce(nav >= max(nav) OVER (PARTITION BY amfi_code ORDER BY date
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS high
+  FROM ov
+),
+tagged AS (
+  SELECT *, max(CASE WHEN high THEN date END) OVER (PARTITION BY amfi_code ORDER BY date
+                                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak_date
+  FROM marked
+),
+highs AS (
+  SELECT amfi_code, date AS peak_date, nav AS peak_nav,
+         lead(date) OVER (PARTITION BY amfi_code ORDER BY date) AS recovery_date
+  FROM marked WHERE high
+),
+troughs AS (
+  SELECT amfi_code, peak_date, arg_min(date, (nav, date)) AS trough_date, min(nav) AS trough_nav
+  FROM tagged WHERE NOT high GROUP BY amfi_code, peak_date
+)
+SELECT t.amfi_code, t.peak_date, h.peak_nav, t.trough_date, t.trough_nav, t.trough_nav / h.peak_nav - 1 AS depth,
+       h.recovery_date, CAST(t.trough_date - t.peak_date AS INTEGER) AS days_to_trough,
+       CAST(h.recovery_date - t.peak_date AS INTEGER) AS days_to_recover
+FROM troughs t JOIN highs h USING (amfi_code, peak_date)"""
+)

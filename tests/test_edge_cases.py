@@ -426,3 +426,23 @@ def test_sip_gaps_many_same_day_repeats_in_pieces(spark):
     t = txn(spark, [{"investor_id": "A", "transaction_date": "2024-01-01"}] * 25 + [{"investor_id": "A", "transaction_date": "2024-01-03"}])
     gaps = sorted(r.gap_days for r in investors.sip_gaps(investors.usable_transactions(t), chunk=7).collect())
     assert gaps == [0] * 24 + [2]
+
+
+def test_drawdown_episodes(spark):
+    navs = [10.0, 12.0, 9.0, 9.0, 12.0, 11.0]
+    nav = frame(spark, "nav_history", [{"amfi_code": 1, "date": d(f"2024-01-0{i}"), "nav": v} for i, v in enumerate(navs, start=1)])
+    got = [
+        (r.peak_date.day, r.peak_nav, r.trough_date.day, r.trough_nav, round(r.depth, 12), r.recovery_date and r.recovery_date.day)
+        for r in risk.drawdown_episodes(nav).orderBy("peak_date").collect()
+    ]
+    assert got == [(2, 12.0, 3, 9.0, -0.25, 5), (5, 12.0, 6, 11.0, round(11 / 12 - 1, 12), None)]
+
+
+def test_cohort_retention(spark):
+    t = txn(
+        spark,
+        [{"investor_id": "A", "transaction_date": x} for x in ["2024-01-05", "2024-02-05", "2024-02-20", "2024-04-05"]]
+        + [{"investor_id": "B", "transaction_date": "2024-01-10"}],
+    )
+    got = rows(investors.sip_cohort_retention(investors.usable_transactions(t)).select("months_since", "active_investors", "retention"), "months_since")
+    assert got == [(0, 2, 1.0), (1, 1, 0.5), (3, 1, 0.5)]
