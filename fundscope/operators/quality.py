@@ -7,7 +7,7 @@ computed from it, so the caller can write both and report the counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundscope.functions import decimal_text, iso_date, nan_to_null
@@ -19,6 +19,16 @@ TRANSACTION_CHECKS = ["transaction_type", "transaction_date", "amount_inr", "kyc
 PERFORMANCE_FLAGS = ["expense_ratio", "return_1yr", "return_3yr", "return_5yr", "duplicate_code"]
 
 
+def labels_where(*checks: tuple[Column, str]) -> Column:
+    """The labels whose condition holds, in the order given, as an array (empty when none).
+
+    Built from ``concat`` of one-element arrays rather than a filter over an
+    array, so the expression stays inside whole-stage code generation.
+    """
+    empty = F.array().cast("array<string>")
+    return F.concat(*[F.when(cond, F.array(F.lit(label))).otherwise(empty) for cond, label in checks])
+
+
 def clean_nav_history(nav: DataFrame) -> DataFrame:
     """Deduplicated NAV with one row per scheme and calendar day between its first and last date.
 
@@ -89,13 +99,11 @@ def check_transactions(txn: DataFrame) -> DataFrame:
     type_ok = F.coalesce(F.col("transaction_type").isin(VALID_TYPES), F.lit(False))
     amount_ok = F.coalesce(number > 0, F.lit(False))
     kyc_ok = F.coalesce(F.col("kyc_status").isin(VALID_KYC), F.lit(False))
-    reasons = F.array_compact(
-        F.array(
-            F.when(~type_ok, F.lit("transaction_type")),
-            F.when(day.isNull(), F.lit("transaction_date")),
-            F.when(~amount_ok, F.lit("amount_inr")),
-            F.when(~kyc_ok, F.lit("kyc_status")),
-        )
+    reasons = labels_where(
+        (~type_ok, "transaction_type"),
+        (day.isNull(), "transaction_date"),
+        (~amount_ok, "amount_inr"),
+        (~kyc_ok, "kyc_status"),
     )
     return txn.select(
         *txn.columns,
@@ -136,12 +144,10 @@ def flag_performance(perf: DataFrame, expense_range=(0.1, 2.5), k: float = 1.5)
 
     lo, hi = expense_range
     expense_bad = F.coalesce(~F.col("expense_ratio_pct").between(lo, hi), F.lit(False))
-    flags = F.array_compact(
-        F.array(
-            F.when(expense_bad, F.lit("expense_ratio")),
-            *[F.when(outside(flag, c), F.lit(flag)) for flag, c in returns.items()],
-            F.when(F.col("_dup"), F.lit("duplicate_code")),
-        )
+    flags = labels_where(
+        (expense_bad, "expense_ratio"),
+        *[(outside(flag, c), flag) for flag, c in returns.items()],
+        (F.coalesce(F.col("_dup"), F.lit(False)), "duplicate_code"),
     )
     flagged = (
         parsed.join(F.broadcast(fences), how="cross")
