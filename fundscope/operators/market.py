@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundscope.functions import month_start, nan_to_null
 from fundscope.operators.funds import find_scheme
-from fundscope.operators.returns import valid_nav
+from fundscope.operators.returns import enrich_nav, valid_nav
 
 
 def index_closes(bench: DataFrame) -> DataFrame:
@@ -86,7 +86,6 @@ def benchmark_overlay(
 def nav_trend(nav: DataFrame, master: DataFrame, first: int = 2022, last: int = 2025) -> DataFrame:
     """NAV rows dated within the inclusive year range, named from the master; repeats kept."""
     rows = nav.where(F.col("date").between(F.lit(f"{first}-01-01").cast("date"), F.lit(f"{last}-12-31").cast("date")))
-    names = master.select("amfi_code", "scheme_name", "fund_house", "category", "plan")
-    return rows.join(names, "amfi_code", "left").select(
+    return enrich_nav(rows, master).select(
         "amfi_code", "date", nan_to_null("nav").alias("nav"), "scheme_name", "fund_house", "category", "plan"
     )

@@ -84,3 +84,18 @@ def calendar_grid(keys: DataFrame, values: DataFrame, value_col: str) -> DataFra
     return keys.join(F.broadcast(calendar), how="cross").select(
         *keys.columns, F.explode("_calendar").alias(value_col)
     )
+
+
+def attach_fund_metadata(
+    df: DataFrame, master: DataFrame, key: str = "amfi_code", columns: Sequence[str] = ("scheme_name", "fund_house", "category")
+) -> DataFrame:
+    """Left-join scheme attributes from the master onto ``df``, whose code column is ``key``.
+
+    The master is reduced to one row per code first, so a repeated master row
+    cannot multiply ``df``'s rows. The join strategy is left to the planner,
+    which broadcasts the master only when its measured size allows.
+    """
+    dim = master.groupBy("amfi_code").agg(*[F.first(c).alias(c) for c in columns])
+    if key != "amfi_code":
+        dim = dim.withColumnRenamed("amfi_code", key)
+    return df.join(dim, key, "left")

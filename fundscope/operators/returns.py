@@ -94,3 +94,15 @@ def nav_panel(nav: DataFrame, master: DataFrame) -> DataFrame:
     return grid.join(valid_nav(rows), ["amfi_code", "date"], "left").select(
         "amfi_code", "scheme_name", "date", "nav"
     )
+
+
+def enrich_nav(nav: DataFrame, master: DataFrame) -> DataFrame:
+    """NAV rows with scheme name, house, category and plan (NULL for codes without a master row)."""
+    names = master.select("amfi_code", "scheme_name", "fund_house", "category", "plan")
+    return nav.join(names, "amfi_code", "left")
+
+
+def nav_for_schemes(nav: DataFrame, selected: DataFrame, master: DataFrame) -> DataFrame:
+    """NAV rows of the selected schemes only (a frame with ``amfi_code``), named from the master."""
+    kept = nav.join(selected.select("amfi_code"), "amfi_code", "left_semi")
+    return kept.join(master.select("amfi_code", "scheme_name"), "amfi_code")

@@ -14,6 +14,7 @@ import datetime as _dt
 import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,3 +118,13 @@ def read_output(spark: SparkSession, root: str, name: str) -> DataFrame:
         flag = row["part_filter"].split("=")[0].strip()
         df = df.where(row["part_filter"]).drop(flag)
     return df
+
+
+def read_report(spark: SparkSession, path: str, schema: str, optional: bool = False) -> DataFrame | None:
+    """Read a headed CSV report written by a job; with ``optional=True`` a missing report gives None."""
+    try:
+        return spark.read.schema(schema).option("header", True).csv(path)
+    except AnalysisException as err:
+        if optional and "PATH_NOT_FOUND" in str(err):
+            return None
+        raise

@@ -446,3 +446,32 @@ def test_cohort_retention(spark):
     )
     got = rows(investors.sip_cohort_retention(investors.usable_transactions(t)).select("months_since", "active_investors", "retention"), "months_since")
     assert got == [(0, 2, 1.0), (1, 1, 0.5), (3, 1, 0.5)]
+
+
+def test_formatting_helpers(spark):
+    from fundscope.functions import format_amount, month_year_label, normalize_label, string_match
+
+    df = spark.createDataFrame([(31002.456, "Flexi Cap Fund", " HIGH ")], "v double, name string, appetite string")
+    r = df.select(
+        format_amount("v", 0, "Rs ", " Cr").alias("a"),
+        month_year_label(F.lit("2024-04-01").cast("date")).alias("m"),
+        string_match("name", "flexi cap", case_sensitive=False).alias("hit"),
+        string_match("name", "flexi cap").alias("miss"),
+        normalize_label("appetite").alias("n"),
+    ).first()
+    assert (r.a, r.m, r.hit, r.miss, r.n) == ("Rs 31,002 Cr", "Apr 2024", True, False, "high")
+
+
+def test_attach_metadata_does_not_multiply_rows(spark):
+    m = master(spark, [1, 1, 2])
+    df = spark.createDataFrame([(1, 0.5), (3, 0.1)], "code bigint, hhi double")
+    got = rows(relational.attach_fund_metadata(df, m, key="code").select("code", "scheme_name"), "code")
+    assert got == [(1, "Scheme 1"), (3, None)]
+
+
+def test_read_report_optional(spark, scratch):
+    from fundscope.sources.storage import read_report
+
+    assert read_report(spark, f"{scratch}/missing", "a int", optional=True) is None
+    spark.createDataFrame([(1,)], "a int").write.option("header", True).csv(f"{scratch}/r")
+    assert read_report(spark, f"{scratch}/r", "a int").first().a == 1
