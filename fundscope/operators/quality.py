@@ -37,7 +37,8 @@ def clean_nav_history(nav: DataFrame) -> DataFrame:
     observed rows only; each observed row then expands into itself and the
     days up to the next observation, so no calendar grid is joined.
     """
-    days = nav.groupBy("amfi_code", "date").agg(F.max(nan_to_null("nav")).alias("_nav"))
+    # One shuffle by scheme serves both the merge of repeated rows and the window.
+    days = nav.repartition("amfi_code").groupBy("amfi_code", "date").agg(F.max(nan_to_null("nav")).alias("_nav"))
     w = Window.partitionBy("amfi_code").orderBy("date")
     stepped = days.select(
         "amfi_code",

@@ -10,6 +10,9 @@ Two alignments are offered:
 
 NAV series have at most one row per scheme and date, so windows partitioned
 by scheme hold a calendar-bounded number of rows however large the table.
+NAV rows are shuffled once, by scheme, before repeated rows are merged; the
+merge, the return window and any later per-scheme aggregate or window reuse
+that partitioning instead of shuffling again.
 """
 
 from __future__ import annotations
@@ -20,25 +23,24 @@ from pyspark.sql import functions as F
 from fundscope.operators.relational import calendar_grid
 
 
-def valid_nav(nav: DataFrame) -> DataFrame:
-    """One row per (amfi_code, date) with a usable NAV: NULL and NaN dropped, copies merged."""
-    return (
-        nav.where(F.col("nav").isNotNull() & ~F.isnan("nav"))
-        .groupBy("amfi_code", "date")
-        .agg(F.max("nav").alias("nav"))
-    )
+def usable_nav(nav: DataFrame) -> DataFrame:
+    """NAV rows with a usable value: NULL and NaN dropped (repeated rows kept)."""
+    return nav.where(F.col("nav").isNotNull() & ~F.isnan("nav"))
 
 
-def own_returns(nav: DataFrame) -> DataFrame:
-    """Return of each NAV observation against the scheme's previous one.
+def valid_nav(nav: DataFrame) -> DataFrame:
+    """One row per (amfi_code, date) with a usable NAV, partitioned by scheme.
 
-    Columns: amfi_code, date, prev_date, daily_return. Gaps of any length
-    simply span more days; the first observation of a scheme gives no row.
+    Rows are shuffled by scheme and then merged, so per-scheme windows and
+    aggregates downstream need no further shuffle.
     """
+    return usable_nav(nav).repartition("amfi_code").groupBy("amfi_code", "date").agg(F.max("nav").alias("nav"))
+
+
+def _returns_of(observed: DataFrame) -> DataFrame:
     w = Window.partitionBy("amfi_code").orderBy("date")
     return (
-        valid_nav(nav)
-        .withColumn("prev_date", F.lag("date").over(w))
+        observed.withColumn("prev_date", F.lag("date").over(w))
         .withColumn("prev_nav", F.lag("nav").over(w))
         .where(F.col("prev_date").isNotNull())
         .select(
@@ -50,6 +52,15 @@ def own_returns(nav: DataFrame) -> DataFrame:
     )
 
 
+def own_returns(nav: DataFrame) -> DataFrame:
+    """Return of each NAV observation against the scheme's previous one.
+
+    Columns: amfi_code, date, prev_date, daily_return. Gaps of any length
+    simply span more days; the first observation of a scheme gives no row.
+    """
+    return _returns_of(valid_nav(nav))
+
+
 def panel_returns(nav: DataFrame, schemes: DataFrame) -> DataFrame:
     """Daily returns of ``schemes`` (a frame with ``amfi_code``) on their common date panel.
 
@@ -61,24 +72,35 @@ def panel_returns(nav: DataFrame, schemes: DataFrame) -> DataFrame:
     stopped reporting returns 0.
 
     With a forward-filled value, a scheme's panel return equals its own
-    return on dates it reports and 0 on the others, so the panel is built
-    as a grid of (scheme, panel date) left-joined to own returns: no window
-    runs over the filled grid.
+    return on dates it reports and 0 on the others. So the grid of (scheme,
+    panel date) is stacked with the own returns and merged per (scheme, date):
+    no window runs over the filled grid. NAV rows are shuffled once, by
+    scheme; the first dates and the panel dates are small pre-aggregated
+    shuffles; the grid inherits the scheme partitioning, so the merge and any
+    per-scheme statistic that follows need no further shuffle.
     """
-    observed = valid_nav(nav).join(schemes.select("amfi_code"), "amfi_code", "left_semi")
-    firsts = observed.groupBy("amfi_code").agg(F.min("date").alias("first_date"))
+    usable = usable_nav(nav).join(schemes.select("amfi_code"), "amfi_code", "left_semi")
+    firsts = usable.groupBy("amfi_code").agg(F.min("date").alias("first_date"))
     start = firsts.agg(F.max("first_date").alias("start_date"))
     dates = (
-        observed.select("date")
+        usable.select("date")
         .distinct()
         .join(F.broadcast(start), how="cross")
         .where(F.col("date") > F.col("start_date"))
         .select("date")
     )
-    grid = calendar_grid(firsts.select("amfi_code"), dates, "date")
-    own = own_returns(observed).select("amfi_code", "date", "daily_return")
-    return grid.join(own, ["amfi_code", "date"], "left").select(
-        "amfi_code", "date", F.coalesce(F.col("daily_return"), F.lit(0.0)).alias("daily_return")
+    grid = calendar_grid(firsts.select("amfi_code"), dates, "date").select(
+        "amfi_code", "date", F.lit(None).cast("double").alias("daily_return")
+    )
+    own = (
+        _returns_of(valid_nav(usable))
+        .join(F.broadcast(start), F.col("date") > F.col("start_date"))
+        .select("amfi_code", "date", "daily_return")
+    )
+    return (
+        grid.unionByName(own)
+        .groupBy("amfi_code", "date")
+        .agg(F.coalesce(F.max("daily_return"), F.lit(0.0)).alias("daily_return"))
     )
 
 
