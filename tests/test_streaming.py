@@ -71,3 +71,21 @@ def test_latest_nav_ignores_late_older_rows(spark, scratch):
     nav_streams.start_latest_nav(read_arriving(spark, landing, "nav_history", 1), sink, ckpt).awaitTermination()
     got = [tuple(r) for r in nav_streams.latest_nav(spark, sink).collect()]
     assert got == [(1, d("2024-01-05"), 12.0, 3)]
+
+
+def test_compacted_state_equals_full_changelog(spark, scratch):
+    from fundscope.streaming.changelog import compact
+    from fundscope.streaming.transactions import MONTHLY_SCHEMA
+
+    txn = read_table(spark, data_dir("sf0.001"), "investor_transactions")
+    hi = txn.agg(F.max("row_id")).first()[0] + 1
+    landing, sink, ckpt = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ckpt"
+    _land(txn, landing, 0, hi // 2)
+    txn_streams.start_monthly_volume(read_arriving(spark, landing, "investor_transactions", 1), sink, ckpt).awaitTermination()
+    assert compact(spark, sink, ["month"], MONTHLY_SCHEMA) is not None
+    _land(txn, landing, hi // 2, hi)
+    txn_streams.start_monthly_volume(read_arriving(spark, landing, "investor_transactions", 1), sink, ckpt).awaitTermination()
+    want = monthly_transaction_volume(usable_transactions(txn))
+    assert _sorted(txn_streams.monthly_volume(spark, sink), "month", "transaction_count") == _sorted(
+        want, "month", "transaction_count"
+    )
