@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundscope.functions import decimal_text, iso_date
+from fundscope.operators.quantiles import exact_quantiles
 from fundscope.operators.relational import slice_by, top_k, with_share
 
 AGE_GROUPS = ["18-25", "26-35", "36-45", "46-55", "56+"]
@@ -276,23 +277,14 @@ def _positive_sips_by_age(usable: DataFrame) -> DataFrame:
 def sip_amount_distribution(usable: DataFrame, whisker: float = 1.5) -> DataFrame:
     """Box-plot statistics of positive SIP amounts per age group.
 
-    Quartiles are exact, linearly interpolated percentiles. Spark's exact
-    percentile keeps one counter per distinct amount and merges partial
-    counters across partitions, so its memory follows the number of distinct
-    amounts in a group, not the number of rows. Whiskers and outliers are a
-    second conditional aggregate against the per-group fences.
+    Quartiles are exact, linearly interpolated percentiles computed by
+    :func:`fundscope.operators.quantiles.exact_quantiles`, which never gathers
+    an age group's amounts into one task although there are only five groups.
+    Whiskers and outliers are a second conditional aggregate against the
+    per-group fences (five rows, broadcast).
     """
     rows = _positive_sips_by_age(usable)
-    q = rows.groupBy("age_group").agg(
-        F.count("*").alias("n"),
-        F.percentile("amount", [0.25, 0.5, 0.75]).alias("_q"),
-    ).select(
-        "age_group",
-        "n",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
-    )
+    q = exact_quantiles(rows, ["age_group"], "amount", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     fences = q.select(
         "age_group",
         (F.col("q1") - whisker * (F.col("q3") - F.col("q1"))).alias("_lo"),
