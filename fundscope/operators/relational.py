@@ -36,12 +36,30 @@ def top_k(df: DataFrame, n: int, order: Sequence[Column], rank_col: str = "rank"
 
 
 def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
-    """Number every row (from 1) in a total ``order``.
-
-    This gathers the rows in one task, so use it only on tables with one row per
-    scheme or similar small grains.
+    """Number every row (from 1) in a total ``order``, without gathering the rows in one task.
+
+    The rows are sorted with Spark's range-partitioned sort. Each row's
+    ``monotonically_increasing_id`` then carries its partition index (upper 31
+    bits) and its position within that partition (lower 33 bits). Rows per
+    partition are counted (one small row per partition) and turned into
+    offsets, which are joined back as a small table. ``order`` must be a
+    total order so the numbering is the same whenever it is recomputed.
     """
-    return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+    low_bits = (1 << 33) - 1
+    sorted_rows = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    located = sorted_rows.withColumn("_part", F.shiftright("_id", 33)).withColumn(
+        "_pos", F.col("_id").bitwiseAND(F.lit(low_bits))
+    )
+    sizes = located.groupBy("_part").agg(F.count("*").alias("_size"))
+    offsets = sizes.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).select("_part", "_offset")
+    return (
+        located.join(F.broadcast(offsets), "_part")
+        .withColumn(rank_col, (F.col("_offset") + F.col("_pos") + 1).cast("int"))
+        .drop("_id", "_part", "_pos", "_offset")
+    )
 
 
 def with_share(df: DataFrame, value_col: str, share_col: str = "share") -> DataFrame:

@@ -475,3 +475,10 @@ def test_read_report_optional(spark, scratch):
     assert read_report(spark, f"{scratch}/missing", "a int", optional=True) is None
     spark.createDataFrame([(1,)], "a int").write.option("header", True).csv(f"{scratch}/r")
     assert read_report(spark, f"{scratch}/r", "a int").first().a == 1
+
+
+def test_rank_all_numbers_across_partitions(spark):
+    df = spark.range(0, 5000, numPartitions=7).select((F.col("id") * 7919 % 5000).alias("k"))
+    ranked = relational.rank_all(df.repartition(5), [F.desc("k")])
+    got = sorted((r["rank"], r.k) for r in ranked.collect())
+    assert got == [(i + 1, 4999 - i) for i in range(5000)]
