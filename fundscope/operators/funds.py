@@ -94,7 +94,7 @@ def scheme_options(perf: DataFrame, sliced: DataFrame) -> DataFrame:
     """Scheme names of the slice, or every scheme name when the slice is empty.
 
     Both branches stay in the plan and a one-row flag picks one, so no count is
-    pulled to the driver.
+    pulled to the Spark driver.
     """
     flag = sliced.agg((F.count("*") > 0).alias("_has_rows"))
     in_slice = sliced.select("scheme_name").distinct().join(F.broadcast(flag), how="cross").where("_has_rows")

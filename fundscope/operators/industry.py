@@ -2,7 +2,7 @@
 
 These inputs are small monthly series, but the operators are written like
 the large ones: aggregates and one-row scalars joined back, never values
-pulled to the driver.
+pulled to the Spark driver.
 """
 
 from __future__ import annotations

@@ -94,7 +94,7 @@ def run_upsert(spark: SparkSession, nav: DataFrame, store: str) -> DataFrame:
     """Apply ``nav`` to the store one calendar month per batch, in month order, skipping committed months.
 
     The month list is bounded by the calendar, so it is the only thing brought
-    to the driver; every merge runs as a Spark job.
+    to the Spark driver; every merge runs as a Spark job.
     """
     versions = current_versions(spark, store)
     months = nav.select(F.trunc("date", "month").alias("month")).distinct()

@@ -1,4 +1,9 @@
-"""Small hand-built tables with the raw schemas, for edge-case tests."""
+"""Small hand-built tables with the raw schemas, for edge-case tests.
+
+Every row built here is made up for the tests: investors, schemes and
+amounts are invented, and malformed values (``abc``, ``2024-02-30``,
+``1,234.00``) are deliberately corrupted input.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Hand-computed cases for the rules that are easy to get wrong."""
+"""Hand-computed cases for the rules that are easy to get wrong.
+
+All input rows are made up for these tests, including the deliberately
+malformed dates, amounts and labels.
+"""
 
 import math
 
