@@ -281,24 +281,26 @@ def sip_amount_distribution(usable: DataFrame, whisker: float = 1.5) -> DataFram
     :func:`fundscope.operators.quantiles.exact_quantiles`, which never gathers
     an age group's amounts into one task although there are only five groups.
     Whiskers and outliers are a second conditional aggregate against the
-    per-group fences (five rows, broadcast).
+    per-group fences (one row per age group, broadcast).
     """
     rows = _positive_sips_by_age(usable)
     q = exact_quantiles(rows, ["age_group"], "amount", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     fences = q.select(
-        "age_group",
+        "*",
         (F.col("q1") - whisker * (F.col("q3") - F.col("q1"))).alias("_lo"),
         (F.col("q3") + whisker * (F.col("q3") - F.col("q1"))).alias("_hi"),
     )
     a = F.col("amount")
     inside = (a >= F.col("_lo")) & (a <= F.col("_hi"))
-    tails = rows.join(F.broadcast(fences), "age_group").groupBy("age_group").agg(
-        F.min(F.when(inside, a)).alias("lower_whisker"),
-        F.max(F.when(inside, a)).alias("upper_whisker"),
-        F.count_if(~inside).alias("outliers"),
-    )
-    return q.join(tails, "age_group").select(
-        "age_group", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"
+    # The quartiles ride along as grouping columns, so they need no join back.
+    return (
+        rows.join(F.broadcast(fences), "age_group")
+        .groupBy("age_group", "n", "q1", "median", "q3")
+        .agg(
+            F.min(F.when(inside, a)).alias("lower_whisker"),
+            F.max(F.when(inside, a)).alias("upper_whisker"),
+            F.count_if(~inside).alias("outliers"),
+        )
     )
 
 

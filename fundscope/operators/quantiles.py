@@ -34,7 +34,7 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     names: Sequence[str],
-    accuracy: int = 100000,
+    accuracy: int = 10000,
 ) -> DataFrame:
     """Per group of ``keys``: n and the linearly interpolated quantile of ``value`` at each of ``probs``.
 
@@ -55,12 +55,11 @@ def exact_quantiles(
 
     # One pass tags each row, per target, as below the bracket, inside it or
     # above it. Partial aggregation reduces the tags before the shuffle to one
-    # row per (group, target) for each side, with the count below, the
-    # largest value below and the smallest value above (sketch rounding can
-    # leave a needed rank one step outside the bracket), and one row per
-    # distinct value inside the bracket.
-    def tag(i, kind, inside):
-        return F.struct(F.lit(i).alias("_i"), F.lit(kind).alias("_kind"), inside.alias("_bv"), v.alias("_raw"))
+    # row per (group, target) for each outer side, holding its count and its
+    # value nearest the bracket (sketch rounding can leave a needed rank one
+    # step outside), and one row per distinct value inside the bracket.
+    def tag(i, side, inside):
+        return F.struct(F.lit(i).alias("_i"), F.lit(side).alias("_side"), inside.alias("_bv"), v.alias("_raw"))
 
     none = F.lit(None).cast("double")
     tags = F.array(
@@ -69,17 +68,14 @@ def exact_quantiles(
             for i in range(m)
         ]
     )
-    tagged = rows.join(stats, keys).select(*keys, F.explode(tags).alias("_t")).select(*keys, "_t.*")
-    counts = tagged.groupBy(*keys, "_i", "_kind", "_bv").agg(
+    tagged = rows.join(stats.select(*keys, "_b"), keys).select(*keys, F.explode(tags).alias("_t")).select(*keys, "_t.*")
+    counts = tagged.groupBy(*keys, "_i", "_side", "_bv").agg(
         F.count("*").alias("_c"), F.max("_raw").alias("_max"), F.min("_raw").alias("_min")
     )
-    below = counts.where(F.col("_kind") == 0).select(
-        *keys, "_i", F.col("_c").alias("_below"), F.col("_max").alias("_prev")
-    )
-    above = counts.where(F.col("_kind") == 2).select(*keys, "_i", F.col("_min").alias("_next"))
-    bracket = counts.where(F.col("_kind") == 1).select(*keys, "_i", F.col("_bv").alias("_v"), "_c")
-    w = Window.partitionBy(*keys, "_i").orderBy("_v")
-    ranked = bracket.withColumn("_upto", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    # Running counts in (side, value) order give every entry its span of
+    # 0-based ranks [_upto - _c, _upto) within the whole group.
+    w = Window.partitionBy(*keys, "_i").orderBy("_side", "_bv")
+    ranked = counts.withColumn("_upto", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
 
     targets = stats.select(
         *keys,
@@ -88,30 +84,26 @@ def exact_quantiles(
             F.array(*[F.struct(F.lit(i).alias("_i"), (F.lit(p) * (F.col("n") - 1)).alias("_pos")) for i, p in enumerate(probs)])
         ).alias("_t"),
     ).select(*keys, "n", "_t.*")
-    targets = (
-        targets.join(below, [*keys, "_i"], "left")
-        .join(above, [*keys, "_i"], "left")
-        .withColumn("_below", F.coalesce(F.col("_below"), F.lit(0)))
-        .withColumn("_k", F.floor("_pos").cast("bigint"))
-        .withColumn("_frac", F.col("_pos") - F.floor("_pos"))
-        .withColumn("_j", F.col("_k") - F.col("_below"))
-    )
+    targets = targets.withColumn("_k", F.floor("_pos").cast("bigint")).withColumn("_frac", F.col("_pos") - F.floor("_pos"))
 
-    found = ranked.join(targets, [*keys, "_i"])
     first = F.col("_upto") - F.col("_c")
-
-    def holds(j):
-        return (first <= j) & (j < F.col("_upto"))
-
-    picks = found.groupBy(*keys, "_i", "n", "_frac", "_j", "_prev", "_next").agg(
-        F.max(F.when(holds(F.col("_j")), F.col("_v"))).alias("_lower_in"),
-        F.max(F.when(holds(F.col("_j") + 1), F.col("_v"))).alias("_upper_in"),
-        F.max("_upto").alias("_inside"),
+    side = F.col("_side")
+
+    def value_at(rank):
+        # Inside the bracket any rank of a value's span is that value; outside
+        # it only the rank next to the bracket is known.
+        return (
+            F.when((side == 1) & (first <= rank) & (rank < F.col("_upto")), F.col("_bv"))
+            .when((side == 0) & (rank == F.col("_upto") - 1), F.col("_max"))
+            .when((side == 2) & (rank == first), F.col("_min"))
+        )
+
+    picks = ranked.join(targets, [*keys, "_i"]).groupBy(*keys, "_i", "n", "_frac").agg(
+        F.max(value_at(F.col("_k"))).alias("_lower"),
+        F.max(value_at(F.col("_k") + 1)).alias("_upper"),
     )
-    j = F.col("_j")
-    lower = F.when(j == -1, F.col("_prev")).otherwise(F.col("_lower_in"))
-    upper = F.when(j + 1 == F.col("_inside"), F.col("_next")).otherwise(F.col("_upper_in"))
-    upper = F.when(F.col("_frac") == 0, lower).otherwise(upper)
+    lower = F.col("_lower")
+    upper = F.when(F.col("_frac") == 0, lower).otherwise(F.col("_upper"))
     per_prob = picks.select(*keys, "n", "_i", (lower + F.col("_frac") * (upper - lower)).alias("_q"))
     return per_prob.groupBy(*keys, "n").agg(
         *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)]
