@@ -40,39 +40,66 @@ def _sum0(c):
     return F.coalesce(F.sum(c), F.lit(0.0))
 
 
+def investor_scheme_rollup(usable: DataFrame) -> DataFrame:
+    """Per (investor, scheme): the partial figures every per-investor report is built from.
+
+    One scan of the transactions, partially aggregated before the shuffle, so
+    a hot investor or scheme arrives as a handful of rows. Counts and sums
+    combine exactly in a second aggregation per investor.
+    """
+    t = F.col("transaction_type")
+    a = F.col("amount")
+    is_sip = t == "SIP"
+    return usable.groupBy("investor_id", "amfi_code").agg(
+        F.count("*").alias("_rows"),
+        F.min("tx_date").alias("_first"),
+        F.count_if(is_sip).alias("_sips"),
+        F.sum(F.when(is_sip, a)).alias("_sip_sum"),
+        F.count(F.when(is_sip, a)).alias("_sip_amounts"),
+        F.sum(F.when(t == "Lumpsum", a)).alias("_lump_sum"),
+        F.sum(F.when(t == "Redemption", a)).alias("_redeem_sum"),
+        F.min(F.when(is_sip, F.col("tx_date"))).alias("_first_sip"),
+        F.max(F.when(is_sip, F.col("tx_date"))).alias("_last_sip"),
+    )
+
+
+def _favourite_code():
+    # Most SIP rows wins, the smallest code on a tie; NULL codes never win.
+    ranked = F.when(F.col("amfi_code").isNotNull() & (F.col("_sips") > 0), F.struct(F.col("_sips"), -F.col("amfi_code")))
+    return F.max_by("amfi_code", ranked)
+
+
 def cohort_year(usable: DataFrame) -> DataFrame:
     """Each investor's cohort: the year of their first usable transaction of any type."""
     return usable.groupBy("investor_id").agg(F.year(F.min("tx_date")).alias("cohort_year"))
 
 
-def sip_profile(usable: DataFrame) -> DataFrame:
-    """Per SIP investor: instalments, mean and total SIP amount, and cohort year (one pass)."""
-    is_sip = F.col("transaction_type") == "SIP"
-    sip_amount = F.when(is_sip, F.col("amount"))
+def sip_profile(usable: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
+    """Per SIP investor: instalments, mean and total SIP amount, and cohort year."""
+    rollup = investor_scheme_rollup(usable) if rollup is None else rollup
     return (
-        usable.groupBy("investor_id")
+        rollup.groupBy("investor_id")
         .agg(
-            F.count_if(is_sip).alias("sip_count"),
-            F.avg(sip_amount).alias("avg_sip_amount"),
-            _sum0(sip_amount).alias("total_invested"),
-            F.year(F.min("tx_date")).alias("first_transaction_year"),
+            F.sum("_sips").alias("sip_count"),
+            F.try_divide(F.sum("_sip_sum"), F.sum("_sip_amounts")).alias("avg_sip_amount"),
+            _sum0("_sip_sum").alias("total_invested"),
+            F.year(F.min("_first")).alias("first_transaction_year"),
         )
         .where(F.col("sip_count") > 0)
     )
 
 
-def top_fund(usable: DataFrame, master: DataFrame) -> DataFrame:
+def top_fund(usable: DataFrame, master: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
     """Each SIP investor's most frequent SIP scheme; the smallest code wins a tie.
 
     Codes are counted per (investor, code) first, so the final choice per
     investor reads one row per scheme rather than one per transaction.
     """
-    counts = sip_rows(usable).groupBy("investor_id", "amfi_code").agg(F.count("*").alias("_n"))
-    best = counts.groupBy("investor_id").agg(
-        F.max_by(
-            "amfi_code",
-            F.when(F.col("amfi_code").isNotNull(), F.struct(F.col("_n"), -F.col("amfi_code"))),
-        ).alias("top_fund_code")
+    rollup = investor_scheme_rollup(usable) if rollup is None else rollup
+    best = (
+        rollup.groupBy("investor_id")
+        .agg(F.sum("_sips").alias("_n"), _favourite_code().alias("top_fund_code"))
+        .where(F.col("_n") > 0)
     )
     names = master.select(F.col("amfi_code").alias("top_fund_code"), F.col("scheme_name").alias("top_fund_name"))
     return best.join(names, "top_fund_code", "left").select("investor_id", "top_fund_code", "top_fund_name")
@@ -84,7 +111,20 @@ def cohort_summary(usable: DataFrame, master: DataFrame) -> DataFrame:
     The favourite is the top-fund name held by most investors of the cohort,
     ties to the smallest name.
     """
-    people = sip_profile(usable).join(top_fund(usable, master), "investor_id", "left")
+    rollup = investor_scheme_rollup(usable)
+    per_investor = (
+        rollup.groupBy("investor_id")
+        .agg(
+            F.sum("_sips").alias("sip_count"),
+            F.try_divide(F.sum("_sip_sum"), F.sum("_sip_amounts")).alias("avg_sip_amount"),
+            _sum0("_sip_sum").alias("total_invested"),
+            F.year(F.min("_first")).alias("first_transaction_year"),
+            _favourite_code().alias("top_fund_code"),
+        )
+        .where(F.col("sip_count") > 0)
+    )
+    names = master.select(F.col("amfi_code").alias("top_fund_code"), F.col("scheme_name").alias("top_fund_name"))
+    people = per_investor.join(names, "top_fund_code", "left")
     summary = people.groupBy(F.col("first_transaction_year").alias("cohort_year")).agg(
         F.count("*").alias("investors"),
         F.avg("avg_sip_amount").alias("avg_sip_amount"),
@@ -170,24 +210,22 @@ def sip_gaps(usable: DataFrame, chunk: int = 10000) -> DataFrame:
 def investor_summary(usable: DataFrame, master: DataFrame, min_sips: int = 6, max_gap: float = 35.0) -> DataFrame:
     """One profile row per investor: cohort, activity, gross flows, net investment, top fund, lapse risk.
 
-    Cohort, flows and continuity come from one aggregate per investor; only the
-    favourite scheme needs a second (investor, scheme) count.
+    One scan rolled up per (investor, scheme) and then per investor gives
+    every column, the favourite scheme included; no join is needed.
     """
-    t = F.col("transaction_type")
-    a = F.col("amount")
-    is_sip = t == "SIP"
-    base = usable.groupBy("investor_id").agg(
-        F.year(F.min("tx_date")).alias("cohort_year"),
-        F.count("*").alias("transactions"),
-        _sum0(F.when(is_sip, a)).alias("sip_amount"),
-        _sum0(F.when(t == "Lumpsum", a)).alias("lumpsum_amount"),
-        _sum0(F.when(t == "Redemption", a)).alias("redemption_amount"),
-        F.count_if(is_sip).alias("_sips"),
-        F.min(F.when(is_sip, F.col("tx_date"))).alias("_first"),
-        F.max(F.when(is_sip, F.col("tx_date"))).alias("_last"),
+    base = investor_scheme_rollup(usable).groupBy("investor_id").agg(
+        F.year(F.min("_first")).alias("cohort_year"),
+        F.sum("_rows").alias("transactions"),
+        _sum0("_sip_sum").alias("sip_amount"),
+        _sum0("_lump_sum").alias("lumpsum_amount"),
+        _sum0("_redeem_sum").alias("redemption_amount"),
+        F.sum("_sips").alias("_sips"),
+        F.min("_first_sip").alias("_first"),
+        F.max("_last_sip").alias("_last"),
+        _favourite_code().alias("top_fund_code"),
     )
     gap = F.datediff("_last", "_first") / (F.col("_sips") - 1).cast("double")
-    profile = base.select(
+    return base.select(
         "investor_id",
         "cohort_year",
         "transactions",
@@ -195,19 +233,8 @@ def investor_summary(usable: DataFrame, master: DataFrame, min_sips: int = 6, ma
         "lumpsum_amount",
         "redemption_amount",
         (F.col("sip_amount") + F.col("lumpsum_amount") - F.col("redemption_amount")).alias("net_invested"),
-        F.when(F.col("_sips") >= min_sips, gap > max_gap).alias("at_risk"),
-    )
-    favourite = top_fund(usable, master).select("investor_id", "top_fund_code")
-    return profile.join(favourite, "investor_id", "left").select(
-        "investor_id",
-        "cohort_year",
-        "transactions",
-        "sip_amount",
-        "lumpsum_amount",
-        "redemption_amount",
-        "net_invested",
         "top_fund_code",
-        "at_risk",
+        F.when(F.col("_sips") >= min_sips, gap > max_gap).alias("at_risk"),
     )
 
 
