@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundscope.functions import month_label, month_start
+from fundscope.functions import format_amount, month_label, month_start, month_year_label
 from fundscope.operators.relational import calendar_grid, top_k
 
 
@@ -170,3 +170,34 @@ def top_categories_fiscal_year(inflows: DataFrame, fy: int = 2025, n: int = 5) -
     return top_k(totals, n, [F.desc("net_inflow_crore"), F.asc("category")]).select(
         "rank", "category", "net_inflow_crore"
     )
+
+
+def industry_kpi_cards(kpis: DataFrame) -> DataFrame:
+    """The four headline cards as display text: (position, card, value_text, as_of).
+
+    Formats: total AUM in lakh crore with one decimal (``₹62.7L Cr``), the
+    latest SIP inflow in whole crore with thousands separators
+    (``₹31,002 Cr``), folios in crore with two decimals (``26.12 Cr``) and the
+    scheme count with thousands separators; as_of is the month the figure
+    describes (``May 2025``), NULL for the scheme count.
+    """
+    def card(position: int, name: str, text, as_of):
+        return F.struct(
+            F.lit(position).alias("position"),
+            F.lit(name).alias("card"),
+            text.alias("value_text"),
+            as_of.alias("as_of"),
+        )
+
+    cards = F.array(
+        card(1, "Total AUM", format_amount(F.col("total_aum_lakh_crore"), 1, "₹", "L Cr"), month_year_label("aum_date")),
+        card(2, "Monthly SIP Inflows", format_amount(F.col("sip_inflow_crore"), 0, "₹", " Cr"), month_year_label("sip_month")),
+        card(
+            3,
+            "Total Folios",
+            F.concat(F.format_string("%.2f", F.col("total_folios_crore")), F.lit(" Cr")),
+            month_year_label("folio_month"),
+        ),
+        card(4, "Schemes Tracked", format_amount(F.col("scheme_count"), 0), F.lit(None).cast("string")),
+    )
+    return kpis.select(F.explode(cards).alias("_c")).select("_c.*")

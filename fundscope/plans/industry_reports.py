@@ -18,6 +18,11 @@ def industry_kpis(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def industry_kpi_cards(spark: SparkSession, root: str) -> DataFrame:
+    """The headline industry figures as display cards with their as-of months."""
+    return ind.industry_kpi_cards(industry_kpis(spark, root))
+
+
 def industry_aum_trend(spark: SparkSession, root: str) -> DataFrame:
     """Total industry AUM per snapshot date."""
     return ind.industry_aum_trend(read_table(spark, root, "aum_by_fund_house"))
@@ -191,3 +196,14 @@ SELECT CAST(row_number() OVER (ORDER BY net_inflow_crore DESC, category) AS INTE
        category, net_inflow_crore
 FROM t ORDER BY net_inflow_crore DESC, category LIMIT 5
 """
+
+INDUSTRY_KPI_CARDS_SQL = (
+    "WITH k AS ("
+    + INDUSTRY_KPIS_SQL
+    + """)
+SELECT 1 AS position, 'Total AUM' AS card, '₹' || format('{:,.1f}', total_aum_lakh_crore) || 'L Cr' AS value_text,
+       strftime(aum_date, '%b %Y') AS as_of FROM k
+UNION ALL SELECT 2, 'Monthly SIP Inflows', '₹' || format('{:,.0f}', sip_inflow_crore) || ' Cr', strftime(sip_month, '%b %Y') FROM k
+UNION ALL SELECT 3, 'Total Folios', format('{:.2f}', total_folios_crore) || ' Cr', strftime(folio_month, '%b %Y') FROM k
+UNION ALL SELECT 4, 'Schemes Tracked', format('{:,}', scheme_count), NULL FROM k"""
+)

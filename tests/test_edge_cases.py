@@ -486,3 +486,18 @@ def test_rank_all_numbers_across_partitions(spark):
     ranked = relational.rank_all(df.repartition(5), [F.desc("k")])
     got = sorted((r["rank"], r.k) for r in ranked.collect())
     assert got == [(i + 1, 4999 - i) for i in range(5000)]
+
+
+def test_kpi_cards_text(spark):
+    kpis = spark.createDataFrame(
+        [(d("2025-05-31"), 6268123.4, 62.681234, d("2025-05-01"), 31002.4, 8.5, d("2025-04-01"), 26.1234, 1908)],
+        "aum_date date, total_aum_crore double, total_aum_lakh_crore double, sip_month date, sip_inflow_crore double, "
+        "active_sip_accounts_crore double, folio_month date, total_folios_crore double, scheme_count bigint",
+    )
+    got = rows(industry.industry_kpi_cards(kpis), "position")
+    assert got == [
+        (1, "Total AUM", "₹62.7L Cr", "May 2025"),
+        (2, "Monthly SIP Inflows", "₹31,002 Cr", "May 2025"),
+        (3, "Total Folios", "26.12 Cr", "Apr 2025"),
+        (4, "Schemes Tracked", "1,908", None),
+    ]
