@@ -501,3 +501,25 @@ def test_kpi_cards_text(spark):
         (3, "Total Folios", "26.12 Cr", "Apr 2025"),
         (4, "Schemes Tracked", "1,908", None),
     ]
+
+
+def test_csv_tables_are_read_by_column_name(spark, scratch):
+    from fundscope.sources import read_table
+
+    root = f"{scratch}/csv"
+    # Columns out of order plus one the catalog does not declare.
+    spark.createDataFrame(
+        [("2024-01-05", "12.5", "1", "x"), ("2024-01-08", "NaN", "1", "y")], "date string, nav string, amfi_code string, note string"
+    ).coalesce(1).write.option("header", True).csv(f"{root}/nav_history.csv")
+    nav = read_table(spark, root, "nav_history", fmt="csv")
+    assert nav.dtypes == [("amfi_code", "bigint"), ("date", "date"), ("nav", "double")]
+    got = [(r.amfi_code, r.date.day) for r in nav.orderBy("date").collect()]
+    assert got == [(1, 5), (1, 8)]
+
+
+def test_command_line_lists_reports(capsys):
+    from fundscope.__main__ import main
+
+    assert main(["list"]) == 0
+    out = capsys.readouterr().out
+    assert "var_cvar_report:" in out and "data_quality_run:" in out
