@@ -79,19 +79,19 @@ def var_approx(nav: DataFrame, alpha: float = 0.05, accuracy: int = 10000) -> Da
     """Approximate VaR and exact shortfall below it, for very many schemes.
 
     ``percentile_approx`` keeps a bounded sketch per scheme (rank error at most
-    n / accuracy) that merges across partitions, so memory does not grow with
-    the history length. The shortfall is then an exact mean below that VaR.
+    n / accuracy), so its memory does not grow with the history length. It
+    runs as a window over the scheme's returns, which are already partitioned
+    by scheme, so the exact shortfall below it is computed in the same pass.
     """
-    returns = own_returns(nav)
-    var = returns.groupBy("amfi_code").agg(
-        F.count("daily_return").alias("n_returns"),
-        F.percentile_approx("daily_return", alpha, accuracy).alias("var_95"),
-    )
     r = F.col("daily_return")
-    tail = returns.join(var.select("amfi_code", "var_95"), "amfi_code").groupBy("amfi_code").agg(
-        F.avg(F.when(r <= F.col("var_95"), r)).alias("cvar_95")
+    returns = own_returns(nav).withColumn(
+        "_var", F.percentile_approx(r, alpha, accuracy).over(Window.partitionBy("amfi_code"))
+    )
+    return returns.groupBy("amfi_code").agg(
+        F.count(r).alias("n_returns"),
+        F.first("_var").alias("var_95"),
+        F.avg(F.when(r <= F.col("_var"), r)).alias("cvar_95"),
     )
-    return var.join(tail, "amfi_code").select("amfi_code", "n_returns", "var_95", "cvar_95")
 
 
 def first_schemes(master: DataFrame, n: int) -> DataFrame:
