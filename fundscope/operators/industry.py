@@ -19,11 +19,6 @@ def with_month(df: DataFrame) -> DataFrame:
     return df.withColumn("month", month_start("month"))
 
 
-def latest_value(df: DataFrame, value: str, order: str) -> DataFrame:
-    """Per-table scalar: ``value`` of the row greatest in ``order``."""
-    return df.agg(F.max_by(value, order).alias(value))
-
-
 def _year_end(value: str):
     # Non-null value of the latest date that has one.
     return F.max_by(value, F.when(F.col(value).isNotNull(), F.col("date"))).alias(value)

@@ -85,11 +85,6 @@ def merge_batch(spark: SparkSession, store: str, batch: DataFrame, versions: dic
     return versions
 
 
-def committed_months(spark: SparkSession, store: str) -> DataFrame:
-    """Months already merged into the store."""
-    return _commits(spark, store).select("month").distinct()
-
-
 def run_upsert(spark: SparkSession, nav: DataFrame, store: str) -> DataFrame:
     """Apply ``nav`` to the store one calendar month per batch, in month order, skipping committed months.
 

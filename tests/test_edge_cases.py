@@ -523,3 +523,16 @@ def test_command_line_lists_reports(capsys):
     assert main(["list"]) == 0
     out = capsys.readouterr().out
     assert "var_cvar_report:" in out and "data_quality_run:" in out
+
+
+def test_nav_selection_and_naming(spark):
+    nav = frame(
+        spark,
+        "nav_history",
+        [{"amfi_code": c, "date": d("2024-01-02"), "nav": 1.0} for c in (1, 2, 99)],
+    )
+    m = master(spark, [1, 2])
+    chosen = spark.createDataFrame([(2,)], "amfi_code bigint")
+    assert rows(returns.nav_for_schemes(nav, chosen, m).select("amfi_code", "scheme_name")) == [(2, "Scheme 2")]
+    named = {r.amfi_code: r.scheme_name for r in returns.enrich_nav(nav, m).collect()}
+    assert named == {1: "Scheme 1", 2: "Scheme 2", 99: None}
