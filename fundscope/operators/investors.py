@@ -124,23 +124,23 @@ def cohort_summary(usable: DataFrame, master: DataFrame) -> DataFrame:
         .where(F.col("sip_count") > 0)
     )
     names = master.select(F.col("amfi_code").alias("top_fund_code"), F.col("scheme_name").alias("top_fund_name"))
-    people = per_investor.join(names, "top_fund_code", "left")
-    summary = people.groupBy(F.col("first_transaction_year").alias("cohort_year")).agg(
-        F.count("*").alias("investors"),
-        F.avg("avg_sip_amount").alias("avg_sip_amount"),
-        F.sum("total_invested").alias("total_invested"),
-        F.avg("sip_count").alias("sip_count"),
-    )
-    votes = (
-        people.where(F.col("top_fund_name").isNotNull())
-        .groupBy(F.col("first_transaction_year").alias("cohort_year"), "top_fund_name")
-        .agg(F.count("*").alias("_n"))
-    )
-    favourite = votes.groupBy("cohort_year").agg(
-        F.min_by("top_fund_name", F.struct(-F.col("_n"), F.col("top_fund_name"))).alias("top_fund_preference")
+    people = per_investor.join(names, "top_fund_code", "left").withColumnRenamed("first_transaction_year", "cohort_year")
+    # Partial figures per (cohort, favourite name) give both the cohort means
+    # and the most held favourite in one more aggregate, with no second pass.
+    by_name = people.groupBy("cohort_year", "top_fund_name").agg(
+        F.count("*").alias("_people"),
+        F.sum("avg_sip_amount").alias("_avg_sum"),
+        F.count("avg_sip_amount").alias("_avg_n"),
+        F.sum("total_invested").alias("_invested"),
+        F.sum("sip_count").alias("_sips"),
     )
-    return summary.join(favourite, "cohort_year", "left").select(
-        "cohort_year", "investors", "avg_sip_amount", "total_invested", "sip_count", "top_fund_preference"
+    favourite = F.when(F.col("top_fund_name").isNotNull(), F.struct(-F.col("_people"), F.col("top_fund_name")))
+    return by_name.groupBy("cohort_year").agg(
+        F.sum("_people").alias("investors"),
+        F.try_divide(F.sum("_avg_sum"), F.sum("_avg_n")).alias("avg_sip_amount"),
+        F.sum("_invested").alias("total_invested"),
+        (F.sum("_sips") / F.sum("_people")).alias("sip_count"),
+        F.min_by("top_fund_name", favourite).alias("top_fund_preference"),
     )
 
 

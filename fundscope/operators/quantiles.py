@@ -47,9 +47,7 @@ def exact_quantiles(
     v = F.col("_v")
     rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
     bounds = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
-    stats = rows.groupBy(*keys).agg(
-        F.count("*").alias("n"), F.percentile_approx("_v", bounds, accuracy).alias("_b")
-    )
+    stats = rows.groupBy(*keys).agg(F.percentile_approx("_v", bounds, accuracy).alias("_b"))
     lo = [F.col("_b")[i] for i in range(m)]
     hi = [F.col("_b")[m + i] for i in range(m)]
 
@@ -68,23 +66,23 @@ def exact_quantiles(
             for i in range(m)
         ]
     )
-    tagged = rows.join(stats.select(*keys, "_b"), keys).select(*keys, F.explode(tags).alias("_t")).select(*keys, "_t.*")
+    tagged = rows.join(stats, keys).select(*keys, F.explode(tags).alias("_t")).select(*keys, "_t.*")
     counts = tagged.groupBy(*keys, "_i", "_side", "_bv").agg(
         F.count("*").alias("_c"), F.max("_raw").alias("_max"), F.min("_raw").alias("_min")
     )
     # Running counts in (side, value) order give every entry its span of
     # 0-based ranks [_upto - _c, _upto) within the whole group.
     w = Window.partitionBy(*keys, "_i").orderBy("_side", "_bv")
-    ranked = counts.withColumn("_upto", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-
-    targets = stats.select(
-        *keys,
-        "n",
-        F.explode(
-            F.array(*[F.struct(F.lit(i).alias("_i"), (F.lit(p) * (F.col("n") - 1)).alias("_pos")) for i, p in enumerate(probs)])
-        ).alias("_t"),
-    ).select(*keys, "n", "_t.*")
-    targets = targets.withColumn("_k", F.floor("_pos").cast("bigint")).withColumn("_frac", F.col("_pos") - F.floor("_pos"))
+    group = Window.partitionBy(*keys, "_i")
+    # Every row of a group lands on exactly one side, so the sides' counts add
+    # up to n and the targets come from the same partition as the ranks.
+    pos = F.array(*[F.lit(float(p)) for p in probs])[F.col("_i")] * (F.col("n") - 1)
+    ranked = (
+        counts.withColumn("_upto", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("n", F.sum("_c").over(group))
+        .withColumn("_k", F.floor(pos).cast("bigint"))
+        .withColumn("_frac", pos - F.floor(pos))
+    )
 
     first = F.col("_upto") - F.col("_c")
     side = F.col("_side")
@@ -98,7 +96,7 @@ def exact_quantiles(
             .when((side == 2) & (rank == first), F.col("_min"))
         )
 
-    picks = ranked.join(targets, [*keys, "_i"]).groupBy(*keys, "_i", "n", "_frac").agg(
+    picks = ranked.groupBy(*keys, "_i", "n", "_frac").agg(
         F.max(value_at(F.col("_k"))).alias("_lower"),
         F.max(value_at(F.col("_k") + 1)).alias("_upper"),
     )

@@ -90,17 +90,16 @@ def panel_returns(nav: DataFrame, schemes: DataFrame) -> DataFrame:
         .select("date")
     )
     grid = calendar_grid(firsts.select("amfi_code"), dates, "date").select(
-        "amfi_code", "date", F.lit(None).cast("double").alias("daily_return")
-    )
-    own = (
-        _returns_of(valid_nav(usable))
-        .join(F.broadcast(start), F.col("date") > F.col("start_date"))
-        .select("amfi_code", "date", "daily_return")
+        "amfi_code", "date", F.lit(None).cast("double").alias("daily_return"), F.lit(True).alias("_panel")
     )
+    own = _returns_of(valid_nav(usable)).select("amfi_code", "date", "daily_return", F.lit(False).alias("_panel"))
+    # Own returns before the common start have no grid row and are dropped.
     return (
         grid.unionByName(own)
         .groupBy("amfi_code", "date")
-        .agg(F.coalesce(F.max("daily_return"), F.lit(0.0)).alias("daily_return"))
+        .agg(F.coalesce(F.max("daily_return"), F.lit(0.0)).alias("daily_return"), F.max("_panel").alias("_panel"))
+        .where(F.col("_panel"))
+        .drop("_panel")
     )
 
 
