@@ -7,7 +7,7 @@ pulled to the Spark driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundscope.functions import format_amount, month_label, month_start, month_year_label
@@ -196,3 +196,46 @@ def industry_kpi_cards(kpis: DataFrame) -> DataFrame:
         card(4, "Schemes Tracked", format_amount(F.col("scheme_count"), 0), F.lit(None).cast("string")),
     )
     return kpis.select(F.explode(cards).alias("_c")).select("_c.*")
+
+
+def fund_house_market_share(aum: DataFrame) -> DataFrame:
+    """Each house's share of industry AUM at every snapshot date, and its change since the house's previous snapshot.
+
+    share = the house's AUM / the sum of non-null AUM of all houses that date
+    (NULL when the house's AUM is NULL or the total is 0); share_change is
+    share minus the house's share on its previous snapshot date (NULL for its
+    first). Per-date totals are one row per date; the change is a window over
+    each house's own dates, bounded by the calendar.
+    """
+    totals = aum.groupBy("date").agg(F.sum("aum_crore").alias("_total"))
+    shares = aum.join(totals, "date").select(
+        "date",
+        "fund_house",
+        "aum_crore",
+        F.try_divide(F.col("aum_crore"), F.nullif(F.col("_total"), F.lit(0.0))).alias("share"),
+    )
+    w = Window.partitionBy("fund_house").orderBy("date")
+    return shares.withColumn("share_change", F.col("share") - F.lag("share").over(w))
+
+
+def category_inflow_rolling(inflows: DataFrame, months: int = 3) -> DataFrame:
+    """Per category and month, the net inflow summed over that month and the ``months - 1`` before it.
+
+    Months are calendar months (a missing month contributes nothing, it is not
+    skipped over); repeated rows count each time and NULL values add nothing.
+    Only months in which the category has a row are listed.
+    """
+    monthly = (
+        with_month(inflows)
+        .where(F.col("category").isNotNull())
+        .groupBy("category", "month")
+        .agg(F.coalesce(F.sum("net_inflow_crore"), F.lit(0.0)).alias("net_inflow_crore"))
+    )
+    index = (F.year("month") * 12 + F.month("month")).cast("int")
+    w = Window.partitionBy("category").orderBy(index).rangeBetween(-(months - 1), 0)
+    return monthly.select(
+        "category",
+        "month",
+        "net_inflow_crore",
+        F.sum("net_inflow_crore").over(w).alias("rolling_net_inflow_crore"),
+    )

@@ -78,6 +78,16 @@ def top_categories_fiscal_year(spark: SparkSession, root: str, fy: int = 2025, n
     return ind.top_categories_fiscal_year(read_table(spark, root, "category_inflows"), fy, n)
 
 
+def fund_house_market_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each fund house's share of industry AUM per snapshot date and its change."""
+    return ind.fund_house_market_share(read_table(spark, root, "aum_by_fund_house"))
+
+
+def category_inflow_rolling(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling three-month net inflow per category."""
+    return ind.category_inflow_rolling(read_table(spark, root, "category_inflows"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL over the raw tables registered as views under their names.
 # ---------------------------------------------------------------------------
@@ -207,3 +217,27 @@ UNION ALL SELECT 2, 'Monthly SIP Inflows', '₹' || format('{:,.0f}', sip_inflow
 UNION ALL SELECT 3, 'Total Folios', format('{:.2f}', total_folios_crore) || ' Cr', strftime(folio_month, '%b %Y') FROM k
 UNION ALL SELECT 4, 'Schemes Tracked', format('{:,}', scheme_count), NULL FROM k"""
 )
+
+FUND_HOUSE_MARKET_SHARE_SQL = """
+WITH s AS (
+  SELECT a.date, a.fund_house, a.aum_crore,
+         a.aum_crore / nullif(sum(a.aum_crore) OVER (PARTITION BY a.date), 0) AS share
+  FROM aum_by_fund_house a
+)
+SELECT date, fund_house, aum_crore, share,
+       share - lag(share) OVER (PARTITION BY fund_house ORDER BY date) AS share_change
+FROM s
+"""
+
+CATEGORY_INFLOW_ROLLING_SQL = (
+    """
+WITH m AS (
+  SELECT category, """
+    + _MONTH.format(c="month")
+    + """ AS month, coalesce(sum(net_inflow_crore), 0) AS net_inflow_crore
+  FROM category_inflows WHERE category IS NOT NULL GROUP BY ALL
+)
+SELECT a.category, a.month, a.net_inflow_crore, sum(b.net_inflow_crore) AS rolling_net_inflow_crore
+FROM m a JOIN m b ON a.category = b.category AND b.month BETWEEN a.month - INTERVAL 2 MONTH AND a.month
+GROUP BY a.category, a.month, a.net_inflow_crore"""
+)

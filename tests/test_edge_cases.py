@@ -536,3 +536,28 @@ def test_nav_selection_and_naming(spark):
     assert rows(returns.nav_for_schemes(nav, chosen, m).select("amfi_code", "scheme_name")) == [(2, "Scheme 2")]
     named = {r.amfi_code: r.scheme_name for r in returns.enrich_nav(nav, m).collect()}
     assert named == {1: "Scheme 1", 2: "Scheme 2", 99: None}
+
+
+def test_rolling_inflow_counts_calendar_gaps(spark):
+    inflows = frame(
+        spark,
+        "category_inflows",
+        [{"month": m, "category": "C", "net_inflow_crore": v} for m, v in [("2024-01", 1.0), ("2024-02", 2.0), ("2024-04", 4.0), ("2024-04", None)]],
+    )
+    got = [(r.month.month, r.rolling_net_inflow_crore) for r in industry.category_inflow_rolling(inflows).orderBy("month").collect()]
+    assert got == [(1, 1.0), (2, 3.0), (4, 6.0)]
+
+
+def test_market_share_and_change(spark):
+    aum = frame(
+        spark,
+        "aum_by_fund_house",
+        [
+            {"date": d("2024-01-31"), "fund_house": "X", "aum_crore": 30.0},
+            {"date": d("2024-01-31"), "fund_house": "Y", "aum_crore": 10.0},
+            {"date": d("2024-02-29"), "fund_house": "X", "aum_crore": 20.0},
+            {"date": d("2024-02-29"), "fund_house": "Y", "aum_crore": 20.0},
+        ],
+    )
+    got = rows(industry.fund_house_market_share(aum).select("fund_house", "date", "share", "share_change"), "fund_house", "date")
+    assert got == [("X", d("2024-01-31"), 0.75, None), ("X", d("2024-02-29"), 0.5, -0.25), ("Y", d("2024-01-31"), 0.25, None), ("Y", d("2024-02-29"), 0.5, 0.25)]
