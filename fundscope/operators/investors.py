@@ -405,3 +405,34 @@ def sip_cohort_retention(usable: DataFrame) -> DataFrame:
         "active_investors",
         (F.col("active_investors") / F.col("cohort_size")).alias("retention"),
     )
+
+
+def scheme_flow_vs_return(usable: DataFrame, nav: DataFrame, master: DataFrame) -> DataFrame:
+    """Per scheme and month with flows: net investor flow beside that month's and the previous month's NAV return.
+
+    A month's NAV return compares the scheme's last usable NAV of the month
+    with its last usable NAV of the preceding calendar month (NULL when either
+    is missing). Flows are those of :func:`scheme_monthly_flows`. Month-end
+    NAVs are one row per scheme and month, and the return window runs over
+    each scheme's months on the scheme partitioning NAV already has.
+    """
+    from fundscope.operators.returns import valid_nav
+
+    month_end = valid_nav(nav).groupBy("amfi_code", F.trunc("date", "month").alias("month")).agg(
+        F.max_by("nav", "date").alias("_nav")
+    )
+    index = (F.year("month") * 12 + F.month("month")).cast("int")
+    w = Window.partitionBy("amfi_code").orderBy("month")
+    stepped = month_end.withColumn("_idx", index).withColumn(
+        "monthly_return",
+        F.when(
+            F.lag("_idx").over(w) == F.col("_idx") - 1,
+            F.try_divide(F.col("_nav"), F.lag("_nav").over(w)) - F.lit(1.0),
+        ),
+    )
+    returns = stepped.withColumn(
+        "prev_monthly_return",
+        F.when(F.lag("_idx").over(w) == F.col("_idx") - 1, F.lag("monthly_return").over(w)),
+    ).select("amfi_code", "month", "monthly_return", "prev_monthly_return")
+    flows = scheme_monthly_flows(usable, master).select("amfi_code", "month", "scheme_name", "net_flow")
+    return flows.join(returns, ["amfi_code", "month"], "left")

@@ -142,6 +142,11 @@ def scheme_monthly_flows(spark: SparkSession, root: str) -> DataFrame:
     return inv.scheme_monthly_flows(_usable(spark, root), _master(spark, root))
 
 
+def scheme_flow_vs_return(spark: SparkSession, root: str) -> DataFrame:
+    """Per scheme and month: net investor flow beside the month's and the previous month's NAV return."""
+    return inv.scheme_flow_vs_return(_usable(spark, root), read_table(spark, root, "nav_history"), _master(spark, root))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL over the raw tables registered as views under their names.
 # ---------------------------------------------------------------------------
@@ -408,3 +413,30 @@ SELECT c.cohort_month,
 FROM active a JOIN cohorts c USING (investor_id) JOIN sizes s USING (cohort_month)
 GROUP BY 1, 2"""
 )
+
+SCHEME_FLOW_VS_RETURN_SQL = (
+    "WITH "
+    + _USABLE
+    + """,
+f AS (
+  SELECT amfi_code, CAST(date_trunc('month', tx_date) AS DATE) AS month,
+         coalesce(sum(amount) FILTER (WHERE transaction_type = 'SIP'), 0)
+         + coalesce(sum(amount) FILTER (WHERE transaction_type = 'Lumpsum'), 0)
+         - coalesce(sum(amount) FILTER (WHERE transaction_type = 'Redemption'), 0) AS net_flow
+  FROM u WHERE amfi_code IS NOT NULL AND transaction_type IN ('SIP', 'Lumpsum', 'Redemption') GROUP BY 1, 2
+),
+me AS (
+  SELECT amfi_code, CAST(date_trunc('month', date) AS DATE) AS month, arg_max(nav, date) AS nav
+  FROM nav_history WHERE nav IS NOT NULL AND NOT isnan(nav) GROUP BY 1, 2
+),
+r AS (
+  SELECT a.amfi_code, a.month, a.nav / b.nav - 1 AS monthly_return
+  FROM me a LEFT JOIN me b ON b.amfi_code = a.amfi_code AND b.month = a.month - INTERVAL 1 MONTH
+),
+rr AS (
+  SELECT a.amfi_code, a.month, a.monthly_return, b.monthly_return AS prev_monthly_return
+  FROM r a LEFT JOIN r b ON b.amfi_code = a.amfi_code AND b.month = a.month - INTERVAL 1 MONTH
+)
+SELECT f.amfi_code, f.month, m.scheme_name, f.net_flow, rr.monthly_return, rr.prev_monthly_return
+FROM f LEFT JOIN fund_master m USING (amfi_code) LEFT JOIN rr ON rr.amfi_code = f.amfi_code AND rr.month = f.month"""
+)
