@@ -80,3 +80,25 @@ def test_nav_store_resumes_and_reapplies_idempotently(spark, scratch):
     want = nav.where(F.col("nav").isNotNull() & ~F.isnan("nav")).select("amfi_code", "date").distinct().count()
     assert store.count() == want
     assert store.groupBy("amfi_code", "date").count().where("count > 1").count() == 0
+
+
+def test_catalog_fails_on_missing_table_or_column(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from fundscope.sources import TABLES
+
+    root = f"{scratch}/tables"
+    source = data_dir("sf0.001")
+    for name in TABLES:
+        if name == "industry_folio_count":
+            continue  # left out on purpose
+        df = spark.read.parquet(f"{source}/{name}.parquet")
+        if name == "nav_history":
+            df = df.drop("nav")
+        df.write.parquet(f"{root}/{name}.parquet")
+    with pytest.raises(AnalysisException):
+        catalog_jobs.run_load_catalog(spark, root, f"{scratch}/out")
+    spark.read.parquet(f"{source}/industry_folio_count.parquet").write.parquet(f"{root}/industry_folio_count.parquet")
+    with pytest.raises(AnalysisException):
+        catalog_jobs.run_load_catalog(spark, root, f"{scratch}/out2")
