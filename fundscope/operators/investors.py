@@ -176,35 +176,35 @@ def sip_gaps(usable: DataFrame, chunk: int = 10000) -> DataFrame:
 
     SIPs are first counted per (investor, day) with partial aggregation; the
     ordered window then runs over distinct days only, which the calendar
-    bounds. Each day gives its gap to the previous day, and every further SIP
-    on the same day gives a 0. Those zeros are generated in pieces of at most
-    ``chunk`` rows, spread over tasks, so even a day holding a large share of
-    all rows never builds one large array or loads one task.
+    bounds. Each day becomes entries of (gap, how many): its gap to the
+    previous day once, and the zeros for further SIPs on the same day in
+    pieces of at most ``chunk``. The entries are spread over tasks before they
+    are expanded, so even a day holding a large share of all rows never builds
+    one large array or loads one task, and the transactions are read once.
     """
     days = sip_rows(usable).groupBy("investor_id", "tx_date").agg(F.count("*").alias("_n"))
     w = Window.partitionBy("investor_id").orderBy("tx_date")
     stepped = days.withColumn("_prev", F.lag("tx_date").over(w))
-    steps = stepped.where(F.col("_prev").isNotNull()).select(
-        "investor_id",
-        F.col("tx_date").alias("sip_date"),
-        F.datediff("tx_date", "_prev").alias("gap_days"),
+    # Entry ids: -1 for the gap to the previous day, 0, 1, ... for the pieces of zeros.
+    zeros = F.col("_n") - 1
+    empty = F.array().cast("array<bigint>")
+    ids = F.concat(
+        F.when(F.col("_prev").isNotNull(), F.array(F.lit(-1).cast("bigint"))).otherwise(empty),
+        F.when(zeros > 0, F.sequence(F.lit(0).cast("bigint"), F.floor((zeros - 1) / chunk))).otherwise(empty),
     )
-    repeats = stepped.where(F.col("_n") > 1).select(
+    piece = F.col("_piece")
+    entries = stepped.select("investor_id", "tx_date", "_prev", "_n", F.explode(ids).alias("_piece")).select(
         "investor_id",
         "tx_date",
-        (F.col("_n") - 1).alias("_zeros"),
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 2) / chunk))).alias("_piece"),
+        "_piece",
+        F.when(piece == -1, F.datediff("tx_date", "_prev")).otherwise(F.lit(0)).alias("_gap"),
+        F.when(piece == -1, F.lit(1)).otherwise(F.least(F.lit(chunk), zeros - piece * chunk)).cast("int").alias("_times"),
     )
-    pieces = repeats.repartition("investor_id", "tx_date", "_piece").select(
+    return entries.repartition("investor_id", "tx_date", "_piece").select(
         "investor_id",
         F.col("tx_date").alias("sip_date"),
-        F.explode(
-            F.array_repeat(
-                F.lit(0), F.least(F.lit(chunk), F.col("_zeros") - F.col("_piece") * chunk).cast("int")
-            )
-        ).alias("gap_days"),
+        F.explode(F.array_repeat(F.col("_gap"), F.col("_times"))).alias("gap_days"),
     )
-    return steps.unionByName(pieces)
 
 
 def investor_summary(usable: DataFrame, master: DataFrame, min_sips: int = 6, max_gap: float = 35.0) -> DataFrame:
