@@ -89,8 +89,14 @@ def panel_returns(nav: DataFrame, schemes: DataFrame) -> DataFrame:
         .where(F.col("date") > F.col("start_date"))
         .select("date")
     )
-    grid = calendar_grid(firsts.select("amfi_code"), dates, "date").select(
-        "amfi_code", "date", F.lit(None).cast("double").alias("daily_return"), F.lit(True).alias("_panel")
+    # Grid rows carry each scheme's first date (every panel date is after it),
+    # which keeps this aggregate identical to the one behind the start date so
+    # Spark computes it once and reuses the exchange.
+    grid = calendar_grid(firsts, dates, "date").select(
+        "amfi_code",
+        "date",
+        F.lit(None).cast("double").alias("daily_return"),
+        (F.col("date") > F.col("first_date")).alias("_panel"),
     )
     own = _returns_of(valid_nav(usable)).select("amfi_code", "date", "daily_return", F.lit(False).alias("_panel"))
     # Own returns before the common start have no grid row and are dropped.
