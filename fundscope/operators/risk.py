@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundscope.operators.relational import latest_by, top_k
+from fundscope.operators.relational import latest_by, top_k, with_share
 from fundscope.operators.returns import own_returns, panel_returns, valid_nav
 
 TRADING_DAYS = 252
@@ -204,8 +204,6 @@ def sector_hhi(holdings: DataFrame) -> DataFrame:
 
 def sector_allocation(holdings: DataFrame) -> DataFrame:
     """Unweighted total weight per sector over all funds and dates, with its share."""
-    from fundscope.operators.relational import with_share
-
     totals = (
         holdings.where(F.col("sector").isNotNull())
         .groupBy("sector")
