@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.operators.returns import valid_nav
+from fundscope.operators.returns import usable_nav
 from fundscope.sources import output_root, read_table
 from fundscope.sources.storage import new_run_id
 
@@ -69,7 +69,12 @@ def merge_batch(spark: SparkSession, store: str, batch: DataFrame, versions: dic
     updated month -> folder map is returned.
     """
     versions = current_versions(spark, store) if versions is None else dict(versions)
-    incoming = valid_nav(batch).withColumn("month", F.trunc("date", "month"))
+    incoming = (
+        usable_nav(batch)
+        .groupBy("amfi_code", "date")
+        .agg(F.max("nav").alias("nav"))
+        .withColumn("month", F.trunc("date", "month"))
+    )
     if months is None:
         months = [r["month"] for r in incoming.select("month").distinct().collect()]
     current = _read_paths(spark, [versions[m] for m in months if m in versions])
@@ -88,14 +93,21 @@ def merge_batch(spark: SparkSession, store: str, batch: DataFrame, versions: dic
 def run_upsert(spark: SparkSession, nav: DataFrame, store: str) -> DataFrame:
     """Apply ``nav`` to the store one calendar month per batch, in month order, skipping committed months.
 
-    The month list is bounded by the calendar, so it is the only thing brought
-    to the Spark driver; every merge runs as a Spark job.
+    The input is first laid out once by month under the store's ``_incoming``
+    folder, so each batch reads only its own month through partition pruning
+    instead of scanning the whole input again. The month list is bounded by
+    the calendar, so it is the only thing brought to the Spark driver; every
+    merge runs as a Spark job.
     """
     versions = current_versions(spark, store)
-    months = nav.select(F.trunc("date", "month").alias("month")).distinct()
-    pending = [r["month"] for r in months.orderBy("month").collect() if r["month"] not in versions]
-    for month in pending:
-        batch = nav.where(F.trunc("date", "month") == F.lit(month))
+    incoming = f"{store}/_incoming/{new_run_id()}"
+    nav.withColumn("month", F.trunc("date", "month")).write.partitionBy("month").parquet(incoming)
+    staged = spark.read.parquet(incoming)
+    months = [r["month"] for r in staged.select("month").distinct().orderBy("month").collect()]
+    for month in months:
+        if month in versions:
+            continue
+        batch = staged.where(F.col("month") == F.lit(month)).drop("month")
         versions = merge_batch(spark, store, batch, versions, [month])
     return _read_paths(spark, list(versions.values()))
 
