@@ -102,3 +102,15 @@ def test_catalog_fails_on_missing_table_or_column(spark, scratch):
     spark.read.parquet(f"{source}/industry_folio_count.parquet").write.parquet(f"{root}/industry_folio_count.parquet")
     with pytest.raises(AnalysisException):
         catalog_jobs.run_load_catalog(spark, root, f"{scratch}/out2")
+
+
+def test_command_line_writes_a_report(spark, scratch):
+    from fundscope.__main__ import main
+
+    out = f"{scratch}/continuity"
+    assert main(["run", "sip_continuity", "--tables", data_dir("sf0.001"), "--out", out]) == 0
+    written = spark.read.parquet(out)
+    assert written.columns == ["investor_id", "sip_count", "avg_gap_days", "at_risk"]
+    from fundscope.plans import investor_reports
+
+    assert written.count() == investor_reports.sip_continuity(spark, data_dir("sf0.001")).count()
