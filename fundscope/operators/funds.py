@@ -76,18 +76,20 @@ def recommend_funds(perf: DataFrame, risk_appetite: str, top_n: int = 3) -> Data
 
 
 def slicer_options(perf: DataFrame, txn: DataFrame) -> DataFrame:
-    """Distinct non-null values of every dashboard slicer as (slicer, value)."""
-    parts = [(perf, c) for c in ("fund_house", "category", "plan")] + [
-        (txn, c) for c in ("state", "age_group", "city_tier")
-    ]
-    frames = [
-        df.where(F.col(c).isNotNull()).select(F.lit(c).alias("slicer"), F.col(c).alias("value")).distinct()
-        for df, c in parts
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """Distinct non-null values of every dashboard slicer as (slicer, value).
+
+    Each table is read once: its slicer columns are unpivoted into
+    (slicer, value) rows and deduplicated together, with partial
+    aggregation before the shuffle.
+    """
+
+    def options(df: DataFrame, columns: list[str]) -> DataFrame:
+        long = df.select(*columns).unpivot([], columns, "slicer", "value")
+        return long.where(F.col("value").isNotNull()).distinct()
+
+    return options(perf, ["fund_house", "category", "plan"]).unionByName(
+        options(txn, ["state", "age_group", "city_tier"])
+    )
 
 
 def scheme_options(perf: DataFrame, sliced: DataFrame) -> DataFrame:
