@@ -89,3 +89,31 @@ def test_compacted_state_equals_full_changelog(spark, scratch):
     assert _sorted(txn_streams.monthly_volume(spark, sink), "month", "transaction_count") == _sorted(
         want, "month", "transaction_count"
     )
+
+
+def test_live_ingest_restart_overwrites_and_inserts(spark, scratch):
+    from tests.frames import d, frame
+
+    landing, store, ckpt = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ckpt"
+    frame(
+        spark,
+        "nav_history",
+        [
+            {"amfi_code": 1, "date": d("2024-01-31"), "nav": 10.0},
+            {"amfi_code": 1, "date": d("2024-02-01"), "nav": 11.0},
+            {"amfi_code": 2, "date": d("2024-02-01"), "nav": None},
+        ],
+    ).write.mode("append").parquet(landing)
+    nav_streams.start_live_ingest(read_arriving(spark, landing, "nav_history", 1), store, ckpt).awaitTermination()
+    frame(
+        spark,
+        "nav_history",
+        [
+            {"amfi_code": 1, "date": d("2024-02-01"), "nav": 11.5},
+            {"amfi_code": 2, "date": d("2024-02-02"), "nav": float("nan")},
+            {"amfi_code": 3, "date": d("2024-02-02"), "nav": 7.0},
+        ],
+    ).write.mode("append").parquet(landing)
+    nav_streams.start_live_ingest(read_arriving(spark, landing, "nav_history", 1), store, ckpt).awaitTermination()
+    got = sorted(tuple(r) for r in nav_streams.live_store(spark, store).collect())
+    assert got == [(1, d("2024-01-31"), 10.0), (1, d("2024-02-01"), 11.5), (3, d("2024-02-02"), 7.0)]
