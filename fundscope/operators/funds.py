@@ -112,7 +112,7 @@ def scheme_options(perf: DataFrame, sliced: DataFrame) -> DataFrame:
 
 def scheme_detail(perf: DataFrame, names: DataFrame) -> DataFrame:
     """Headline figures of the first performance row whose name equals one in ``names``."""
-    rows = parsed_performance(perf.join(names.select("scheme_name").distinct(), "scheme_name", "left_semi"))
+    rows = parsed_performance(perf.join(names.select("scheme_name"), "scheme_name", "left_semi"))
     first = top_k(rows, 1, [F.asc("row_id")], "_pos")
     return first.select("row_id", "amfi_code", "return_1yr_pct", "return_5yr_pct", "sharpe_ratio", "max_drawdown_pct")
 
