@@ -83,7 +83,11 @@ def test_compacted_state_equals_full_changelog(spark, scratch):
     _land(txn, landing, 0, hi // 2)
     txn_streams.start_monthly_volume(read_arriving(spark, landing, "investor_transactions", 1), sink, ckpt).awaitTermination()
     assert compact(spark, sink, ["month"], MONTHLY_SCHEMA) is not None
-    _land(txn, landing, hi // 2, hi)
+    _land(txn, landing, hi // 2, 3 * hi // 4)
+    txn_streams.start_monthly_volume(read_arriving(spark, landing, "investor_transactions", 1), sink, ckpt).awaitTermination()
+    # A second snapshot builds on the first and the changes after it.
+    assert compact(spark, sink, ["month"], MONTHLY_SCHEMA) is not None
+    _land(txn, landing, 3 * hi // 4, hi)
     txn_streams.start_monthly_volume(read_arriving(spark, landing, "investor_transactions", 1), sink, ckpt).awaitTermination()
     want = monthly_transaction_volume(usable_transactions(txn))
     assert _sorted(txn_streams.monthly_volume(spark, sink), "month", "transaction_count") == _sorted(
