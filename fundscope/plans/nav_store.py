@@ -93,22 +93,24 @@ def merge_batch(spark: SparkSession, store: str, batch: DataFrame, versions: dic
 def run_upsert(spark: SparkSession, nav: DataFrame, store: str) -> DataFrame:
     """Apply ``nav`` to the store one calendar month per batch, in month order, skipping committed months.
 
-    The input is first laid out once by month under the store's ``_incoming``
-    folder, so each batch reads only its own month through partition pruning
-    instead of scanning the whole input again. The month list is bounded by
+    The pending months are first laid out once by month under the store's
+    ``_incoming`` folder, so each batch reads only its own month through
+    partition pruning instead of scanning the whole input again; a rerun with
+    nothing pending stages nothing. The month list is bounded by
     the calendar, so it is the only thing brought to the Spark driver; every
     merge runs as a Spark job.
     """
     versions = current_versions(spark, store)
-    incoming = f"{store}/_incoming/{new_run_id()}"
-    nav.withColumn("month", F.trunc("date", "month")).write.partitionBy("month").parquet(incoming)
-    staged = spark.read.parquet(incoming)
-    months = [r["month"] for r in staged.select("month").distinct().orderBy("month").collect()]
-    for month in months:
-        if month in versions:
-            continue
-        batch = staged.where(F.col("month") == F.lit(month)).drop("month")
-        versions = merge_batch(spark, store, batch, versions, [month])
+    by_month = nav.withColumn("month", F.trunc("date", "month"))
+    months = [r["month"] for r in by_month.select("month").distinct().orderBy("month").collect()]
+    pending = [m for m in months if m not in versions]
+    if pending:
+        incoming = f"{store}/_incoming/{new_run_id()}"
+        by_month.where(F.col("month").isin(pending)).write.partitionBy("month").parquet(incoming)
+        staged = spark.read.parquet(incoming)
+        for month in pending:
+            batch = staged.where(F.col("month") == F.lit(month)).drop("month")
+            versions = merge_batch(spark, store, batch, versions, [month])
     return _read_paths(spark, list(versions.values()))
 
 
