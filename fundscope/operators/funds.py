@@ -44,7 +44,7 @@ def fund_scorecard(
 ) -> DataFrame:
     """Sliced schemes with returns, Sharpe, volatility, rating and grade, ranked by Sharpe."""
     rows = parsed_performance(slice_funds(perf, houses, categories, plans))
-    ranked = rank_all(rows, [F.desc_nulls_last("sharpe_ratio"), F.asc("row_id")])
+    ranked = rank_all(rows, "sharpe_ratio", "row_id")
     return ranked.select(
         "row_id",
         "rank",

@@ -35,30 +35,44 @@ def top_k(df: DataFrame, n: int, order: Sequence[Column], rank_col: str = "rank"
     return ranked.where(F.col(rank_col) <= n)
 
 
-def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
-    """Number every row (from 1) in a total ``order``, without gathering the rows in one task.
-
-    The rows are sorted with Spark's range-partitioned sort. Each row's
-    ``monotonically_increasing_id`` then carries its partition index (upper 31
-    bits) and its position within that partition (lower 33 bits). Rows per
-    partition are counted (one small row per partition) and turned into
-    offsets, which are joined back as a small table. ``order`` must be a
-    total order so the numbering is the same whenever it is recomputed.
+def rank_all(df: DataFrame, by: str, tie: str, rank_col: str = "rank", buckets: int = 64, sample_size: int = 4096) -> DataFrame:
+    """Number every row (from 1) by ``by`` descending, NULLs last, then ``tie`` ascending.
+
+    No task ever sorts the whole input. A bounded sample of the sort keys (the
+    rows whose ``tie`` hashes lowest) gives at most ``buckets - 1`` cut points,
+    which become literals, so a row's bucket depends on the row alone and
+    re-evaluating the input cannot move it. Rows are numbered within their
+    bucket and shifted by the rows of all earlier buckets. ``tie`` must be
+    unique and non-null for a reproducible order.
     """
-    low_bits = (1 << 33) - 1
-    sorted_rows = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
-    located = sorted_rows.withColumn("_part", F.shiftright("_id", 33)).withColumn(
-        "_pos", F.col("_id").bitwiseAND(F.lit(low_bits))
-    )
-    sizes = located.groupBy("_part").agg(F.count("*").alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_part", "_offset")
+    order = [F.desc_nulls_last(by), F.asc(tie)]
+    sample = df.select(by, tie).orderBy(F.xxhash64(tie), tie).limit(sample_size).orderBy(*order).collect()
+    step = max(1, -(-len(sample) // buckets))
+    cuts = sample[step::step]
+
+    def not_before(cut) -> Column:
+        value, key = F.col(by), F.col(tie) >= F.lit(cut[1])
+        if cut[0] is None:
+            return value.isNull() & key
+        return value.isNull() | (value < F.lit(cut[0])) | ((value == F.lit(cut[0])) & key)
+
+    def bucket(low: int, high: int) -> Column:
+        # Binary search over the cut points: the number of cuts at or before the row.
+        if low == high:
+            return F.lit(low)
+        mid = (low + high) // 2
+        return F.when(not_before(cuts[mid]), bucket(mid + 1, high)).otherwise(bucket(low, mid))
+
+    placed = df.withColumn("_bucket", bucket(0, len(cuts)))
+    sizes = df.select(bucket(0, len(cuts)).alias("_bucket")).groupBy("_bucket").agg(F.count("*").alias("_size"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    position = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
     return (
-        located.join(F.broadcast(offsets), "_part")
-        .withColumn(rank_col, (F.col("_offset") + F.col("_pos") + 1).cast("int"))
-        .drop("_id", "_part", "_pos", "_offset")
+        placed.withColumn("_position", position)
+        .join(F.broadcast(offsets), "_bucket")  # one row per bucket
+        .withColumn(rank_col, (F.col("_offset") + F.col("_position")).cast("int"))
+        .drop("_bucket", "_position", "_offset")
     )
 
 

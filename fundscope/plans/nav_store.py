@@ -8,6 +8,11 @@ appended afterwards; the store is the newest committed version of every
 month. A stop between the two leaves an uncommitted folder nobody reads, a
 restart resumes after the last committed batch, and reapplying a batch
 yields the same rows.
+
+Each commit record also carries a fingerprint of the batch that was merged
+(usable rows and a content hash). A later run skips a month only when its
+batch is identical to the one merged last; corrected or additional rows for a
+month already in the store are merged like new ones.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from fundscope.operators.returns import usable_nav
 from fundscope.sources import output_root, read_table
 from fundscope.sources.storage import new_run_id
 
-COMMIT_SCHEMA = "month date, path string, version string"
+COMMIT_SCHEMA = "month date, path string, version string, batch string"
 STORE_SCHEMA = "amfi_code bigint, date date, nav double"
 KEYS = ["amfi_code", "date"]
 
@@ -60,23 +65,48 @@ def current_versions(spark: SparkSession, store: str) -> dict:
     return {r["month"]: r["path"] for r in _month_paths(spark, store).collect()}
 
 
-def merge_batch(spark: SparkSession, store: str, batch: DataFrame, versions: dict | None = None, months=None) -> dict:
+def merged_batches(spark: SparkSession, store: str) -> dict:
+    """Month -> fingerprint of the batch merged last; bounded by the calendar span of the store."""
+    newest = _commits(spark, store).groupBy("month").agg(F.max_by("batch", "version").alias("batch"))
+    return {r["month"]: r["batch"] for r in newest.collect()}
+
+
+def batch_fingerprints(nav: DataFrame) -> dict:
+    """Month -> usable rows and a content hash that does not depend on row order.
+
+    Months whose rows are all NULL or NaN are absent: they have nothing to merge.
+    """
+    content = F.xxhash64("amfi_code", "date", "nav")
+    per_month = (
+        usable_nav(nav)
+        .groupBy(F.trunc("date", "month").alias("month"))
+        .agg(F.count("*").alias("n"), F.sum(content.cast("decimal(38,0)")).cast("string").alias("h"))
+    )
+    return {r["month"]: f"{r['n']}:{r['h']}" for r in per_month.collect()}
+
+
+def merge_batch(
+    spark: SparkSession, store: str, batch: DataFrame, versions: dict | None = None, fingerprints: dict | None = None
+) -> dict:
     """Merge NAV rows into the store by (amfi_code, date) in one job, then commit the touched months.
 
     NULL and NaN NAVs are skipped; an existing key is overwritten, a new key
-    inserted. ``versions`` (month -> current folder) and ``months`` (the months
-    the batch touches) may be passed by a caller that already knows them; the
-    updated month -> folder map is returned.
+    inserted. A batch without usable rows changes nothing. ``versions`` (month
+    -> current folder) and ``fingerprints`` (month -> batch fingerprint) may be
+    passed by a caller that already knows them; the updated month -> folder map
+    is returned.
     """
     versions = current_versions(spark, store) if versions is None else dict(versions)
+    fingerprints = batch_fingerprints(batch) if fingerprints is None else fingerprints
+    if not fingerprints:
+        return versions
+    months = list(fingerprints)
     incoming = (
         usable_nav(batch)
         .groupBy("amfi_code", "date")
         .agg(F.max("nav").alias("nav"))
         .withColumn("month", F.trunc("date", "month"))
     )
-    if months is None:
-        months = [r["month"] for r in incoming.select("month").distinct().collect()]
     current = _read_paths(spark, [versions[m] for m in months if m in versions])
     kept = current.join(incoming.select(*KEYS), KEYS, "left_anti").withColumn("month", F.trunc("date", "month"))
     merged = kept.unionByName(incoming.select(*KEYS, "nav", "month"))
@@ -84,33 +114,35 @@ def merge_batch(spark: SparkSession, store: str, batch: DataFrame, versions: dic
     base = f"{store}/data/{version}"
     merged.write.partitionBy("month").parquet(base)
     written = {m: f"{base}/month={m.isoformat()}" for m in months}
-    records = spark.createDataFrame([(m, p, version) for m, p in written.items()], COMMIT_SCHEMA)
+    records = spark.createDataFrame([(m, p, version, fingerprints[m]) for m, p in written.items()], COMMIT_SCHEMA)
     records.coalesce(1).write.json(f"{store}/_commits/{version}")
     versions.update(written)
     return versions
 
 
 def run_upsert(spark: SparkSession, nav: DataFrame, store: str) -> DataFrame:
-    """Apply ``nav`` to the store one calendar month per batch, in month order, skipping committed months.
+    """Apply ``nav`` to the store one calendar month per batch, in month order.
 
-    The pending months are first laid out once by month under the store's
+    A month is skipped only when its batch equals the one merged last. The
+    pending months are first laid out once by month under the store's
     ``_incoming`` folder, so each batch reads only its own month through
     partition pruning instead of scanning the whole input again; a rerun with
-    nothing pending stages nothing. The month list is bounded by
-    the calendar, so it is the only thing brought to the Spark driver; every
-    merge runs as a Spark job.
+    nothing pending stages nothing. The month list is bounded by the calendar,
+    so it is the only thing brought to the Spark driver; every merge runs as a
+    Spark job.
     """
     versions = current_versions(spark, store)
-    by_month = nav.withColumn("month", F.trunc("date", "month"))
-    months = [r["month"] for r in by_month.select("month").distinct().orderBy("month").collect()]
-    pending = [m for m in months if m not in versions]
+    known = merged_batches(spark, store)
+    batches = batch_fingerprints(nav)
+    pending = sorted(m for m, found in batches.items() if known.get(m) != found)
     if pending:
         incoming = f"{store}/_incoming/{new_run_id()}"
+        by_month = usable_nav(nav).withColumn("month", F.trunc("date", "month"))
         by_month.where(F.col("month").isin(pending)).write.partitionBy("month").parquet(incoming)
         staged = spark.read.parquet(incoming)
         for month in pending:
             batch = staged.where(F.col("month") == F.lit(month)).drop("month")
-            versions = merge_batch(spark, store, batch, versions, [month])
+            versions = merge_batch(spark, store, batch, versions, {month: batches[month]})
     return _read_paths(spark, list(versions.values()))
 
 

@@ -116,13 +116,10 @@ def fund_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     ).select("amfi_code", "_p.*")
     tail = var_cvar_own(spark, root).select("amfi_code", "var_95_pct", "cvar_95_pct")
     hhi = sector_hhi(spark, root).select("amfi_code", "hhi")
-    board = (
-        master.select("amfi_code", "scheme_name")
-        .join(first_perf, "amfi_code", "left")
-        .join(tail, "amfi_code", "left")
-        .join(hhi, "amfi_code", "left")
-    )
-    return rank_all(board, [F.desc_nulls_last("sharpe_ratio"), F.asc("amfi_code")]).select(
+    # Only the small published columns take part in the ranking; the computed risk figures join afterwards.
+    published = master.select("amfi_code", "scheme_name").join(first_perf, "amfi_code", "left")
+    board = rank_all(published, "sharpe_ratio", "amfi_code").join(tail, "amfi_code", "left").join(hhi, "amfi_code", "left")
+    return board.select(
         "rank", "amfi_code", "scheme_name", "sharpe_ratio", "return_5yr_pct", "var_95_pct", "cvar_95_pct", "hhi"
     )
 

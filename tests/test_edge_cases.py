@@ -7,6 +7,7 @@ malformed dates, amounts and labels.
 import math
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fundscope.operators import funds, industry, investors, market, quality, relational, returns, risk
@@ -481,11 +482,27 @@ def test_read_report_optional(spark, scratch):
     assert read_report(spark, f"{scratch}/r", "a int").first().a == 1
 
 
-def test_rank_all_numbers_across_partitions(spark):
-    df = spark.range(0, 5000, numPartitions=7).select((F.col("id") * 7919 % 5000).alias("k"))
-    ranked = relational.rank_all(df.repartition(5), [F.desc("k")])
-    got = sorted((r["rank"], r.k) for r in ranked.collect())
-    assert got == [(i + 1, 4999 - i) for i in range(5000)]
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+@pytest.mark.parametrize("n", [3, 20_000, 400_000])
+def test_rank_all_matches_row_number(spark, scratch, n, adaptive):
+    df = spark.range(0, n, numPartitions=7).select(
+        F.col("id").alias("k"),
+        F.when(F.col("id") % 10 < 7, (F.col("id") * 7919 % 1000) / 10).alias("v"),  # many ties, 30% NULL
+        F.repeat(F.sha2(F.col("id").cast("string"), 256), 3).alias("name"),
+    )
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        spark.conf.set("spark.sql.shuffle.partitions", "200")
+        relational.rank_all(df, "v", "k").write.parquet(f"{scratch}/ranked")
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
+    ranked = spark.read.parquet(f"{scratch}/ranked")
+    plain = df.select("k", F.row_number().over(Window.orderBy(F.desc_nulls_last("v"), "k")).alias("want"))
+    joined = ranked.join(plain, "k").agg(F.count("*").alias("n"), F.sum((F.col("rank") != F.col("want")).cast("int")).alias("bad"))
+    assert tuple(joined.first()) == (n, 0)
+    assert ranked.count() == n
 
 
 def test_kpi_cards_text(spark):

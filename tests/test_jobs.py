@@ -1,5 +1,7 @@
 """Batch jobs: written outputs round-trip, reruns replace outputs whole, the NAV store resumes."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from fundscope.plans import analytics_job, catalog_jobs, nav_store, quality_jobs
@@ -82,6 +84,28 @@ def test_nav_store_resumes_and_reapplies_idempotently(spark, scratch):
     assert store.groupBy("amfi_code", "date").count().where("count > 1").count() == 0
 
 
+def test_nav_store_accepts_corrections_and_skips_only_identical_batches(spark, scratch):
+    def nav(*rows):
+        return spark.createDataFrame([(c, dt.date.fromisoformat(day), v) for c, day, v in rows], nav_store.STORE_SCHEMA)
+
+    def content():
+        return sorted((r.amfi_code, r.date.isoformat(), r.nav) for r in nav_store.read_store(spark, scratch).collect())
+
+    nav_store.run_upsert(spark, nav((1, "2024-01-02", 10.0), (1, "2024-01-03", 11.0)), scratch)
+    # A corrected value and a new day in a month already merged, and a month without any usable value.
+    later = nav(
+        (1, "2024-01-02", 10.5), (1, "2024-01-04", 12.0), (1, "2024-02-01", None), (2, "2024-02-02", float("nan")), (1, "2024-03-01", 13.0)
+    )
+    nav_store.run_upsert(spark, later, scratch)
+    want = [(1, "2024-01-02", 10.5), (1, "2024-01-03", 11.0), (1, "2024-01-04", 12.0), (1, "2024-03-01", 13.0)]
+    assert content() == want
+    versions = nav_store.current_versions(spark, scratch)
+    nav_store.run_upsert(spark, later, scratch)
+    assert nav_store.current_versions(spark, scratch) == versions
+    nav_store.run_upsert(spark, nav((1, "2024-02-01", 12.5)), scratch)
+    assert content() == sorted([*want, (1, "2024-02-01", 12.5)])
+
+
 def test_catalog_fails_on_missing_table_or_column(spark, scratch):
     import pytest
     from pyspark.errors import AnalysisException
