@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.llm import exact_dedup, fingerprints, mixing, packing, scoring, token_files
+from fundscope.llm import (
+    exact_dedup,
+    fingerprints,
+    importance,
+    line_dedup,
+    mixing,
+    near_dup,
+    packing,
+    scoring,
+    token_files,
+    web_text,
+)
 from fundscope.llm.common import read_corpus, scratch_path
 from fundscope.llm.tokens import default_tokenizer
 
@@ -48,3 +59,26 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of texts that are equal but for white space."""
     return exact_dedup.mark_copies(read_corpus(spark, folder, "documents"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near copies."""
+    return near_dup.near_duplicates(read_corpus(spark, folder, "documents"))
+
+
+def select_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance of every document for a target of good, harmless texts, and whether it was drawn."""
+    labels = read_corpus(spark, folder, "labels")
+    good = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    return importance.resample(read_corpus(spark, folder, "documents"), labels.select("doc_id", good.alias("good")))
+
+
+def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat earlier text."""
+    cleaned = line_dedup.delete_repeats(read_corpus(spark, folder, "documents"))
+    return cleaned.select("doc_id", "text", "removed_lines")
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return web_text.main_text(read_corpus(spark, folder, "pages"))
