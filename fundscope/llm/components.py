@@ -21,17 +21,14 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = stage(large.where("a != b").distinct(), "links")
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         smallest = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        small = small.unionByName(smallest.select("a", F.col("m").alias("b"))).where("a != b")
-        found = stage(small.distinct(), "links")
-        # Done when no root has a root of its own and every node has one root.
-        stars = found.agg(F.count("*").alias("n"), F.countDistinct("a").alias("k")).first()
-        chained = found.join(found.select(F.col("a").alias("b")).distinct(), "b", "left_semi").isEmpty()
-        if stars["n"] == stars["k"] and chained:
-            return found.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
-                found.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+        small = large.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
+        pairs = stage(small.unionByName(smallest.select("a", F.col("m").alias("b"))).distinct(), "links")
+        # Done when every node has one root and no root has a root of its own.
+        ends = pairs.select(F.explode(F.array(F.struct("a", F.lit(1).alias("up")), F.struct(F.col("b").alias("a"), F.lit(0).alias("up")))).alias("e"))
+        nodes = ends.groupBy("e.a").agg(F.sum("e.up").alias("up"), F.min("e.up").alias("least"))
+        if nodes.where((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("least") == 0))).isEmpty():
+            return pairs.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
+                pairs.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
             )
-        pairs = found

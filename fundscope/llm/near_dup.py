@@ -9,8 +9,8 @@ send each document down a path of chosen coordinates:
 * A node is a path and the documents that agree in all its tokens.
 * A node of few documents is compared exhaustively.
 * A larger node compares each of its documents with its smallest one, and
-  branches: each document goes on to ``BRANCHES`` children, one for its token
-  at each coordinate that the node's path chooses.
+  branches: each document goes on to the child for its token at the coordinate
+  that the node's path chooses.
 
 Pairs whose signatures are too far apart for the threshold are left out, and
 the others are confirmed on their complete shingle sets. First every document
@@ -35,7 +35,8 @@ from fundscope.llm.components import components
 
 SHINGLE = 5
 WIDTH = 64
-BRANCHES = 2
+#: So many ids of documents with a possible partner are broadcast at most; more are shuffled with the texts.
+BROADCAST_IDS = 2_000_000
 _random = np.random.default_rng(5)
 FACTORS = _random.integers(0, 1 << 31, WIDTH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 OFFSETS = _random.integers(0, 1 << 32, WIDTH, dtype=np.uint32)
@@ -118,13 +119,9 @@ def candidates(described: DataFrame, trees: int, small: int, levels: int) -> Dat
         pairs.append(crowded.select(F.col("doc").alias("a"), F.col("first").alias("b")).where("a > b").distinct())
         if level == levels - 1 or crowded.isEmpty():
             break
-        chosen = F.transform(
-            F.sequence(F.lit(1), F.lit(BRANCHES)), lambda i: F.pmod(F.xxhash64("path", i), F.lit(WIDTH)).cast("int")
-        )
-        branches = F.explode(F.transform(chosen, lambda c: F.xxhash64("path", c, token(c))))
-        rows = stage(
-            crowded.select("doc", "path").join(described, "doc").select("doc", branches.alias("path")).distinct(), "nodes"
-        )
+        chosen = F.pmod(F.xxhash64("path"), F.lit(WIDTH)).cast("int")
+        child = F.xxhash64("path", token(chosen)).alias("path")
+        rows = stage(crowded.select("doc", "path").join(described, "doc").select("doc", child), "nodes")
     found = pairs[0]
     for more in pairs[1:]:
         found = found.unionByName(more)
@@ -171,7 +168,7 @@ def confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(
-    docs: DataFrame, percent: int = 75, trees: int = 12, small: int = 16, levels: int = 6, least: float = 0.5
+    docs: DataFrame, percent: int = 75, trees: int = 16, small: int = 16, levels: int = 6, least: float = 0.5
 ) -> DataFrame:
     """Every row of ``docs`` with the group of near copies it belongs to.
 
@@ -191,7 +188,9 @@ def near_duplicates(
     )
     described = classes.groupBy("doc").agg(F.first("signature").alias("signature"))
     pairs = stage(alike(candidates(described, trees, small, levels), described, least), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    wanted = stage(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "wanted")
+    if wanted.count() <= BROADCAST_IDS:  # then the texts of all others needn't be shuffled
+        wanted = F.broadcast(wanted)
     texts = stage(
         docs.select(F.col("doc_id").cast("bigint").alias("doc"), F.col("text").cast("binary").alias("text"))
         .join(wanted, "doc", "left_semi")
@@ -201,15 +200,16 @@ def near_duplicates(
     best = pairs.groupBy("a").agg(F.max_by("b", F.struct("share", -F.col("b"))).alias("b"))
     links = stage(confirm(best, texts, percent), "links")
     roots = components(links)
-    open_pairs = (
+    open_pairs = stage(
         pairs.join(best, ["a", "b"], "left_anti")
         .join(roots.select(F.col("node").alias("a"), F.col("root").alias("ra")), "a", "left")
         .join(roots.select(F.col("node").alias("b"), F.col("root").alias("rb")), "b", "left")
         .where(F.coalesce("ra", "a") != F.coalesce("rb", "b"))
+        .select("a", "b"),
+        "open_pairs",
     )
-    more = stage(confirm(open_pairs, texts, percent), "links")
-    if not more.isEmpty():
-        roots = components(links.unionByName(more))
+    if not open_pairs.isEmpty():
+        roots = components(links.unionByName(confirm(open_pairs, texts, percent)))
     grouped = classes.join(roots, F.col("doc") == F.col("node"), "left").select(
         "content", F.coalesce("root", "doc").alias("root")
     )
