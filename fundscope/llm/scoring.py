@@ -203,7 +203,7 @@ RESULT = (
 )
 
 
-def score_texts(docs: DataFrame, held_out: Column, block_bytes: int = 48 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, block_bytes: int = 36 << 20) -> DataFrame:
     """Score every text with a model learned from the rows that are not ``held_out``.
 
     ``docs`` has ``doc_id`` and ``text``. Tokens are the lower-cased (A-Z) words
