@@ -48,10 +48,14 @@ def investor_scheme_rollup(usable: DataFrame) -> DataFrame:
     a hot investor or scheme arrives as a handful of rows. Counts and sums
     combine exactly in a second aggregation per investor.
     """
+    return _rollup(usable, "investor_id", "amfi_code")
+
+
+def _rollup(usable: DataFrame, *keys: str) -> DataFrame:
     t = F.col("transaction_type")
     a = F.col("amount")
     is_sip = t == "SIP"
-    return usable.groupBy("investor_id", "amfi_code").agg(
+    return usable.groupBy(*keys).agg(
         F.count("*").alias("_rows"),
         F.min("tx_date").alias("_first"),
         F.count_if(is_sip).alias("_sips"),
@@ -77,7 +81,8 @@ def cohort_year(usable: DataFrame) -> DataFrame:
 
 def sip_profile(usable: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
     """Per SIP investor: instalments, mean and total SIP amount, and cohort year."""
-    rollup = investor_scheme_rollup(usable) if rollup is None else rollup
+    # Without a rollup at hand the figures need no scheme: one shuffle by investor.
+    rollup = _rollup(usable, "investor_id") if rollup is None else rollup
     return (
         rollup.groupBy("investor_id")
         .agg(
@@ -312,7 +317,7 @@ def sip_amount_distribution(usable: DataFrame, whisker: float = 1.5) -> DataFram
     per-group fences (one row per age group, broadcast).
     """
     rows = _positive_sips_by_age(usable)
-    q = exact_quantiles(rows, ["age_group"], "amount", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    q = exact_quantiles(rows, ["age_group"], "amount", [0.25, 0.5, 0.75], ["q1", "median", "q3"], few_groups=True)
     fences = q.select(
         "*",
         (F.col("q1") - whisker * (F.col("q3") - F.col("q1"))).alias("_lo"),
@@ -429,9 +434,10 @@ def scheme_flow_vs_return(usable: DataFrame, nav: DataFrame, master: DataFrame)
             F.try_divide(F.col("_nav"), F.lag("_nav").over(w)) - F.lit(1.0),
         ),
     )
-    returns = stepped.withColumn(
-        "prev_monthly_return",
-        F.when(F.lag("_idx").over(w) == F.col("_idx") - 1, F.lag("monthly_return").over(w)),
-    ).select("amfi_code", "month", "monthly_return", "prev_monthly_return")
+    returns = stepped.select("amfi_code", "month", "monthly_return")
+    # Joined by calendar month, so that a month without a NAV still has the return of the month before.
+    before = returns.select(
+        "amfi_code", F.add_months("month", 1).alias("month"), F.col("monthly_return").alias("prev_monthly_return")
+    )
     flows = scheme_monthly_flows(usable, master).select("amfi_code", "month", "scheme_name", "net_flow")
-    return flows.join(returns, ["amfi_code", "month"], "left")
+    return flows.join(returns, ["amfi_code", "month"], "left").join(before, ["amfi_code", "month"], "left")

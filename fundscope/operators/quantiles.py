@@ -16,8 +16,7 @@ distributed steps:
    ranked exactly to find the values at the two ranks around the target.
 
 The bracket is checked: a value is returned only when the bracket provably
-holds both target ranks, so a failed bracket shows as NULL, never as a wrong
-number.
+holds both target ranks; otherwise the query fails with an error.
 """
 
 from __future__ import annotations
@@ -35,11 +34,14 @@ def exact_quantiles(
     probs: Sequence[float],
     names: Sequence[str],
     accuracy: int = 10000,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Per group of ``keys``: n and the linearly interpolated quantile of ``value`` at each of ``probs``.
 
     Position p(n-1) of the ascending non-null values, counted from 0. Output
-    columns: the keys, ``n`` and one column per entry of ``names``.
+    columns: the keys, ``n`` and one column per entry of ``names``. With
+    ``few_groups`` (a fixed, small set of groups) the bracket table is
+    broadcast, so the rows are never shuffled by group.
     """
     keys = list(keys)
     m = len(probs)
@@ -66,7 +68,7 @@ def exact_quantiles(
             for i in range(m)
         ]
     )
-    tagged = rows.join(stats, keys).select(*keys, F.explode(tags).alias("_t")).select(*keys, "_t.*")
+    tagged = rows.join(F.broadcast(stats) if few_groups else stats, keys).select(*keys, F.explode(tags).alias("_t")).select(*keys, "_t.*")
     counts = tagged.groupBy(*keys, "_i", "_side", "_bv").agg(
         F.count("*").alias("_c"), F.max("_raw").alias("_max"), F.min("_raw").alias("_min")
     )
@@ -100,8 +102,9 @@ def exact_quantiles(
         F.max(value_at(F.col("_k"))).alias("_lower"),
         F.max(value_at(F.col("_k") + 1)).alias("_upper"),
     )
-    lower = F.col("_lower")
-    upper = F.when(F.col("_frac") == 0, lower).otherwise(F.col("_upper"))
+    missed = F.raise_error(F.lit("a quantile lies outside its bracket; raise the accuracy")).cast("double")
+    lower = F.coalesce("_lower", missed)
+    upper = F.when(F.col("_frac") == 0, lower).otherwise(F.coalesce("_upper", missed))
     per_prob = picks.select(*keys, "n", "_i", (lower + F.col("_frac") * (upper - lower)).alias("_q"))
     return per_prob.groupBy(*keys, "n").agg(
         *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)]

@@ -430,11 +430,8 @@ me AS (
 r AS (
   SELECT a.amfi_code, a.month, a.nav / b.nav - 1 AS monthly_return
   FROM me a LEFT JOIN me b ON b.amfi_code = a.amfi_code AND b.month = a.month - INTERVAL 1 MONTH
-),
-rr AS (
-  SELECT a.amfi_code, a.month, a.monthly_return, b.monthly_return AS prev_monthly_return
-  FROM r a LEFT JOIN r b ON b.amfi_code = a.amfi_code AND b.month = a.month - INTERVAL 1 MONTH
 )
-SELECT f.amfi_code, f.month, m.scheme_name, f.net_flow, rr.monthly_return, rr.prev_monthly_return
-FROM f LEFT JOIN fund_master m USING (amfi_code) LEFT JOIN rr ON rr.amfi_code = f.amfi_code AND rr.month = f.month"""
+SELECT f.amfi_code, f.month, m.scheme_name, f.net_flow, r.monthly_return, p.monthly_return AS prev_monthly_return
+FROM f LEFT JOIN fund_master m USING (amfi_code) LEFT JOIN r ON r.amfi_code = f.amfi_code AND r.month = f.month
+LEFT JOIN r p ON p.amfi_code = f.amfi_code AND p.month = f.month - INTERVAL 1 MONTH"""
 )

@@ -2,26 +2,40 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.operators import quality as q
 from fundscope.sources import OutputRun, output_root, read_table
+from fundscope.sources.storage import publish
+
+log = logging.getLogger(__name__)
 
 
 def clean_nav_history(spark: SparkSession, root: str) -> DataFrame:
-    """Deduplicated, calendar-filled NAV history (one row per scheme and day)."""
-    return q.clean_nav_history(read_table(spark, root, "nav_history"))
+    """Write the deduplicated, calendar-filled NAV history (one row per scheme and day), log its counts, return it."""
+    raw = read_table(spark, root, "nav_history")
+    clean = publish(spark, root, "clean_nav_history", q.clean_nav_history(raw))
+    log.info("clean_nav_history: %s", q.nav_metrics(raw, clean).first().asDict())
+    return clean
 
 
 def clean_investor_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Every transaction with its checks: parsed day and amount, reasons, is_clean."""
-    return q.check_transactions(read_table(spark, root, "investor_transactions"))
+    """Write every transaction with its checks (parsed day and amount, reasons, is_clean), log the counts, return it."""
+    raw = read_table(spark, root, "investor_transactions")
+    checked = publish(spark, root, "clean_investor_transactions", q.check_transactions(raw))
+    log.info("clean_investor_transactions: %s", q.transaction_metrics(checked).first().asDict())
+    return checked
 
 
 def clean_scheme_performance(spark: SparkSession, root: str) -> DataFrame:
-    """Performance rows with numeric metrics and quality flags."""
-    return q.flag_performance(read_table(spark, root, "scheme_performance"))
+    """Write performance rows with numeric metrics and quality flags, log the counts, return them."""
+    raw = read_table(spark, root, "scheme_performance")
+    flagged = publish(spark, root, "clean_scheme_performance", q.flag_performance(raw))
+    log.info("clean_scheme_performance: %s", q.performance_metrics(raw, flagged).first().asDict())
+    return flagged
 
 
 def orphan_reference_check(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from fundscope.operators.funds import parsed_performance
 from fundscope.operators import risk
 from fundscope.operators.relational import rank_all
 from fundscope.sources import read_table
+from fundscope.sources.storage import publish
 
 
 def _nav_master(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -33,10 +34,13 @@ def nav_panel(spark: SparkSession, root: str) -> DataFrame:
     return ret.nav_panel(nav, master)
 
 
+def _var_cvar(spark: SparkSession, root: str) -> DataFrame:
+    return risk.var_cvar_report(*_nav_master(spark, root))
+
+
 def var_cvar_report(spark: SparkSession, root: str) -> DataFrame:
-    """Historical 95% VaR, expected shortfall, mean and volatility per master scheme (panel returns)."""
-    nav, master = _nav_master(spark, root)
-    return risk.var_cvar_report(nav, master)
+    """Write and return historical 95% VaR, expected shortfall, mean and volatility per master scheme (panel returns)."""
+    return publish(spark, root, "var_cvar_report", _var_cvar(spark, root))
 
 
 def var_cvar_own(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +67,11 @@ def return_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def portfolio_hhi(spark: SparkSession, root: str) -> DataFrame:
-    """The established HHI report: each fund's last holding line weight, squared."""
+    """Write and return the established HHI report: each fund's last holding line weight, squared."""
+    return publish(spark, root, "portfolio_hhi", _last_line_hhi(spark, root))
+
+
+def _last_line_hhi(spark: SparkSession, root: str) -> DataFrame:
     return risk.last_line_hhi(read_table(spark, root, "portfolio_holdings"), read_table(spark, root, "fund_master"))
 
 
@@ -84,7 +92,7 @@ def sector_allocation(spark: SparkSession, root: str) -> DataFrame:
 
 def top_funds_by_cvar(spark: SparkSession, root: str, n: int = 10, worst: bool = False) -> DataFrame:
     """Schemes with the highest (least negative) shortfall; ``worst=True`` lists the lowest."""
-    report = var_cvar_report(spark, root)
+    report = _var_cvar(spark, root)
     return risk.ranked(report, n, "cvar_95_pct", descending=not worst).select(
         "rank", "amfi_code", "scheme_name", "fund_house", "var_95_pct", "cvar_95_pct"
     )
@@ -92,14 +100,14 @@ def top_funds_by_cvar(spark: SparkSession, root: str, n: int = 10, worst: bool =
 
 def top_funds_by_hhi(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Funds with the highest concentration score of the HHI report."""
-    return risk.ranked(portfolio_hhi(spark, root), n, "hhi").select(
+    return risk.ranked(_last_line_hhi(spark, root), n, "hhi").select(
         "rank", "amfi_code", "scheme_name", "fund_house", "category", "hhi"
     )
 
 
 def house_risk_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per fund house: scheme counts, mean VaR and worst shortfall."""
-    return risk.house_risk_summary(var_cvar_report(spark, root))
+    return risk.house_risk_summary(_var_cvar(spark, root))
 
 
 def nav_risk_metrics(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Table schemas, catalog loading and output storage."""
 
 from fundscope.sources.catalog import TABLES, read_table, read_tables
-from fundscope.sources.storage import OutputRun, output_root, read_output, write_outputs
+from fundscope.sources.storage import OutputRun, output_root, publish, read_output
 
-__all__ = ["OutputRun", "TABLES", "output_root", "read_output", "read_table", "read_tables", "write_outputs"]
+__all__ = ["OutputRun", "TABLES", "output_root", "publish", "read_output", "read_table", "read_tables"]

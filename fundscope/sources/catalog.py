@@ -10,7 +10,6 @@ and rejected rather than lost at read time.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,7 +123,5 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
 
 
 def read_tables(spark: SparkSession, root: str, names=None, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """Read several raw tables; fails early when the folder is missing."""
-    if "://" not in root and not os.path.isdir(root):
-        raise FileNotFoundError(f"table folder {root!r} does not exist")
+    """Read several raw tables from any file system Spark reaches; a missing folder or table raises AnalysisException."""
     return {n: read_table(spark, root, n, fmt) for n in (names or TABLES)}

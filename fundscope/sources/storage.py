@@ -12,12 +12,15 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import logging
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 MANIFEST_SCHEMA = "output_name string, row_count bigint, path string, part_filter string, run_id string"
 
 
@@ -93,12 +96,12 @@ class OutputRun:
         return manifest
 
 
-def write_outputs(spark: SparkSession, root: str, outputs: dict[str, DataFrame]) -> DataFrame:
-    """Write and commit several outputs as one run; returns the manifest."""
-    run = OutputRun(spark, root)
-    for name, df in outputs.items():
-        run.write(name, df)
-    return run.commit()
+def publish(spark: SparkSession, source: str, name: str, df: DataFrame) -> DataFrame:
+    """Write one report over the tables at ``source`` as a committed run, log its rows and return it read back."""
+    run = OutputRun(spark, output_root(spark, name, source))
+    written = run.write(name, df)
+    log.info("%s: %d rows written", name, run.commit().first()["row_count"])
+    return written
 
 
 def latest_manifest(spark: SparkSession, root: str) -> DataFrame:
