@@ -123,5 +123,8 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
 
 
 def read_tables(spark: SparkSession, root: str, names=None, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """Read several raw tables from any file system Spark reaches; a missing folder or table raises AnalysisException."""
+    """Read several raw tables; fails early when the folder is missing on the file system that Spark uses for it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        raise FileNotFoundError(f"table folder {root!r} does not exist")
     return {n: read_table(spark, root, n, fmt) for n in (names or TABLES)}
