@@ -8,7 +8,7 @@ send each document down a path of chosen coordinates:
 
 * A node is a path and the documents that agree in all its tokens.
 * A node of few documents is compared exhaustively.
-* A larger node compares each of its documents with its smallest one, and
+* A larger node compares each of its documents with two representatives, and
   branches: each document goes on to the child for its token at the coordinate
   that the node's path chooses.
 
@@ -102,12 +102,16 @@ def token(place) -> F.Column:
 
 
 def candidates(described: DataFrame, trees: int, small: int, levels: int) -> DataFrame:
-    """Distinct pairs (``a`` > ``b``) that share a small node, or a large one whose smallest document is ``b``."""
+    """Distinct pairs (``a`` > ``b``) that share a small node, or a large one of which one is a representative."""
     roots = F.explode(F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.xxhash64(t, token(t))))
     rows = stage(described.select("doc", roots.alias("path")), "nodes")
     pairs = []
     for level in range(levels):
-        nodes = rows.groupBy("path").agg(F.count("*").alias("n"), F.min("doc").alias("first")).where("n > 1")
+        # The smallest document is often the one that others were copied from. The second one differs from level
+        # to level, and in the last from node to node, so that a document far from the first meets others.
+        drawn = F.xxhash64("doc", "path") if level == levels - 1 else F.xxhash64("doc", F.lit(level))
+        heads = F.array(F.min("doc"), F.min_by("doc", drawn)).alias("heads")
+        nodes = rows.groupBy("path").agg(F.count("*").alias("n"), heads).where("n > 1")
         shared = rows.join(nodes, "path")
         members = shared.where(F.col("n") <= small).groupBy("path").agg(F.sort_array(F.collect_list("doc")).alias("d"))
         pairs.append(
@@ -115,8 +119,9 @@ def candidates(described: DataFrame, trees: int, small: int, levels: int) -> Dat
             .select("a", F.explode(F.slice("d", 1, F.col("i"))).alias("b"))
             .distinct()
         )
-        crowded = stage(shared.where(F.col("n") > small).select("doc", "path", "first"), "crowded")
-        pairs.append(crowded.select(F.col("doc").alias("a"), F.col("first").alias("b")).where("a > b").distinct())
+        crowded = stage(shared.where(F.col("n") > small).select("doc", "path", "heads"), "crowded")
+        two = crowded.select("doc", F.explode("heads").alias("head")).where("doc != head")
+        pairs.append(two.select(F.greatest("doc", "head").alias("a"), F.least("doc", "head").alias("b")).distinct())
         if level == levels - 1 or crowded.isEmpty():
             break
         chosen = F.pmod(F.xxhash64("path"), F.lit(WIDTH)).cast("int")
