@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.functions import benchmark_family, decimal_text, nan_to_null, short_label
-from fundscope.operators.relational import rank_all, slice_by, top_k
+from fundscope.operators.relational import latest_by, rank_all, slice_by, top_k
 
 # Published performance figures that arrive as text.
 TEXT_METRICS = ["return_1yr_pct", "return_3yr_pct", "return_5yr_pct", "sharpe_ratio", "expense_ratio_pct"]
@@ -206,3 +206,43 @@ def category_risk_return(perf: DataFrame) -> DataFrame:
         F.avg("std_dev_ann_pct").alias("avg_volatility"),
         F.avg("expense_ratio_pct").alias("avg_expense_ratio"),
     )
+
+
+def product_name(scheme_name: Column) -> Column:
+    """A scheme's name without its plan, in lower case: what its Direct and Regular plans have in common.
+
+    Former names in brackets are cut off; of the rest, the last word "direct"
+    or "regular" goes, with a word "plan" right after it. Growth and IDCW stay apart.
+    """
+    words = F.regexp_replace(F.substring_index(F.lower(scheme_name), "(formerly", 1), "[ -]+", " ")
+    spaced = F.concat(F.lit(" "), F.trim(words), F.lit(" "))
+    return F.trim(F.regexp_replace(spaced, r"(?s)^(.*) (?:direct|regular)(?: plan)?(?= )(.*)$", "$1$2"))
+
+
+def plan_cost_gap(master: DataFrame, perf: DataFrame) -> DataFrame:
+    """Per fund house and product sold in both plans: how far the plans' returns and expense ratios lie apart.
+
+    Gaps are means over non-null figures, in percentage points: Direct minus
+    Regular for returns, Regular minus Direct for expenses. A scheme's figures
+    come from its first performance row.
+    """
+    metrics = ["return_1yr_pct", "return_3yr_pct", "return_5yr_pct", "expense_ratio_pct"]
+    figures = latest_by(parsed_performance(perf).withColumn("_first", -F.col("row_id")), ["amfi_code"], ["_first"], metrics)
+    schemes = master.where(F.col("plan").isin("Direct", "Regular")).select(
+        "amfi_code", "fund_house", "plan", product_name(F.col("scheme_name")).alias("product")
+    )
+
+    def mean(plan: str, metric: str) -> Column:
+        return F.avg(F.when(F.col("plan") == plan, F.col(metric)))
+
+    return (
+        schemes.join(figures, "amfi_code", "left")
+        .groupBy("fund_house", "product")
+        .agg(
+            F.count_if(F.col("plan") == "Direct").alias("direct_schemes"),
+            F.count_if(F.col("plan") == "Regular").alias("regular_schemes"),
+            *[(mean("Direct", f"return_{y}yr_pct") - mean("Regular", f"return_{y}yr_pct")).alias(f"return_{y}yr_gap") for y in (1, 3, 5)],
+            (mean("Regular", "expense_ratio_pct") - mean("Direct", "expense_ratio_pct")).alias("expense_gap"),
+        )
+        .where("direct_schemes > 0 and regular_schemes > 0")
+    )

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundscope.functions import month_start, nan_to_null
 from fundscope.operators.funds import find_scheme
-from fundscope.operators.returns import enrich_nav, valid_nav
+from fundscope.operators.returns import TRADING_DAYS, enrich_nav, valid_nav
 
 
 def index_closes(bench: DataFrame) -> DataFrame:
@@ -89,3 +89,40 @@ def nav_trend(nav: DataFrame, master: DataFrame, first: int = 2022, last: int =
     return enrich_nav(rows, master).select(
         "amfi_code", "date", nan_to_null("nav").alias("nav"), "scheme_name", "fund_house", "category", "plan"
     )
+
+
+def benchmark_tracking(nav: DataFrame, master: DataFrame, total_returns: DataFrame, periods: int = TRADING_DAYS) -> DataFrame:
+    """Per master scheme: annualised tracking error and excess return against its own benchmark's total return series.
+
+    Benchmarks and index names match without regard to case and spaces.
+    Returns run between consecutive days on which scheme and index both have a
+    finite value above zero. Schemes without an index or NAV stay, with no returns.
+    """
+    infinite = F.lit(float("inf"))
+
+    def plain(name: str):
+        return F.upper(F.replace(F.col(name), F.lit(" "), F.lit("")))
+
+    names = total_returns.groupBy(plain("index_name").alias("_plain")).agg(F.min("index_name").alias("index_name"))
+    schemes = master.select("amfi_code", "benchmark", plain("benchmark").alias("_plain")).join(names, "_plain", "left")
+    index = (
+        total_returns.where((F.col("tri_value") > 0) & (F.col("tri_value") < infinite))  # NaN is above infinity
+        .groupBy("index_name", "date")
+        .agg(F.max("tri_value").alias("tri_value"))
+    )
+    values = valid_nav(nav.where((F.col("nav") > 0) & (F.col("nav") < infinite)))
+    common = values.join(schemes.select("amfi_code", "index_name"), "amfi_code").join(index, ["index_name", "date"])
+    w = Window.partitionBy("amfi_code").orderBy("date")
+    active = F.col("nav") / F.lag("nav").over(w) - F.col("tri_value") / F.lag("tri_value").over(w)
+    stats = (
+        common.select("amfi_code", active.alias("active"))
+        .groupBy("amfi_code")
+        .agg(
+            F.count("active").alias("n_returns"),
+            (F.stddev_samp("active") * F.sqrt(F.lit(periods))).alias("tracking_error"),
+            (F.avg("active") * periods).alias("excess_return"),
+        )
+    )
+    return schemes.join(stats, "amfi_code", "left").select(
+        "amfi_code", "benchmark", "index_name", F.coalesce("n_returns", F.lit(0)).alias("n_returns"), "tracking_error", "excess_return"
+    )

@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundscope.functions import decimal_text, iso_date, nan_to_null
-from fundscope.operators.funds import TEXT_METRICS
+from fundscope.operators.funds import TEXT_METRICS, parsed_performance
+from fundscope.operators.quantiles import exact_quantiles
 
 VALID_TYPES = ["SIP", "Lumpsum", "Redemption"]
 VALID_KYC = ["Pending", "Rejected", "Verified"]
 TRANSACTION_CHECKS = ["transaction_type", "transaction_date", "amount_inr", "kyc_status"]
+RETURN_METRICS = ["return_1yr_pct", "return_3yr_pct", "return_5yr_pct"]
 PERFORMANCE_FLAGS = ["expense_ratio", "return_1yr", "return_3yr", "return_5yr", "duplicate_code"]
 
 
@@ -124,6 +126,33 @@ def transaction_metrics(checked: DataFrame) -> DataFrame:
     )
 
 
+def return_values(parsed: DataFrame) -> DataFrame:
+    """One row per published return: metric (its column's name), value and the row it comes from."""
+    return parsed.unpivot(["row_id", "amfi_code", "scheme_name"], RETURN_METRICS, "metric", "value").where(
+        F.col("value").isNotNull()
+    )
+
+
+def return_limits(values: DataFrame, k: float) -> DataFrame:
+    """Per metric with values: the quartile fences q1 - k*iqr and q3 + k*iqr over the whole table."""
+    quartiles = exact_quantiles(values, ["metric"], "value", [0.25, 0.75], ["q1", "q3"], few_groups=True)
+    iqr = F.col("q3") - F.col("q1")
+    return quartiles.select(
+        "metric", (F.col("q1") - k * iqr).alias("lower_limit"), (F.col("q3") + k * iqr).alias("upper_limit")
+    )
+
+
+def return_outliers(perf: DataFrame, k: float = 1.5) -> DataFrame:
+    """Every published return beyond its column's quartile fences, with the fences; repeated schemes once per row."""
+    values = return_values(parsed_performance(perf))
+    limits = F.broadcast(return_limits(values, k))  # one row per return column
+    return (
+        values.join(limits, "metric")
+        .where((F.col("value") < F.col("lower_limit")) | (F.col("value") > F.col("upper_limit")))
+        .select("metric", "row_id", "amfi_code", "scheme_name", "value", "lower_limit", "upper_limit")
+    )
+
+
 def flag_performance(perf: DataFrame, expense_range=(0.1, 2.5), k: float = 1.5) -> DataFrame:
     """Performance rows with text metrics as numbers and quality flags; no row is dropped.
 
@@ -131,17 +160,16 @@ def flag_performance(perf: DataFrame, expense_range=(0.1, 2.5), k: float = 1.5)
     returns beyond the quartile fences (q1 - k*iqr, q3 + k*iqr) of the whole
     column; a scheme code that appears on more than one row.
     """
-    parsed = perf.withColumns({c: decimal_text(c) for c in TEXT_METRICS})
+    parsed = parsed_performance(perf)
     returns = {"return_1yr": "return_1yr_pct", "return_3yr": "return_3yr_pct", "return_5yr": "return_5yr_pct"}
-    fences = parsed.agg(
-        *[F.percentile(c, [0.25, 0.75]).alias(f"_q_{flag}") for flag, c in returns.items()]
+    limits = F.struct("lower_limit", "upper_limit")
+    fences = return_limits(return_values(parsed), k).agg(
+        *[F.max(F.when(F.col("metric") == c, limits)).alias(f"_{flag}") for flag, c in returns.items()]
     )
     codes = parsed.groupBy("amfi_code").agg((F.count("*") > 1).alias("_dup"))
 
     def outside(flag: str, c: str):
-        q1, q3 = F.col(f"_q_{flag}")[0], F.col(f"_q_{flag}")[1]
-        iqr = q3 - q1
-        return F.coalesce((F.col(c) < q1 - k * iqr) | (F.col(c) > q3 + k * iqr), F.lit(False))
+        return F.coalesce((F.col(c) < F.col(f"_{flag}.lower_limit")) | (F.col(c) > F.col(f"_{flag}.upper_limit")), F.lit(False))
 
     lo, hi = expense_range
     expense_bad = F.coalesce(~F.col("expense_ratio_pct").between(lo, hi), F.lit(False))

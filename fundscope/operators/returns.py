@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 from fundscope.operators.relational import calendar_grid
 
+# Trading days a year, to annualise daily figures.
+TRADING_DAYS = 252
+
 
 def usable_nav(nav: DataFrame) -> DataFrame:
     """NAV rows with a usable value: NULL and NaN dropped (repeated rows kept)."""

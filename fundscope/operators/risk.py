@@ -13,9 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundscope.operators.relational import latest_by, top_k, with_share
-from fundscope.operators.returns import own_returns, panel_returns, valid_nav
-
-TRADING_DAYS = 252
+from fundscope.operators.returns import TRADING_DAYS, own_returns, panel_returns, valid_nav
 
 
 def var_cvar(returns: DataFrame, alpha: float = 0.05, key: str = "amfi_code") -> DataFrame:
@@ -305,3 +303,28 @@ def drawdown_episodes(nav: DataFrame) -> DataFrame:
         F.datediff("trough_date", "peak_date").alias("days_to_trough"),
         F.datediff("recovery_date", "peak_date").alias("days_to_recover"),
     )
+
+
+def rolling_returns(clean_nav: DataFrame, horizons: tuple[int, ...] = (1, 3, 5)) -> DataFrame:
+    """Per scheme and horizon in years: how every holding period of that length turned out, annualised.
+
+    ``clean_nav`` has one row for each calendar day of a scheme's history, so
+    the price a horizon earlier is a fixed number of rows back.
+    """
+    w = Window.partitionBy("amfi_code").orderBy("date")
+    earlier = F.array(*[F.struct(F.lit(y).alias("years"), F.lag("nav", 365 * y).over(w).alias("start")) for y in horizons])
+    held = clean_nav.select("amfi_code", "nav", earlier.alias("_earlier")).select("amfi_code", "nav", F.inline("_earlier"))
+    annual = F.pow(F.col("nav") / F.col("start"), 1.0 / F.col("years")) - 1
+    return (
+        held.where("nav > 0 and start > 0")
+        .withColumn("_return", annual)
+        .groupBy("amfi_code", "years")
+        .agg(
+            F.count("*").alias("periods"),
+            F.min("_return").alias("worst_return"),
+            F.percentile("_return", 0.5).alias("median_return"),
+            F.avg("_return").alias("mean_return"),
+            F.max("_return").alias("best_return"),
+            F.avg((F.col("nav") < F.col("start")).cast("double")).alias("loss_share"),
+        )
+    )

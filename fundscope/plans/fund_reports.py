@@ -203,3 +203,38 @@ SELECT category, count(*) AS schemes,
        avg(std_dev_ann_pct) AS avg_volatility, avg(expense_ratio_pct) AS avg_expense_ratio
 FROM parsed WHERE category IS NOT NULL GROUP BY category"""
 )
+
+
+def plan_cost_gap(spark: SparkSession, root: str) -> DataFrame:
+    """What the distributor commission costs: gaps between the Direct and Regular plans of one product."""
+    return funds.plan_cost_gap(read_table(spark, root, "fund_master"), _perf(spark, root))
+
+
+PLAN_COST_GAP_SQL = (
+    "WITH "
+    + _PARSED
+    + r""",
+figures AS (SELECT * FROM parsed QUALIFY row_number() OVER (PARTITION BY amfi_code ORDER BY row_id) = 1),
+words AS (
+  SELECT amfi_code, fund_house, plan,
+         list_filter(regexp_split_to_array(split_part(lower(scheme_name), '(formerly', 1), '[ -]'), lambda x: x <> '') AS w
+  FROM fund_master
+),
+marked AS (
+  SELECT *, coalesce(list_max([i FOR i IN range(1, len(w) + 1) IF w[i] IN ('direct', 'regular')]), -1) AS cut FROM words
+),
+named AS (
+  SELECT amfi_code, fund_house, plan,
+         array_to_string([w[i] FOR i IN range(1, len(w) + 1) IF i <> cut AND NOT (i = cut + 1 AND w[i] = 'plan')], ' ') AS product
+  FROM marked
+)
+SELECT n.fund_house, n.product,
+       count(*) FILTER (WHERE n.plan = 'Direct') AS direct_schemes,
+       count(*) FILTER (WHERE n.plan = 'Regular') AS regular_schemes,
+       avg(return_1yr_pct) FILTER (WHERE n.plan = 'Direct') - avg(return_1yr_pct) FILTER (WHERE n.plan = 'Regular') AS return_1yr_gap,
+       avg(return_3yr_pct) FILTER (WHERE n.plan = 'Direct') - avg(return_3yr_pct) FILTER (WHERE n.plan = 'Regular') AS return_3yr_gap,
+       avg(return_5yr_pct) FILTER (WHERE n.plan = 'Direct') - avg(return_5yr_pct) FILTER (WHERE n.plan = 'Regular') AS return_5yr_gap,
+       avg(expense_ratio_pct) FILTER (WHERE n.plan = 'Regular') - avg(expense_ratio_pct) FILTER (WHERE n.plan = 'Direct') AS expense_gap
+FROM named n LEFT JOIN figures f USING (amfi_code)
+GROUP BY n.fund_house, n.product HAVING direct_schemes > 0 AND regular_schemes > 0"""
+)

@@ -109,3 +109,30 @@ SELECT n.amfi_code, n.date, CASE WHEN isnan(n.nav) THEN NULL ELSE n.nav END AS n
 FROM nav_history n LEFT JOIN fund_master m USING (amfi_code)
 WHERE n.date BETWEEN DATE '2022-01-01' AND DATE '2025-12-31'
 """
+
+
+def benchmark_tracking(spark: SparkSession, root: str) -> DataFrame:
+    """Tracking error and excess return of every scheme against the total return series of its own benchmark."""
+    return market.benchmark_tracking(
+        read_table(spark, root, "nav_history"),
+        read_table(spark, root, "fund_master"),
+        read_table(spark, root, "benchmark_total_returns"),
+    )
+
+
+BENCHMARK_TRACKING_SQL = """
+WITH names AS (
+  SELECT upper(replace(index_name, ' ', '')) AS plain, min(index_name) AS index_name FROM benchmark_total_returns GROUP BY 1
+),
+s AS (SELECT m.amfi_code, m.benchmark, n.index_name
+      FROM fund_master m LEFT JOIN names n ON n.plain = upper(replace(m.benchmark, ' ', ''))),
+v AS (SELECT DISTINCT amfi_code, date, nav FROM nav_history WHERE nav > 0 AND isfinite(nav)),
+i AS (SELECT DISTINCT index_name, date, tri_value FROM benchmark_total_returns WHERE tri_value > 0 AND isfinite(tri_value)),
+r AS (
+  SELECT amfi_code, nav / lag(nav) OVER w - tri_value / lag(tri_value) OVER w AS active
+  FROM s JOIN v USING (amfi_code) JOIN i USING (index_name, date) WINDOW w AS (PARTITION BY amfi_code ORDER BY date)
+)
+SELECT s.amfi_code, s.benchmark, s.index_name, count(active) AS n_returns,
+       stddev_samp(active) * sqrt(252) AS tracking_error, avg(active) * 252 AS excess_return
+FROM s LEFT JOIN r USING (amfi_code) GROUP BY ALL
+"""

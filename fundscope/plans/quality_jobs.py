@@ -38,6 +38,11 @@ def clean_scheme_performance(spark: SparkSession, root: str) -> DataFrame:
     return flagged
 
 
+def return_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Schemes whose published 1-, 3- or 5-year return is an outlier, with the limits it breaks."""
+    return q.return_outliers(read_table(spark, root, "scheme_performance"))
+
+
 def orphan_reference_check(spark: SparkSession, root: str) -> DataFrame:
     """Scheme codes used by NAV, performance, transaction or holding rows that the master lacks."""
     tables = {
@@ -176,6 +181,13 @@ flagged AS (
 
 CLEAN_SCHEME_PERFORMANCE_SQL = "WITH " + _FLAGGED + "\nSELECT * FROM flagged"
 
+RETURN_OUTLIERS_SQL = "WITH " + _FLAGGED + "\nSELECT * FROM (" + "\nUNION ALL\n".join(
+    f"""SELECT 'return_{y}yr_pct' AS metric, row_id, amfi_code, scheme_name, return_{y}yr_pct AS value,
+       a{y} - 1.5 * (b{y} - a{y}) AS lower_limit, b{y} + 1.5 * (b{y} - a{y}) AS upper_limit
+FROM flagged CROSS JOIN qs WHERE list_contains(flags, 'return_{y}yr')"""
+    for y in (1, 3, 5)
+) + ")"
+
 ORPHAN_REFERENCE_CHECK_SQL = """
 SELECT 'nav_history' AS table_name, amfi_code, count(*) AS row_count FROM nav_history
 WHERE amfi_code IS NOT NULL AND amfi_code NOT IN (SELECT amfi_code FROM fund_master) GROUP BY amfi_code

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundscope.operators import returns as ret
 from fundscope.operators.funds import parsed_performance
-from fundscope.operators import risk
+from fundscope.operators import quality, risk
 from fundscope.operators.relational import rank_all
 from fundscope.sources import read_table
 from fundscope.sources.storage import publish
@@ -393,3 +393,28 @@ SELECT t.amfi_code, t.peak_date, h.peak_nav, t.trough_date, t.trough_nav, t.trou
        CAST(h.recovery_date - t.peak_date AS INTEGER) AS days_to_recover
 FROM troughs t JOIN highs h USING (amfi_code, peak_date)"""
 )
+
+
+def rolling_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Outcomes of every possible 1-, 3- and 5-year holding period per scheme."""
+    return risk.rolling_returns(quality.clean_nav_history(read_table(spark, root, "nav_history")))
+
+
+ROLLING_RETURNS_SQL = """
+WITH d AS (SELECT amfi_code, date, max(nav) FILTER (WHERE NOT isnan(nav)) AS nav FROM nav_history GROUP BY ALL),
+b AS (SELECT amfi_code, min(date) AS lo, max(date) AS hi FROM d GROUP BY amfi_code),
+g AS (SELECT amfi_code, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM b),
+prices AS (
+  SELECT g.amfi_code, g.date, p.nav
+  FROM g ASOF JOIN (SELECT * FROM d WHERE nav IS NOT NULL) p ON p.amfi_code = g.amfi_code AND p.date <= g.date
+),
+held AS (
+  SELECT e.amfi_code, y.years, e.nav, s.nav AS start, pow(e.nav / s.nav, 1.0 / y.years) - 1 AS r
+  FROM prices e CROSS JOIN (VALUES (1), (3), (5)) y(years)
+  JOIN prices s ON s.amfi_code = e.amfi_code AND s.date = e.date - 365 * y.years
+  WHERE e.nav > 0 AND s.nav > 0
+)
+SELECT amfi_code, years, count(*) AS periods, min(r) AS worst_return, median(r) AS median_return, avg(r) AS mean_return,
+       max(r) AS best_return, avg(CASE WHEN nav < start THEN 1.0 ELSE 0.0 END) AS loss_share
+FROM held GROUP BY ALL
+"""

@@ -96,6 +96,15 @@ TABLES: dict[str, list[tuple[str, str]]] = {
     ],
 }
 
+# Tables that single reports read besides the catalog.
+MORE_TABLES: dict[str, list[tuple[str, str]]] = {
+    "benchmark_total_returns": [
+        ("date", "date"),
+        ("index_name", "string"),
+        ("tri_value", "double"),
+    ],
+}
+
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     """Location of a table under ``root``: ``<root>/<name>.<fmt>`` (a file or a folder)."""
@@ -108,7 +117,8 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     ``fmt`` is ``parquet`` or ``csv`` (headed). Extra columns are dropped; a
     missing declared column raises Spark's ``AnalysisException``.
     """
-    if name not in TABLES:
+    columns = (TABLES | MORE_TABLES).get(name)
+    if columns is None:
         raise KeyError(f"unknown table {name!r}")
     path = table_path(root, name, fmt)
     if fmt == "parquet":
@@ -119,7 +129,7 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
         df = spark.read.option("header", True).csv(path)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
-    return df.select([F.col(c).cast(t).alias(c) for c, t in TABLES[name]])
+    return df.select([F.col(c).cast(t).alias(c) for c, t in columns])
 
 
 def read_tables(spark: SparkSession, root: str, names=None, fmt: str = "parquet") -> dict[str, DataFrame]:

@@ -15,6 +15,7 @@ RAW_TABLES = [
     "investor_transactions",
     "portfolio_holdings",
     "benchmark_indices",
+    "benchmark_total_returns",
     "aum_by_fund_house",
     "monthly_sip_inflows",
     "category_inflows",
