@@ -1,4 +1,4 @@
-"""Connected components of a graph of links, by hooking to smaller neighbours and jumping."""
+"""Roots of trees, and connected components of a graph of links, by jumping and hooking to smaller neighbours."""
 
 from __future__ import annotations
 
@@ -8,6 +8,23 @@ from pyspark.sql import functions as F
 from fundscope.llm.common import stage
 
 
+def tree_roots(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``root`` moved up to the top of each ``node``'s tree.
+
+    At first ``root`` is a node's parent, or the node itself. Each round doubles
+    the distance that is covered.
+    """
+    others = [c for c in rows.columns if c != "root"]
+    while True:
+        above = rows.select(F.col("node").alias("root"), F.col("root").alias("up"))
+        moved = F.coalesce(F.col("up") != F.col("root"), F.lit(False)).alias("moved")
+        jumped = rows.join(above, "root", "left").select(*others, F.coalesce("up", "root").alias("root"), moved)
+        jumped = stage(jumped, "trees")
+        rows = jumped.drop("moved")
+        if jumped.where("moved").isEmpty():
+            return rows
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, its component's smallest node, for every node in ``links`` (``a``, ``b``).
 
@@ -18,6 +35,8 @@ def components(links: DataFrame) -> DataFrame:
     aggregation, and rows are stored between rounds.
     """
     pairs = stage(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    if pairs.isEmpty():
+        return pairs.select(F.col("a").alias("node"), F.col("b").alias("root"))
     while True:
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))

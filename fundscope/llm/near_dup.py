@@ -14,24 +14,27 @@ send each document down a path of chosen coordinates:
 
 Pairs whose signatures are too far apart for the threshold are left out, and
 the others are confirmed on their complete shingle sets. First every document
-is compared with its most similar partner; of the other pairs only those
-matter whose documents are not yet connected. A group of any size therefore
-takes a number of comparisons in proportion to its documents.
+is compared with its most similar smaller partner, which gives trees of links;
+of the other pairs only those matter whose documents are in different trees. A
+group of any size therefore takes a number of comparisons in proportion to its
+documents.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructType
 
 from fundscope.llm.common import stage
-from fundscope.llm.components import components
+from fundscope.llm.components import components, tree_roots
 
 SHINGLE = 5
 WIDTH = 64
@@ -69,13 +72,13 @@ def shingles(text: bytes | None) -> np.ndarray:
     return np.unique(out ^ out >> np.uint64(29))
 
 
-def signature(found: np.ndarray) -> np.ndarray:
-    """The least value of a set under each of WIDTH hash functions."""
+def signature(found: np.ndarray) -> bytes:
+    """The least value of a set under each of WIDTH hash functions, as bytes: the lowest one of each value first."""
     codes, least = (found >> np.uint64(32)).astype(np.uint32) ^ found.astype(np.uint32), None
     for start in range(0, len(codes), 4096):
         part = (codes[start : start + 4096, None] * FACTORS + OFFSETS).min(axis=0)
         least = part if least is None else np.minimum(least, part)
-    return least
+    return least.astype("<u4").view(np.uint8).reshape(WIDTH, 4).T.tobytes()
 
 
 def describe(docs: DataFrame) -> DataFrame:
@@ -88,7 +91,7 @@ def describe(docs: DataFrame) -> DataFrame:
                 found = shingles(text)
                 sizes.append(len(found))
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
-                signatures.append(signature(found).tobytes() if len(found) else None)
+                signatures.append(signature(found) if len(found) else None)
             columns = [rows.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "content", "signature"])
 
@@ -98,78 +101,86 @@ def describe(docs: DataFrame) -> DataFrame:
 
 def token(place) -> F.Column:
     """The token of ``signature`` at coordinate ``place``."""
-    return F.substring("signature", place * 4 + 1, F.lit(4))
+    return F.concat(*(F.substring("signature", place + (1 + i * WIDTH), F.lit(1)) for i in range(4)))
+
+
+def next_paths(steps: int) -> F.Column:
+    """The ``steps`` paths after ``path``: each chooses a coordinate, whose token leads to the next one."""
+
+    def child(path: F.Column) -> F.Column:
+        return F.xxhash64(path, token(F.pmod(F.xxhash64(path), F.lit(WIDTH)).cast("int")))
+
+    paths = F.aggregate(
+        F.sequence(F.lit(1), F.lit(steps)), F.array("path"), lambda p, _: F.concat(p, F.array(child(F.element_at(p, -1))))
+    )
+    return F.slice(paths, 2, steps)
 
 
 def candidates(described: DataFrame, trees: int, small: int, levels: int) -> DataFrame:
     """Distinct pairs (``a`` > ``b``) that share a small node, or a large one of which one is a representative."""
     roots = F.explode(F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.xxhash64(t, token(t))))
-    rows = stage(described.select("doc", roots.alias("path")), "nodes")
-    pairs = []
+    rows = described.select("doc", roots.alias("path"))
+    members, led = [], []
     for level in range(levels):
         # The smallest document is often the one that others were copied from. The second one differs from level
         # to level, and in the last from node to node, so that a document far from the first meets others.
         drawn = F.xxhash64("doc", "path") if level == levels - 1 else F.xxhash64("doc", F.lit(level))
         heads = F.array(F.min("doc"), F.min_by("doc", drawn)).alias("heads")
         nodes = rows.groupBy("path").agg(F.count("*").alias("n"), heads).where("n > 1")
-        shared = rows.join(nodes, "path")
-        members = shared.where(F.col("n") <= small).groupBy("path").agg(F.sort_array(F.collect_list("doc")).alias("d"))
-        pairs.append(
-            members.select(F.posexplode("d").alias("i", "a"), "d")
-            .select("a", F.explode(F.slice("d", 1, F.col("i"))).alias("b"))
-            .distinct()
-        )
-        crowded = stage(shared.where(F.col("n") > small).select("doc", "path", "heads"), "crowded")
-        two = crowded.select("doc", F.explode("heads").alias("head")).where("doc != head")
-        pairs.append(two.select(F.greatest("doc", "head").alias("a"), F.least("doc", "head").alias("b")).distinct())
+        shared = stage(rows.join(nodes, "path"), "nodes")
+        crowded = shared.where(F.col("n") > small)
+        members.append(shared.where(F.col("n") <= small).select("doc", "path"))
+        led.append(crowded.select("doc", F.explode("heads").alias("head")).where("doc != head"))
         if level == levels - 1 or crowded.isEmpty():
             break
-        chosen = F.pmod(F.xxhash64("path"), F.lit(WIDTH)).cast("int")
-        child = F.xxhash64("path", token(chosen)).alias("path")
-        rows = stage(crowded.select("doc", "path").join(described, "doc").select("doc", child), "nodes")
-    found = pairs[0]
-    for more in pairs[1:]:
-        found = found.unionByName(more)
-    return found.distinct()
+        if level == 0:
+            followed = crowded.select("doc", "path").join(described, "doc")
+            crowded = stage(followed.select("doc", next_paths(levels - 1).alias("next")), "paths")
+        rows = crowded.select("doc", F.element_at("next", 1).alias("path"), F.slice("next", 2, levels).alias("next"))
+    met = reduce(DataFrame.unionByName, members).groupBy("path").agg(F.sort_array(F.collect_list("doc")).alias("d"))
+    met = met.select(F.posexplode("d").alias("i", "a"), "d").select("a", F.explode(F.slice("d", 1, F.col("i"))).alias("b"))
+    led = reduce(DataFrame.unionByName, led).select(F.greatest("doc", "head").alias("a"), F.least("doc", "head").alias("b"))
+    return met.unionByName(led).distinct()
 
 
 def alike(pairs: DataFrame, described: DataFrame, least: float) -> DataFrame:
-    """Pairs whose signatures agree in a share of at least ``least``, with that share."""
+    """Pairs whose signatures agree in a share of at least ``least``, with that share, by the lowest byte of each value."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            one, two = (
-                np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint32).reshape(-1, WIDTH) for c in ("one", "two")
-            )
+            one, two = (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint8).reshape(-1, WIDTH) for c in ("one", "two"))
             share = (one == two).mean(axis=1) if len(one) else np.empty(0)
             made = pa.RecordBatch.from_arrays([rows.column("a"), rows.column("b"), pa.array(share)], ["a", "b", "share"])
             yield made.filter(pa.array(share >= least))
 
-    one = described.select(F.col("doc").alias("a"), F.col("signature").alias("one"))
-    two = described.select(F.col("doc").alias("b"), F.col("signature").alias("two"))
+    lowest = F.substring("signature", 1, WIDTH)
+    one = described.select(F.col("doc").alias("a"), lowest.alias("one"))
+    two = described.select(F.col("doc").alias("b"), lowest.alias("two"))
     joined = pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two")
     return joined.mapInArrow(run, "a bigint, b bigint, share double")
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose complete shingle sets have a Jaccard similarity of at least ``percent`` percent."""
+    """``pairs`` with ``linked``: whether the complete shingle sets have a Jaccard similarity of ``percent`` percent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, of_last = None, None
         for rows in batches:
-            kept = []
+            linked = []
             for b, one, two in zip(*(rows.column(c).to_pylist() for c in ("b", "one", "two")), strict=True):
-                if b != last:  # rows come sorted by b
+                if b != last:  # rows mostly come sorted by b
                     last, of_last = b, shingles(two)
                 found = shingles(one)
                 both = len(np.intersect1d(found, of_last, assume_unique=True))
-                kept.append(100 * both >= percent * (len(found) + len(of_last) - both))
-            yield pa.RecordBatch.from_arrays([rows.column("a"), rows.column("b")], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
+                linked.append(100 * both >= percent * (len(found) + len(of_last) - both))
+            kept = [rows.column(c) for c in columns]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(linked, pa.bool_())], [*columns, "linked"])
 
+    columns = pairs.columns
     one = texts.select(F.col("doc").alias("a"), F.col("text").alias("one"))
     two = texts.select(F.col("doc").alias("b"), F.col("text").alias("two"))
-    joined = pairs.select("a", "b").join(one, "a").join(two, "b").select("a", "b", "one", "two")
-    return joined.mapInArrow(run, "a bigint, b bigint")
+    joined = pairs.join(one, "a").join(two, "b").select(*columns, "one", "two")
+    return joined.mapInArrow(run, StructType(list(pairs.schema)).add("linked", BooleanType()))
 
 
 def near_duplicates(
@@ -188,10 +199,8 @@ def near_duplicates(
     """
     rows = stage(describe(docs), "signatures")
     known = rows.where("doc_id is not null and content is not null")
-    classes = stage(
-        known.groupBy("content").agg(F.min("doc_id").alias("doc"), F.first("signature").alias("signature")), "sets"
-    )
-    described = classes.groupBy("doc").agg(F.first("signature").alias("signature"))
+    sets = known.groupBy("content").agg(F.min("doc_id").alias("doc"), F.first("signature").alias("signature"))
+    described = stage(sets.groupBy("doc").agg(F.first("signature").alias("signature")), "sets")
     pairs = stage(alike(candidates(described, trees, small, levels), described, least), "pairs")
     wanted = stage(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "wanted")
     if wanted.count() <= BROADCAST_IDS:  # then the texts of all others needn't be shuffled
@@ -203,20 +212,27 @@ def near_duplicates(
         "texts",
     )
     best = pairs.groupBy("a").agg(F.max_by("b", F.struct("share", -F.col("b"))).alias("b"))
-    links = stage(confirm(best, texts, percent), "links")
-    roots = components(links)
-    open_pairs = stage(
-        pairs.join(best, ["a", "b"], "left_anti")
-        .join(roots.select(F.col("node").alias("a"), F.col("root").alias("ra")), "a", "left")
+    tried = confirm(best, texts, percent).select(
+        F.col("a").alias("node"), F.when(F.col("linked"), F.col("b")).otherwise(F.col("a")).alias("root"), F.col("b").alias("tried")
+    )
+    roots = tree_roots(stage(tried, "tried"))
+    open_pairs = (
+        pairs.join(roots.select(F.col("node").alias("a"), F.col("root").alias("ra"), "tried"), "a")
+        .where("b != tried")
         .join(roots.select(F.col("node").alias("b"), F.col("root").alias("rb")), "b", "left")
-        .where(F.coalesce("ra", "a") != F.coalesce("rb", "b"))
-        .select("a", "b"),
-        "open_pairs",
+        .select("a", "b", "ra", F.coalesce("rb", "b").alias("rb"))
+        .where("ra != rb")
     )
-    if not open_pairs.isEmpty():
-        roots = components(links.unionByName(confirm(open_pairs, texts, percent)))
-    grouped = classes.join(roots, F.col("doc") == F.col("node"), "left").select(
-        "content", F.coalesce("root", "doc").alias("root")
+    joined = confirm(stage(open_pairs, "open_pairs"), texts, percent).where("linked")
+    merged = components(joined.select(F.col("ra").alias("a"), F.col("rb").alias("b")))
+    top = F.coalesce(roots["root"], F.col("doc"))
+    grouped = (
+        known.groupBy("content")
+        .agg(F.min("doc_id").alias("doc"))
+        .join(roots, F.col("doc") == roots["node"], "left")
+        .select("content", top.alias("top"))
+        .join(merged, F.col("top") == merged["node"], "left")
+        .select("content", F.coalesce(merged["root"], "top").alias("root"))
     )
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
     return rows.join(grouped, "content", "left").select(
