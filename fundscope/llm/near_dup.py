@@ -126,8 +126,9 @@ def candidates(described: DataFrame, trees: int, small: int, levels: int) -> Dat
         # to level, and in the last from node to node, so that a document far from the first meets others.
         drawn = F.xxhash64("doc", "path") if level == levels - 1 else F.xxhash64("doc", F.lit(level))
         heads = F.array(F.min("doc"), F.min_by("doc", drawn)).alias("heads")
-        nodes = rows.groupBy("path").agg(F.count("*").alias("n"), heads).where("n > 1")
-        shared = stage(rows.join(nodes, "path"), "nodes")
+        # Stored, so that the join below deals both sides anew and can split the rows of a crowded path.
+        nodes = stage(rows.groupBy("path").agg(F.count("*").alias("n"), heads).where("n > 1"), "nodes")
+        shared = stage(rows.join(nodes, "path"), "shared")
         crowded = shared.where(F.col("n") > small)
         members.append(shared.where(F.col("n") <= small).select("doc", "path"))
         led.append(crowded.select("doc", F.explode("heads").alias("head")).where("doc != head"))
