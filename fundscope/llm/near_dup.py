@@ -8,7 +8,7 @@ send each document down a path of chosen coordinates:
 
 * A node is a path and the documents that agree in all its tokens.
 * A node of few documents is compared exhaustively.
-* A larger node compares each of its documents with two representatives, and
+* A larger node compares each of its documents with one representative, and
   branches: each document goes on to the child for its token at the coordinate
   that the node's path chooses.
 
@@ -122,16 +122,16 @@ def candidates(described: DataFrame, trees: int, small: int, levels: int) -> Dat
     rows = described.select("doc", roots.alias("path"))
     members, led = [], []
     for level in range(levels):
-        # The smallest document is often the one that others were copied from. The second one differs from level
-        # to level, and in the last from node to node, so that a document far from the first meets others.
+        # The smallest document is often the one that others were copied from. Every other level takes one that
+        # differs from level to level, the last from node to node, so that a document far from the first meets others.
         drawn = F.xxhash64("doc", "path") if level == levels - 1 else F.xxhash64("doc", F.lit(level))
-        heads = F.array(F.min("doc"), F.min_by("doc", drawn)).alias("heads")
+        head = (F.min_by("doc", drawn) if level % 2 else F.min("doc")).alias("head")
         # Stored, so that the join below deals both sides anew and can split the rows of a crowded path.
-        nodes = stage(rows.groupBy("path").agg(F.count("*").alias("n"), heads).where("n > 1"), "nodes")
+        nodes = stage(rows.groupBy("path").agg(F.count("*").alias("n"), head).where("n > 1"), "nodes")
         shared = stage(rows.join(nodes, "path"), "shared")
         crowded = shared.where(F.col("n") > small)
         members.append(shared.where(F.col("n") <= small).select("doc", "path"))
-        led.append(crowded.select("doc", F.explode("heads").alias("head")).where("doc != head"))
+        led.append(crowded.select("doc", "head").where("doc != head"))
         if level == levels - 1 or crowded.isEmpty():
             break
         if level == 0:
