@@ -50,7 +50,7 @@ class WordHashes(dict):
     """Word -> 64-bit hash, filled on demand."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = found = xxhash.xxh3_64_intdigest(word)
         return found
@@ -87,8 +87,8 @@ def describe(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             sizes, digests, signatures = [], [], []
-            for text in rows.column(1).to_pylist():
-                found = shingles(text)
+            for text in rows.column(1):
+                found = shingles(text.as_py())
                 sizes.append(len(found))
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
                 signatures.append(signature(found) if len(found) else None)
@@ -168,10 +168,10 @@ def confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
         last, of_last = None, None
         for rows in batches:
             linked = []
-            for b, one, two in zip(*(rows.column(c).to_pylist() for c in ("b", "one", "two")), strict=True):
+            for b, one, two in zip(rows.column("b").to_pylist(), rows.column("one"), rows.column("two"), strict=True):
                 if b != last:  # rows mostly come sorted by b
-                    last, of_last = b, shingles(two)
-                found = shingles(one)
+                    last, of_last = b, shingles(two.as_py())
+                found = shingles(one.as_py())
                 both = len(np.intersect1d(found, of_last, assume_unique=True))
                 linked.append(100 * both >= percent * (len(found) + len(of_last) - both))
             kept = [rows.column(c) for c in columns]
