@@ -15,9 +15,15 @@ send each document down a path of chosen coordinates:
 Pairs whose signatures are too far apart for the threshold are left out, and
 the others are confirmed on their complete shingle sets. First every document
 is compared with its most similar smaller partner, which gives trees of links;
-of the other pairs only those matter whose documents are in different trees. A
-group of any size therefore takes a number of comparisons in proportion to its
-documents.
+of the other pairs only those matter whose documents are in different trees.
+
+A representative finds most links of a large node, but not all. Where a large
+first node still holds several groups, the signatures of all documents outside
+its largest group are compared with those of the whole node. Each such document
+tries its most similar partners in other groups first, which joins most of
+them; what is then still apart is confirmed pair by pair. A link is therefore
+missed only if its documents share no first node or their signatures differ by
+far more than their sets.
 """
 
 from __future__ import annotations
@@ -29,7 +35,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -40,6 +46,8 @@ SHINGLE = 5
 WIDTH = 64
 #: So many ids of documents with a possible partner are broadcast at most; more are shuffled with the texts.
 BROADCAST_IDS = 2_000_000
+#: Documents of a large node that one task compares with others at a time.
+BLOCK = 512
 _random = np.random.default_rng(5)
 FACTORS = _random.integers(0, 1 << 31, WIDTH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 OFFSETS = _random.integers(0, 1 << 32, WIDTH, dtype=np.uint32)
@@ -116,10 +124,13 @@ def next_paths(steps: int) -> F.Column:
     return F.slice(paths, 2, steps)
 
 
-def candidates(described: DataFrame, trees: int, small: int, levels: int) -> DataFrame:
-    """Distinct pairs (``a`` > ``b``) that share a small node, or a large one of which one is a representative."""
-    roots = F.explode(F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.xxhash64(t, token(t))))
-    rows = described.select("doc", roots.alias("path"))
+def candidates(described: DataFrame, trees: int, small: int, levels: int) -> tuple[DataFrame, DataFrame]:
+    """Distinct pairs (``a`` > ``b``) that share a small node, or a large one of which one is a representative.
+
+    Also the documents of large first nodes: ``doc``, ``tree`` and ``path``.
+    """
+    roots = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.xxhash64(t, token(t))))
+    rows = described.select("doc", roots.alias("tree", "path"))
     members, led = [], []
     for level in range(levels):
         # The smallest document is often the one that others were copied from. Every other level takes one that
@@ -132,6 +143,8 @@ def candidates(described: DataFrame, trees: int, small: int, levels: int) -> Dat
         crowded = shared.where(F.col("n") > small)
         members.append(shared.where(F.col("n") <= small).select("doc", "path"))
         led.append(crowded.select("doc", "head").where("doc != head"))
+        if level == 0:
+            first = crowded.select("doc", "tree", "path")
         if level == levels - 1 or crowded.isEmpty():
             break
         if level == 0:
@@ -141,7 +154,7 @@ def candidates(described: DataFrame, trees: int, small: int, levels: int) -> Dat
     met = reduce(DataFrame.unionByName, members).groupBy("path").agg(F.sort_array(F.collect_list("doc")).alias("d"))
     met = met.select(F.posexplode("d").alias("i", "a"), "d").select("a", F.explode(F.slice("d", 1, F.col("i"))).alias("b"))
     led = reduce(DataFrame.unionByName, led).select(F.greatest("doc", "head").alias("a"), F.least("doc", "head").alias("b"))
-    return met.unionByName(led).distinct()
+    return met.unionByName(led).distinct(), first
 
 
 def alike(pairs: DataFrame, described: DataFrame, least: float) -> DataFrame:
@@ -161,6 +174,87 @@ def alike(pairs: DataFrame, described: DataFrame, least: float) -> DataFrame:
     return joined.mapInArrow(run, "a bigint, b bigint, share double")
 
 
+def apart(first: DataFrame, groups: DataFrame, described: DataFrame, percent: int, least: float, most: int | None) -> DataFrame:
+    """Pairs of similar signatures in a large first node whose documents are in different ``groups`` (``doc``, ``top``).
+
+    With ``most``, only so many of the most similar partners of each document outside its node's largest group.
+    """
+
+    def compare(seek: dict, held: dict, tree: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        same = np.zeros((len(seek["doc"]), len(held["doc"])), np.uint8)
+        for one, two in zip(seek["lowest"].T, held["lowest"].T, strict=True):
+            same += one[:, None] == two
+        x, y = np.nonzero((same >= least * WIDTH) & (seek["top"][:, None] != held["top"]))
+        n, m = seek["n_shingles"][x], held["n_shingles"][y]
+        fits = 100 * np.minimum(n, m) >= percent * np.maximum(n, m)
+        fits &= ~held["outside"][y] | (seek["doc"][x] > held["doc"][y])  # two that both seek meet twice
+        x, y = x[fits], y[fits]
+        new = ~(seek["tokens"][x, :tree] == held["tokens"][y, :tree]).any(axis=1)  # not met in an earlier tree
+        x, y = x[new], y[new]
+        if most:
+            order = np.lexsort((-same[x, y].astype(int), x))
+            x, y = x[order], y[order]
+            best = np.arange(len(x)) - np.searchsorted(x, x) < most
+            x, y = x[best], y[best]
+        return seek["doc"][x], held["doc"][y], same[x, y] / WIDTH
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, held = None, None
+        for rows in batches:
+            if not rows.num_rows:
+                continue
+            columns = {c: rows.column(c).to_numpy(zero_copy_only=False) for c in rows.schema.names if c != "signature"}
+            planes = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint8).reshape(-1, 4, WIDTH)
+            columns["lowest"] = planes[:, 0]
+            columns["tokens"] = np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4")[:, :, 0]
+            keys = np.stack([columns[c].astype(np.int64) for c in ("path", "block", "seeks")])
+            cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), rows.num_rows]
+            for start, end in zip(cuts, cuts[1:], strict=False):
+                part = {c: v[start:end] for c, v in columns.items()}
+                here = (part["path"][0], part["block"][0])
+                if not part["seeks"][0]:  # a block's own documents come before those that seek partners in it
+                    held = {c: np.concatenate([held[c], v]) for c, v in part.items()} if here == key else part
+                    key = here
+                elif here == key:
+                    for at in range(0, end - start, BLOCK):
+                        found = compare({c: v[at : at + BLOCK] for c, v in part.items()}, held, int(part["tree"][0]))
+                        yield pa.RecordBatch.from_arrays([pa.array(v) for v in found], ["seeker", "partner", "share"])
+
+    known = stage(first.join(groups, "doc"), "crowds")
+    tops = known.groupBy("path", "top").agg(F.count("*").alias("n"))
+    mixed = tops.groupBy("path").agg(F.sum("n").alias("n"), F.max_by("top", F.struct("n", "top")).alias("main"), F.count("*").alias("tops"))
+    # Stored, so that the join can split the rows of a crowded path.
+    rows = known.join(stage(mixed.where("tops > 1").drop("tops"), "mixed"), "path").withColumn("outside", F.col("top") != F.col("main"))
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.array(F.struct(F.pmod(F.xxhash64("doc"), blocks).cast("int").alias("block"), F.lit(False).alias("seeks")))
+    all_blocks = F.transform(F.sequence(F.lit(0), blocks - 1), lambda b: F.struct(b.alias("block"), F.lit(True).alias("seeks")))
+    dealt = (
+        rows.join(described, "doc")
+        .withColumn("to", F.explode(F.when(F.col("outside"), F.concat(own, all_blocks)).otherwise(own)))
+        .select("path", "to.block", "to.seeks", "tree", "doc", "top", "outside", "n_shingles", "signature")
+        .repartition("path", "block")
+        .sortWithinPartitions("path", "block", "seeks")
+    )
+    found = dealt.mapInArrow(run, "seeker bigint, partner bigint, share double")
+    if most:
+        ranked = Window.partitionBy("seeker").orderBy(F.desc("share"), "partner")
+        found = found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= most)
+    return found.select(F.greatest("seeker", "partner").alias("a"), F.least("seeker", "partner").alias("b")).distinct()
+
+
+def texts_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """``doc`` and ``text`` of the documents in ``pairs``."""
+    wanted = stage(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "wanted")
+    if wanted.count() <= BROADCAST_IDS:  # then the texts of all others needn't be shuffled
+        wanted = F.broadcast(wanted)
+    return stage(
+        docs.select(F.col("doc_id").cast("bigint").alias("doc"), F.col("text").cast("binary").alias("text"))
+        .join(wanted, "doc", "left_semi")
+        .dropDuplicates(["doc"]),
+        "texts",
+    )
+
+
 def confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """``pairs`` with ``linked``: whether the complete shingle sets have a Jaccard similarity of ``percent`` percent."""
 
@@ -200,18 +294,11 @@ def near_duplicates(
     """
     rows = stage(describe(docs), "signatures")
     known = rows.where("doc_id is not null and content is not null")
-    sets = known.groupBy("content").agg(F.min("doc_id").alias("doc"), F.first("signature").alias("signature"))
-    described = stage(sets.groupBy("doc").agg(F.first("signature").alias("signature")), "sets")
-    pairs = stage(alike(candidates(described, trees, small, levels), described, least), "pairs")
-    wanted = stage(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "wanted")
-    if wanted.count() <= BROADCAST_IDS:  # then the texts of all others needn't be shuffled
-        wanted = F.broadcast(wanted)
-    texts = stage(
-        docs.select(F.col("doc_id").cast("bigint").alias("doc"), F.col("text").cast("binary").alias("text"))
-        .join(wanted, "doc", "left_semi")
-        .dropDuplicates(["doc"]),
-        "texts",
-    )
+    sets = known.groupBy("content").agg(F.min("doc_id").alias("doc"), F.first(F.struct("n_shingles", "signature")).alias("set"))
+    described = stage(sets.groupBy("doc").agg(F.first("set").alias("set")).select("doc", "set.*"), "sets")
+    met, first = candidates(described, trees, small, levels)
+    pairs = stage(alike(met, described, least), "pairs")
+    texts = texts_of(pairs, docs)
     best = pairs.groupBy("a").agg(F.max_by("b", F.struct("share", -F.col("b"))).alias("b"))
     tried = confirm(best, texts, percent).select(
         F.col("a").alias("node"), F.when(F.col("linked"), F.col("b")).otherwise(F.col("a")).alias("root"), F.col("b").alias("tried")
@@ -226,15 +313,21 @@ def near_duplicates(
     )
     joined = confirm(stage(open_pairs, "open_pairs"), texts, percent).where("linked")
     merged = components(joined.select(F.col("ra").alias("a"), F.col("rb").alias("b")))
-    top = F.coalesce(roots["root"], F.col("doc"))
-    grouped = (
-        known.groupBy("content")
-        .agg(F.min("doc_id").alias("doc"))
-        .join(roots, F.col("doc") == roots["node"], "left")
-        .select("content", top.alias("top"))
-        .join(merged, F.col("top") == merged["node"], "left")
-        .select("content", F.coalesce(merged["root"], "top").alias("root"))
-    )
+    tops = described.select("doc").join(roots, F.col("doc") == roots["node"], "left").select("doc", F.coalesce("root", "doc").alias("top"))
+
+    def regroup(groups: DataFrame, merged: DataFrame) -> DataFrame:
+        joined = groups.join(merged, F.col("top") == merged["node"], "left")
+        return stage(joined.select("doc", F.coalesce("root", "top").alias("top")), "groups")
+
+    groups = regroup(tops, merged)
+    for most in (4, None):
+        pairs = stage(apart(first, groups, described, percent, least, most), "apart")
+        if pairs.isEmpty():
+            break
+        linked = confirm(pairs, texts_of(pairs, docs), percent).where("linked")
+        one, two = (groups.select(F.col("doc").alias(c), F.col("top").alias(f"r{c}")) for c in ("a", "b"))
+        groups = regroup(groups, components(linked.join(one, "a").join(two, "b").select(F.col("ra").alias("a"), F.col("rb").alias("b"))))
+    grouped = known.groupBy("content").agg(F.min("doc_id").alias("doc")).join(groups, "doc").select("content", F.col("top").alias("root"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
     return rows.join(grouped, "content", "left").select(
         "doc_id",

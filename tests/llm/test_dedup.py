@@ -51,6 +51,27 @@ def test_near_copies_match_all_pairs(spark):
     assert near_dup.near_duplicates(empty(spark)).count() == 0
 
 
+def test_large_family_without_its_original_is_one_group(spark):
+    # Made-up siblings: each replaces a few words of a text that is not among them.
+    rng, base, n = np.random.default_rng(3), [f"word{i}" for i in range(150)], 2500
+    texts = []
+    for k in range(n):
+        changed = set(rng.choice(150, rng.integers(2, 6), replace=False).tolist())
+        texts.append(" ".join(f"new{k}x{i}" if i in changed else w for i, w in enumerate(base)))
+    common = near_dup.shingles(" ".join(base).encode())
+    sets = [near_dup.shingles(t.encode()) for t in texts]
+    held = np.array([np.isin(common, s) for s in sets], np.float32)
+    both, sizes = held @ held.T, np.array([len(s) for s in sets])
+    linked = 100 * both >= 75 * (sizes[:, None] + sizes - both)
+    linked |= np.eye(n, dtype=bool)
+    root = np.arange(n)
+    while (least := np.where(linked, root, n).min(axis=1)).tolist() != root.tolist():
+        root = least
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in near_dup.near_duplicates(docs).collect()}
+    assert found == dict(enumerate(root.tolist()))
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = {r.node: r.root for r in components.components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
