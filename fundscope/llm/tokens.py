@@ -55,7 +55,12 @@ class WordIds(dict):
         """Packed ids of a whole UTF-8 text; NULL counts as empty."""
         if len(self) > MAX_WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, (text or b"").lower().split()))
+        text = text or b""
+        if b"<|" in text:  # special tokens count only as they are written
+            words = (word if b"<|" in word else word.lower() for word in text.split())
+        else:
+            words = text.lower().split()
+        return b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=2)

@@ -20,7 +20,7 @@ def plain():
 
 def test_word_table_equals_tokenizer(plain):
     table = WordIds(default_tokenizer())
-    for text in [*ODD, words(1, 500), "ab(. »., don't I'LL <|endoftext|>. ΑΣ Ⅷ ﬁ é.", "l'été; 3.14,15"]:
+    for text in [*ODD, words(1, 500), "ab(. »., don't I'LL <|endoftext|>. ΑΣ Ⅷ ﬁ é.", "l'été; 3.14,15", "End <|ENDOFTEXT|> x<|EndOfText|>Y <|endoftext|>Z"]:
         ids = np.frombuffer(table.encode(text and text.encode()), "<u4").tolist()
         assert [*ids, 1] == plain(text), text
 
