@@ -8,7 +8,10 @@
 2. Selected lines are joined with the first occurrence of the same line.
 3. Each match is extended both ways over the unselected lines around it, as far
    as they are equal in both places.
-4. The matched runs are deleted, save in the place where they occur first.
+4. A line's first occurrence may stand in other surroundings than the run that
+   is repeated. Lines that occur more than twice are therefore also joined
+   together with their neighbours, each such piece with its own first occurrence.
+5. The matched runs are deleted, save in the place where they occur first.
 
 All of it is Spark's own expressions. A line in very many texts is aggregated
 before it is shuffled, and a match carries only the hashes of the lines
@@ -20,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundscope.llm.common import stage
+
 
 def selected(hashes: Column, long: Column, at: Column, window: int) -> Column:
     """Whether the line ``at`` (from 1) is the least of a window that holds it, or long."""
@@ -91,22 +96,42 @@ def delete_repeats(docs: DataFrame, window: int = 4, long: int = 40, least: int
         marks.groupBy("hash")
         .agg(F.min(F.struct("place", "left", "right")).alias("first"), F.count("*").alias("n"))
         .where("n > 1")
-        .select("hash", "first")
     )
-    matches = marks.join(firsts, "hash").where(F.col("place") != F.col("first.place"))
-    runs = matches.select(
+    matches = marks.join(firsts, "hash").select(
+        "hash",
+        "n",
         "place",
         "size",
+        "left",
+        "right",
         "left_sizes",
         "right_sizes",
+        (F.col("place") != F.col("first.place")).alias("later"),
         agreeing(F.col("left"), F.col("first.left"), around).alias("l"),
         agreeing(F.col("right"), F.col("first.right"), around).alias("r"),
     )
-
-    def total(sizes: str, n: str) -> Column:
-        return F.aggregate(F.slice(sizes, F.lit(1), F.col(n)), F.lit(0), lambda a, b: a + b)
-
-    runs = runs.where(F.col("size") + total("left_sizes", "l") + total("right_sizes", "r") >= least)
+    matches = stage(matches, "matches")
+
+    def total(sizes: str, n: Column) -> Column:
+        return F.aggregate(F.slice(sizes, F.lit(1), n), F.lit(0), lambda a, b: a + b)
+
+    def piece(l: int, r: int) -> Column:
+        """The line with ``l`` lines before and ``r`` after it, if they exist, have the characters and aren't found in parts."""
+        before, after = F.col("size") + total("left_sizes", F.lit(l)), F.col("size") + total("right_sizes", F.lit(r))
+        fits = (F.size("left") >= l) & (F.size("right") >= r) & (before + after - F.col("size") >= least)
+        if l and r:
+            fits &= (before < least) | (after < least)
+        key = F.xxhash64("hash", F.slice("left", 1, l), F.slice("right", 1, r), F.lit(l))
+        return F.when(fits, F.struct(key.alias("key"), F.lit(l).alias("l"), F.lit(r).alias("r")))
+
+    shapes = [(l, r) for l in range(window) for r in range(window) if l or r]
+    pieces = matches.where("n > 2").select("place", F.explode(F.array_compact(F.array(*(piece(l, r) for l, r in shapes)))).alias("piece"))
+    pieces = pieces.select("place", "piece.*")
+    first_pieces = pieces.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    again = pieces.join(first_pieces, "key").where(F.col("place") != F.col("first")).select("place", "l", "r")
+
+    enough = F.col("size") + total("left_sizes", F.col("l")) + total("right_sizes", F.col("r")) >= least
+    runs = matches.where("later").where(enough).select("place", "l", "r").unionByName(again)
     repeated = runs.groupBy("place.doc", "place.copy").agg(
         F.array_distinct(F.flatten(F.collect_list(F.sequence(F.col("place.at") - F.col("l"), F.col("place.at") + F.col("r"))))).alias("gone")
     )

@@ -89,6 +89,12 @@ def test_repeated_lines_stay_once(spark):
     for i in range(1, 12):  # nothing but repeats is gone
         gone = [x for x in texts[i].split("\n") if x not in found[i].split("\n")]
         assert set(gone) <= {head, *run, ""}
+    # A passage whose lines all stood alone in other texts before is still found as a whole.
+    passage = [f"short line {i} of it" for i in range(30)]
+    alone = [(i, f"{words(200 + i, 12)}\n{x}\n{words(300 + i, 12)}") for i, x in enumerate(passage)]
+    whole = [(i, "\n".join([words(400 + i, 12), *passage, words(500 + i, 12)])) for i in (50, 51)]
+    found = {r.doc_id: r.text for r in line_dedup.delete_repeats(spark.createDataFrame(alone + whole, "doc_id bigint, text string")).collect()}
+    assert found[51] == f"{words(451, 12)}\n{words(551, 12)}" and all(found[i] == t for i, t in alone)
     cleaned = line_dedup.delete_repeats(corpus(spark))
     assert cleaned.count() == corpus(spark).count() and cleaned.columns == [*corpus(spark).columns, "removed_lines"]
     assert line_dedup.delete_repeats(empty(spark)).count() == 0
