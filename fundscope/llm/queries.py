@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.llm import (
+    decontaminate,
     exact_dedup,
     fingerprints,
     importance,
@@ -15,9 +16,10 @@ from fundscope.llm import (
     packing,
     scoring,
     token_files,
+    vector_codes,
     web_text,
 )
-from fundscope.llm.common import read_corpus, scratch_path
+from fundscope.llm.common import read_corpus, scratch_path, stage
 from fundscope.llm.tokens import default_tokenizer
 
 
@@ -82,3 +84,24 @@ def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
 def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return web_text.main_text(read_corpus(spark, folder, "pages"))
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in passages of the benchmark, and the items that hold them."""
+    found = decontaminate.find_passages(read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("hits").cast("bigint").alias("n_hit"),
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+    )
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding as one byte per part, with its error and the error of its label."""
+    codes, books = vector_codes.compress(read_corpus(spark, folder, "embeddings"))
+    coded = vector_codes.with_label_error(stage(codes, "codes"))
+    digest = F.lit(vector_codes.books_digest(books)).alias("codebooks_sha256")
+    return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", digest)
