@@ -99,7 +99,7 @@ def data_quality_run(spark: SparkSession, root: str) -> DataFrame:
 
 _NUM = r"CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN CAST(trim({c}) AS DOUBLE) END"
 
-_CLEAN_NAV = """
+CLEAN_NAV_CTE = """
 d AS (SELECT amfi_code, date, max(CASE WHEN isnan(nav) THEN NULL ELSE nav END) AS nav FROM nav_history GROUP BY ALL),
 b AS (SELECT amfi_code, min(date) AS lo, max(date) AS hi FROM nav_history GROUP BY amfi_code),
 g AS (SELECT amfi_code, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM b),
@@ -111,9 +111,9 @@ clean_nav AS (
   FROM g LEFT JOIN d ON d.amfi_code = g.amfi_code AND d.date = g.date
 )"""
 
-CLEAN_NAV_HISTORY_SQL = "WITH " + _CLEAN_NAV + "\nSELECT * FROM clean_nav"
+CLEAN_NAV_HISTORY_SQL = "WITH " + CLEAN_NAV_CTE + "\nSELECT * FROM clean_nav"
 
-_CHECKED = (
+CHECKED_CTE = (
     r"""
 c AS (
   SELECT *,
@@ -142,7 +142,7 @@ checked AS (
 )"""
 )
 
-CLEAN_INVESTOR_TRANSACTIONS_SQL = "WITH " + _CHECKED + "\nSELECT * FROM checked"
+CLEAN_INVESTOR_TRANSACTIONS_SQL = "WITH " + CHECKED_CTE + "\nSELECT * FROM checked"
 
 _FLAGGED = (
     """
@@ -209,9 +209,9 @@ _TEXT_FAIL = " + ".join(
 
 DATA_QUALITY_RUN_SQL = (
     "WITH "
-    + _CLEAN_NAV
+    + CLEAN_NAV_CTE
     + ","
-    + _CHECKED
+    + CHECKED_CTE
     + ","
     + _FLAGGED
     + """,

@@ -13,6 +13,7 @@ from fundscope.plans import (
     investor_reports,
     market_reports,
     nav_store,
+    portfolio_reports,
     quality_jobs,
     risk_reports,
 )
@@ -23,6 +24,7 @@ MODULES = [
     industry_reports,
     market_reports,
     investor_reports,
+    portfolio_reports,
     risk_reports,
     quality_jobs,
     analytics_job,
