@@ -18,12 +18,12 @@ is compared with its most similar smaller partner, which gives trees of links;
 of the other pairs only those matter whose documents are in different trees.
 
 A representative finds most links of a large node, but not all. Where a large
-first node still holds several groups, the signatures of all documents outside
-its largest group are compared with those of the whole node. Each such document
-tries its most similar partners in other groups first, which joins most of
-them; what is then still apart is confirmed pair by pair. A link is therefore
-missed only if its documents share no first node or their signatures differ by
-far more than their sets.
+first node still holds several groups, all documents outside its largest group
+are compared with the whole node, on signatures and then on complete sets, within
+the task that holds them. Only links that join groups come back, so many similar
+documents that aren't linked cost comparisons but no rows. A link is therefore
+missed only if its documents share none of the searched nodes or their signatures
+differ by far more than their sets.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -46,8 +46,10 @@ SHINGLE = 5
 WIDTH = 64
 #: So many ids of documents with a possible partner are broadcast at most; more are shuffled with the texts.
 BROADCAST_IDS = 2_000_000
-#: Documents of a large node that one task compares with others at a time.
-BLOCK = 512
+#: Documents of a large node that one task holds to compare others with.
+BLOCK = 2048
+#: Trees whose large nodes are searched exhaustively: a pair at a similarity of 0.75 shares none of them once in 4,000 times.
+TREES_APART = 6
 _random = np.random.default_rng(5)
 FACTORS = _random.integers(0, 1 << 31, WIDTH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 OFFSETS = _random.integers(0, 1 << 32, WIDTH, dtype=np.uint32)
@@ -174,39 +176,69 @@ def alike(pairs: DataFrame, described: DataFrame, least: float) -> DataFrame:
     return joined.mapInArrow(run, "a bigint, b bigint, share double")
 
 
-def apart(first: DataFrame, groups: DataFrame, described: DataFrame, percent: int, least: float, most: int | None) -> DataFrame:
-    """Pairs of similar signatures in a large first node whose documents are in different ``groups`` (``doc``, ``top``).
+class Groups(dict):
+    """Groups that are joined one by one: each points at another until one points at itself."""
 
-    With ``most``, only so many of the most similar partners of each document outside its node's largest group.
+    def find(self, group: int) -> int:
+        while (above := self.get(group, group)) != group:
+            self[group] = group = self.get(above, above)
+        return group
+
+
+def shingle_sets(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """``doc`` and the complete shingle set, as bytes, of every document in ``wanted``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            found = [shingles(text.as_py()).tobytes() for text in rows.column("text")]
+            yield pa.RecordBatch.from_arrays([rows.column("doc"), pa.array(found, pa.binary())], ["doc", "found"])
+
+    return texts_of(wanted, docs).mapInArrow(run, "doc bigint, found binary")
+
+
+def apart(first: DataFrame, groups: DataFrame, described: DataFrame, docs: DataFrame, percent: int, least: float) -> DataFrame:
+    """Links in large first nodes between documents of different ``groups`` (``doc``, ``top``), enough to join the groups.
+
+    Each document outside its node's largest group is compared with the whole
+    node: on signatures first, then on complete sets, both within the task. Only
+    links that join two groups come back, so a crowd of similar documents that
+    aren't linked returns nothing.
     """
 
-    def compare(seek: dict, held: dict, tree: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def links(seek: dict, held: dict, tree: int, joined: Groups) -> Iterator[tuple[int, int]]:
         same = np.zeros((len(seek["doc"]), len(held["doc"])), np.uint8)
         for one, two in zip(seek["lowest"].T, held["lowest"].T, strict=True):
             same += one[:, None] == two
-        x, y = np.nonzero((same >= least * WIDTH) & (seek["top"][:, None] != held["top"]))
-        n, m = seek["n_shingles"][x], held["n_shingles"][y]
-        fits = 100 * np.minimum(n, m) >= percent * np.maximum(n, m)
-        fits &= ~held["outside"][y] | (seek["doc"][x] > held["doc"][y])  # two that both seek meet twice
-        x, y = x[fits], y[fits]
-        new = ~(seek["tokens"][x, :tree] == held["tokens"][y, :tree]).any(axis=1)  # not met in an earlier tree
-        x, y = x[new], y[new]
-        if most:
-            order = np.lexsort((-same[x, y].astype(int), x))
-            x, y = x[order], y[order]
-            best = np.arange(len(x)) - np.searchsorted(x, x) < most
-            x, y = x[best], y[best]
-        return seek["doc"][x], held["doc"][y], same[x, y] / WIDTH
+        met = np.zeros(same.shape, bool)
+        for t in range(tree):
+            met |= seek["tokens"][:, t, None] == held["tokens"][:, t]
+        n, m = seek["n_shingles"][:, None], held["n_shingles"]
+        maybe = (same >= least * WIDTH) & ~met & (seek["top"][:, None] != held["top"]) & (100 * np.minimum(n, m) >= percent * np.maximum(n, m))
+        for i in np.flatnonzero(maybe.any(axis=1)):
+            at = np.flatnonzero(maybe[i])
+            own = np.frombuffer(seek["found"][i], np.uint64)
+            sets = [np.frombuffer(held["found"][j], np.uint64) for j in at]
+            flat = np.concatenate(sets)
+            starts = np.cumsum([0, *map(len, sets[:-1])])
+            places = np.minimum(np.searchsorted(own, flat), len(own) - 1)
+            both = np.add.reduceat((own[places] == flat).astype(np.int64), starts)
+            linked = at[100 * both >= percent * (len(own) + held["n_shingles"][at] - both)]
+            _, one_each = np.unique(held["top"][linked], return_index=True)
+            for j in linked[one_each]:
+                mine, other = joined.find(int(seek["top"][i])), joined.find(int(held["top"][j]))
+                if mine != other:
+                    joined[mine] = other
+                    yield int(seek["top"][i]), int(held["top"][j])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, held = None, None
+        key, held, joined = None, None, Groups()
         for rows in batches:
             if not rows.num_rows:
                 continue
             columns = {c: rows.column(c).to_numpy(zero_copy_only=False) for c in rows.schema.names if c != "signature"}
             planes = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint8).reshape(-1, 4, WIDTH)
             columns["lowest"] = planes[:, 0]
-            columns["tokens"] = np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4")[:, :, 0]
+            columns["tokens"] = np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4")[:, :TREES_APART, 0]
             keys = np.stack([columns[c].astype(np.int64) for c in ("path", "block", "seeks")])
             cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), rows.num_rows]
             for start, end in zip(cuts, cuts[1:], strict=False):
@@ -214,37 +246,43 @@ def apart(first: DataFrame, groups: DataFrame, described: DataFrame, percent: in
                 here = (part["path"][0], part["block"][0])
                 if not part["seeks"][0]:  # a block's own documents come before those that seek partners in it
                     held = {c: np.concatenate([held[c], v]) for c, v in part.items()} if here == key else part
-                    key = here
+                    key, joined = here, joined if here == key else Groups()
                 elif here == key:
-                    for at in range(0, end - start, BLOCK):
-                        found = compare({c: v[at : at + BLOCK] for c, v in part.items()}, held, int(part["tree"][0]))
-                        yield pa.RecordBatch.from_arrays([pa.array(v) for v in found], ["seeker", "partner", "share"])
+                    for at in range(0, end - start, 256):
+                        seek = {c: v[at : at + 256] for c, v in part.items()}
+                        found = list(links(seek, held, int(part["tree"][0]), joined))
+                        yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    known = stage(first.join(groups, "doc"), "crowds")
+    known = stage(first.where(F.col("tree") < TREES_APART).join(groups, "doc"), "crowds")
     tops = known.groupBy("path", "top").agg(F.count("*").alias("n"))
     mixed = tops.groupBy("path").agg(F.sum("n").alias("n"), F.max_by("top", F.struct("n", "top")).alias("main"), F.count("*").alias("tops"))
     # Stored, so that the join can split the rows of a crowded path.
-    rows = known.join(stage(mixed.where("tops > 1").drop("tops"), "mixed"), "path").withColumn("outside", F.col("top") != F.col("main"))
+    rows = stage(
+        known.join(stage(mixed.where("tops > 1").drop("tops"), "mixed"), "path").withColumn("outside", F.col("top") != F.col("main")), "outside"
+    )
+    sets = stage(shingle_sets(rows.select("doc").distinct(), docs), "crowd_sets")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.array(F.struct(F.pmod(F.xxhash64("doc"), blocks).cast("int").alias("block"), F.lit(False).alias("seeks")))
     all_blocks = F.transform(F.sequence(F.lit(0), blocks - 1), lambda b: F.struct(b.alias("block"), F.lit(True).alias("seeks")))
     dealt = (
         rows.join(described, "doc")
+        .join(sets, "doc")
         .withColumn("to", F.explode(F.when(F.col("outside"), F.concat(own, all_blocks)).otherwise(own)))
-        .select("path", "to.block", "to.seeks", "tree", "doc", "top", "outside", "n_shingles", "signature")
+        .select("path", "to.block", "to.seeks", "tree", "doc", "top", "n_shingles", "signature", "found")
         .repartition("path", "block")
         .sortWithinPartitions("path", "block", "seeks")
     )
-    found = dealt.mapInArrow(run, "seeker bigint, partner bigint, share double")
-    if most:
-        ranked = Window.partitionBy("seeker").orderBy(F.desc("share"), "partner")
-        found = found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= most)
-    return found.select(F.greatest("seeker", "partner").alias("a"), F.least("seeker", "partner").alias("b")).distinct()
+    return dealt.mapInArrow(run, "a bigint, b bigint").distinct()
 
 
-def texts_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """``doc`` and ``text`` of the documents in ``pairs``."""
-    wanted = stage(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "wanted")
+def ends_of(pairs: DataFrame) -> DataFrame:
+    """The documents in ``pairs``, as ``doc``."""
+    return pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+
+
+def texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """``doc`` and ``text`` of the documents in ``wanted``."""
+    wanted = stage(wanted, "wanted")
     if wanted.count() <= BROADCAST_IDS:  # then the texts of all others needn't be shuffled
         wanted = F.broadcast(wanted)
     return stage(
@@ -298,7 +336,7 @@ def near_duplicates(
     described = stage(sets.groupBy("doc").agg(F.first("set").alias("set")).select("doc", "set.*"), "sets")
     met, first = candidates(described, trees, small, levels)
     pairs = stage(alike(met, described, least), "pairs")
-    texts = texts_of(pairs, docs)
+    texts = texts_of(ends_of(pairs), docs)
     best = pairs.groupBy("a").agg(F.max_by("b", F.struct("share", -F.col("b"))).alias("b"))
     tried = confirm(best, texts, percent).select(
         F.col("a").alias("node"), F.when(F.col("linked"), F.col("b")).otherwise(F.col("a")).alias("root"), F.col("b").alias("tried")
@@ -320,13 +358,9 @@ def near_duplicates(
         return stage(joined.select("doc", F.coalesce("root", "top").alias("top")), "groups")
 
     groups = regroup(tops, merged)
-    for most in (4, None):
-        pairs = stage(apart(first, groups, described, percent, least, most), "apart")
-        if pairs.isEmpty():
-            break
-        linked = confirm(pairs, texts_of(pairs, docs), percent).where("linked")
-        one, two = (groups.select(F.col("doc").alias(c), F.col("top").alias(f"r{c}")) for c in ("a", "b"))
-        groups = regroup(groups, components(linked.join(one, "a").join(two, "b").select(F.col("ra").alias("a"), F.col("rb").alias("b"))))
+    joins = stage(apart(first, groups, described, docs, percent, least), "apart")
+    if not joins.isEmpty():
+        groups = regroup(groups, components(joins))
     grouped = known.groupBy("content").agg(F.min("doc_id").alias("doc")).join(groups, "doc").select("content", F.col("top").alias("root"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
     return rows.join(grouped, "content", "left").select(

@@ -72,6 +72,25 @@ def test_large_family_without_its_original_is_one_group(spark):
     assert found == dict(enumerate(root.tolist()))
 
 
+def test_crowd_of_similar_but_unlinked_texts_gives_no_rows(spark):
+    # Made-up siblings: each replaces five of 150 words, so that any two share 0.5 to 0.7 of their shingles.
+    rng, base = np.random.default_rng(5), [f"word{i}" for i in range(150)]
+    texts = []
+    for k in range(400):
+        changed = set((np.arange(5) * 30 + rng.integers(0, 30, 5)).tolist())
+        texts.append(" ".join(f"new{k}x{i}" if i in changed else w for i, w in enumerate(base)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = near_dup.describe(docs).withColumnRenamed("doc_id", "doc").cache()
+    _, crowd = near_dup.candidates(rows, 6, 16, 2)
+    alone = rows.selectExpr("doc", "doc AS top")
+    assert crowd.count() > 1000
+    links = near_dup.apart(crowd, alone, rows, docs, 75, 0.5).collect()
+    sets = [near_dup.shingles(t.encode()) for t in texts]
+    pairs = [(a, b) for a in range(400) for b in range(a) if 100 * len(np.intersect1d(sets[a], sets[b])) >= 75 * len(np.union1d(sets[a], sets[b]))]
+    assert len(links) <= 6 * len(pairs)
+    assert all(tuple(sorted(x, reverse=True)) in pairs for x in links)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = {r.node: r.root for r in components.components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
