@@ -92,12 +92,13 @@ def delete_repeats(docs: DataFrame, window: int = 4, long: int = 40, least: int
         before("sizes", F.col("at")).alias("left_sizes"),
         F.slice("sizes", F.col("at") + 1, F.lit(around)).alias("right_sizes"),
     )
+    # First occurrences are stored, so that the joins with them can split the rows of a very common line.
     firsts = (
         marks.groupBy("hash")
         .agg(F.min(F.struct("place", "left", "right")).alias("first"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    matches = marks.join(firsts, "hash").select(
+    matches = marks.join(stage(firsts, "firsts"), "hash").select(
         "hash",
         "n",
         "place",
@@ -128,7 +129,7 @@ def delete_repeats(docs: DataFrame, window: int = 4, long: int = 40, least: int
     pieces = matches.where("n > 2").select("place", F.explode(F.array_compact(F.array(*(piece(l, r) for l, r in shapes)))).alias("piece"))
     pieces = pieces.select("place", "piece.*")
     first_pieces = pieces.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    again = pieces.join(first_pieces, "key").where(F.col("place") != F.col("first")).select("place", "l", "r")
+    again = pieces.join(stage(first_pieces, "first_pieces"), "key").where(F.col("place") != F.col("first")).select("place", "l", "r")
 
     enough = F.col("size") + total("left_sizes", F.col("l")) + total("right_sizes", F.col("r")) >= least
     runs = matches.where("later").where(enough).select("place", "l", "r").unionByName(again)
