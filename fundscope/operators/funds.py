@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.functions import benchmark_family, decimal_text, nan_to_null, short_label
+from fundscope.operators.quantiles import exact_quantiles
 from fundscope.operators.relational import latest_by, rank_all, slice_by, top_k
 
 # Published performance figures that arrive as text.
@@ -197,15 +198,20 @@ def category_risk_return(perf: DataFrame) -> DataFrame:
     category; categories match exactly as stored and NULL categories are left out.
     """
     rows = parsed_performance(perf).where(F.col("category").isNotNull())
-    return rows.groupBy("category").agg(
-        F.count("*").alias("schemes"),
-        F.percentile("return_1yr_pct", 0.5).alias("median_return_1yr"),
-        F.percentile("return_3yr_pct", 0.5).alias("median_return_3yr"),
-        F.percentile("return_5yr_pct", 0.5).alias("median_return_5yr"),
-        F.percentile("sharpe_ratio", 0.5).alias("median_sharpe"),
-        F.avg("std_dev_ann_pct").alias("avg_volatility"),
-        F.avg("expense_ratio_pct").alias("avg_expense_ratio"),
+    medians = {
+        "return_1yr_pct": "median_return_1yr",
+        "return_3yr_pct": "median_return_3yr",
+        "return_5yr_pct": "median_return_5yr",
+        "sharpe_ratio": "median_sharpe",
+    }
+    # A category may hold most schemes, so no task sorts all figures of one.
+    figures = rows.unpivot(["category"], list(medians), "metric", "value")
+    ranked = exact_quantiles(figures, ["category", "metric"], "value", [0.5], ["median"])
+    wide = ranked.groupBy("category").agg(*(F.max(F.when(F.col("metric") == m, F.col("median"))).alias(n) for m, n in medians.items()))
+    means = rows.groupBy("category").agg(
+        F.count("*").alias("schemes"), F.avg("std_dev_ann_pct").alias("avg_volatility"), F.avg("expense_ratio_pct").alias("avg_expense_ratio")
     )
+    return means.join(wide, "category", "left").select("category", "schemes", *medians.values(), "avg_volatility", "avg_expense_ratio")
 
 
 def product_name(scheme_name: Column) -> Column:

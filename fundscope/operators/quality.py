@@ -7,6 +7,8 @@ computed from it, so the caller can write both and report the counts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,6 +128,16 @@ def transaction_metrics(checked: DataFrame) -> DataFrame:
     )
 
 
+def resubmissions(txn: DataFrame) -> DataFrame:
+    """Transactions that repeat an earlier one in every column but ``row_id``, with ``original_row_id``; NULL equals NULL."""
+    columns = [c for c in txn.columns if c != "row_id"]
+    repeated = txn.groupBy(*columns).agg(F.min("row_id").alias("original_row_id"), F.count("*").alias("_n")).where("_n > 1")
+    same = reduce(Column.__and__, (F.col(f"t.{c}").eqNullSafe(F.col(f"r.{c}")) for c in columns))
+    found = txn.alias("t").join(repeated.alias("r"), same).where("t.row_id > original_row_id")
+    kept = ["investor_id", "amfi_code", "transaction_date", "transaction_type", "amount_inr"]
+    return found.select("t.row_id", "original_row_id", *(f"t.{c}" for c in kept))
+
+
 def return_values(parsed: DataFrame) -> DataFrame:
     """One row per published return: metric (its column's name), value and the row it comes from."""
     return parsed.unpivot(["row_id", "amfi_code", "scheme_name"], RETURN_METRICS, "metric", "value").where(

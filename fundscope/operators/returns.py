@@ -64,7 +64,7 @@ def own_returns(nav: DataFrame) -> DataFrame:
     return _returns_of(valid_nav(nav))
 
 
-def panel_returns(nav: DataFrame, schemes: DataFrame) -> DataFrame:
+def panel_returns(nav: DataFrame, schemes: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     """Daily returns of ``schemes`` (a frame with ``amfi_code``) on their common date panel.
 
     Panel dates are the dates on which at least one chosen scheme has a NAV.
@@ -72,7 +72,8 @@ def panel_returns(nav: DataFrame, schemes: DataFrame) -> DataFrame:
     its return compares that with its value on the previous panel date.
     Only dates after the latest first observation among the schemes are
     kept, so every scheme has a row on every kept date, and a scheme that
-    stopped reporting returns 0.
+    stopped reporting returns 0. With ``chosen``, all ``schemes`` still make the
+    panel, but only those chosen get rows.
 
     With a forward-filled value, a scheme's panel return equals its own
     return on dates it reports and 0 on the others. So the grid of (scheme,
@@ -95,6 +96,8 @@ def panel_returns(nav: DataFrame, schemes: DataFrame) -> DataFrame:
     # Grid rows carry each scheme's first date (every panel date is after it),
     # which keeps this aggregate identical to the one behind the start date so
     # Spark computes it once and reuses the exchange.
+    if chosen is not None:
+        firsts, usable = (df.join(chosen.select("amfi_code"), "amfi_code", "left_semi") for df in (firsts, usable))
     grid = calendar_grid(firsts, dates, "date").select(
         "amfi_code",
         "date",

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundscope.operators.relational import latest_by, top_k, with_share
-from fundscope.operators.returns import TRADING_DAYS, own_returns, panel_returns, valid_nav
+from fundscope.operators.returns import TRADING_DAYS, own_returns, panel_returns, usable_nav, valid_nav
 
 
 def var_cvar(returns: DataFrame, alpha: float = 0.05, key: str = "amfi_code") -> DataFrame:
@@ -114,7 +114,7 @@ def rolling_sharpe(
     """
     funds = first_schemes(master, n_funds).select("amfi_code", "scheme_name")
     if returns is None:
-        returns = panel_returns(nav, master)
+        returns = panel_returns(nav, master, funds)
     returns = returns.join(funds, "amfi_code")
     w = Window.partitionBy("amfi_code").orderBy("date").rowsBetween(-(window - 1), 0)
     r = F.col("daily_return")
@@ -158,7 +158,10 @@ def return_correlation(nav: DataFrame, master: DataFrame, n_funds: int = 10) ->
     mirror = triangle.where(F.col("scheme_a") != F.col("scheme_b")).select(
         F.col("scheme_b").alias("scheme_a"), F.col("scheme_a").alias("scheme_b"), "correlation"
     )
-    return triangle.unionByName(mirror)
+    # Pairs come from the schemes themselves, as they may have no panel date in common.
+    codes = usable_nav(nav).join(funds, "amfi_code", "left_semi").agg(F.collect_set("amfi_code").alias("codes"))
+    every = codes.select("codes", F.explode("codes").alias("scheme_a")).select("scheme_a", F.explode("codes").alias("scheme_b"))
+    return every.join(triangle.unionByName(mirror), ["scheme_a", "scheme_b"], "left")
 
 
 def last_line_hhi(holdings: DataFrame, master: DataFrame) -> DataFrame:

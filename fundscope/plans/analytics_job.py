@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundscope.operators import investors as inv
 from fundscope.operators import returns as ret
 from fundscope.operators import risk
-from fundscope.plans import investor_reports, risk_reports
+from fundscope.plans import fund_reports, industry_reports, investor_reports, market_reports, risk_reports
 from fundscope.sources import OutputRun, output_root, read_table
 
 # Reports people read directly also get a CSV copy.
@@ -47,6 +47,45 @@ def advanced_analytics_run(spark: SparkSession, root: str) -> DataFrame:
     return run_advanced_analytics(spark, root, output_root(spark, "advanced_analytics_run", root))
 
 
+# The tables behind the fifteen charts of the exploratory report; one chart marks the peak of another's series.
+EXPLORATORY_REPORTS = {
+    "nav_trend": market_reports,
+    "aum_growth_matrix": industry_reports,
+    "sip_inflow_trend": industry_reports,
+    "peak_sip_month": industry_reports,
+    "category_inflow_matrix": industry_reports,
+    "age_group_distribution": investor_reports,
+    "sip_amount_distribution": investor_reports,
+    "gender_distribution": investor_reports,
+    "top_states_by_sip": investor_reports,
+    "city_tier_distribution": investor_reports,
+    "folio_growth": industry_reports,
+    "return_correlation": risk_reports,
+    "sector_allocation": risk_reports,
+    "benchmark_overlay": market_reports,
+    "risk_return_points": fund_reports,
+    "active_sip_trend": industry_reports,
+}
+
+
+def run_exploratory_report(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+    """Write the tables behind all charts of the exploratory report as one committed run; returns (output_name, row_count)."""
+    run = OutputRun(spark, out_root)
+    for name, module in EXPLORATORY_REPORTS.items():
+        run.write(name, getattr(module, name)(spark, root))
+    return run.commit().select("output_name", "row_count")
+
+
+def eda_report_run(spark: SparkSession, root: str) -> DataFrame:
+    """Exploratory report entry point: writes its tables under the session's checkpoint folder and returns their row counts."""
+    return run_exploratory_report(spark, root, output_root(spark, "eda_report_run", root))
+
+
+EDA_REPORT_RUN_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS output_name, count(*) AS row_count FROM ({getattr(module, name.upper() + '_SQL')})"
+    for name, module in EXPLORATORY_REPORTS.items()
+)
+
 ADVANCED_ANALYTICS_RUN_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS output_name, count(*) AS row_count FROM ({sql})"
     for name, sql in [

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundscope.operators import portfolio, sips
+from fundscope.operators import backtest, portfolio, recommend, sips, style
 from fundscope.plans.quality_jobs import CHECKED_CTE, CLEAN_NAV_CTE
 from fundscope.sources import read_table
 
@@ -44,6 +44,21 @@ def sip_lapse_forecast(spark: SparkSession, root: str) -> DataFrame:
     return sips.lapse_forecast(read_table(spark, root, "investor_transactions"))
 
 
+def fund_style_mix(spark: SparkSession, root: str) -> DataFrame:
+    """The mix of large-, mid- and small-cap shares, gilts and cash that best follows each scheme's returns."""
+    return style.style_mix(read_table(spark, root, "nav_history"), read_table(spark, root, "benchmark_total_returns"))
+
+
+def recommender_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Return over the following year of the three best schemes by Sharpe ratio, month end by month end."""
+    return backtest.recommender_backtest(read_table(spark, root, "nav_history"))
+
+
+def investor_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Three schemes to offer each investor next, judged by what holders of the same schemes also hold."""
+    return recommend.recommendations(read_table(spark, root, "investor_transactions"), read_table(spark, root, "fund_master"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL over the raw tables registered as views under their names.
 # ---------------------------------------------------------------------------
@@ -107,3 +122,50 @@ risk AS (
 SELECT amfi_code, CAST(days AS INTEGER) AS days, CAST(at_risk AS BIGINT) AS at_risk, stopped,
        product(1 - stopped / at_risk) OVER (PARTITION BY amfi_code ORDER BY days) AS survival
 FROM risk"""
+
+
+RECOMMENDER_BACKTEST_SQL = """
+WITH v AS (SELECT amfi_code, date, max(nav) AS nav FROM nav_history WHERE nav > 0 AND isfinite(nav) GROUP BY ALL),
+span AS (SELECT min(date) AS lo, max(date) AS hi FROM v),
+days AS (
+  SELECT CAST(last_day(m) AS DATE) AS day
+  FROM (SELECT unnest(generate_series(date_trunc('month', lo), CAST(hi AS TIMESTAMP), INTERVAL 1 MONTH)) AS m FROM span), span
+  WHERE last_day(m) - 365 >= lo AND last_day(m) + 365 <= hi
+),
+r AS (
+  SELECT day, amfi_code, nav / lag(nav) OVER (PARTITION BY day, amfi_code ORDER BY date) - 1 AS ret
+  FROM v JOIN days ON date BETWEEN day - 365 AND day
+  WHERE amfi_code IN (SELECT amfi_code FROM v GROUP BY amfi_code HAVING min(v.date) <= day - 365 AND max(v.date) >= day)
+),
+s AS (SELECT day, amfi_code, avg(ret) / stddev_samp(ret) * sqrt(252) AS sharpe_ratio FROM r GROUP BY ALL HAVING stddev_samp(ret) > 0),
+p AS (
+  SELECT s.*, (SELECT arg_max(nav, date) FROM v WHERE v.amfi_code = s.amfi_code AND date <= day + 365)
+            / (SELECT arg_max(nav, date) FROM v WHERE v.amfi_code = s.amfi_code AND date <= day) - 1 AS next_year_return
+  FROM s
+),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY sharpe_ratio DESC, amfi_code) AS INTEGER) AS rank FROM p)
+SELECT day AS decision_day, rank, amfi_code, sharpe_ratio, next_year_return,
+       (SELECT avg(next_year_return) FROM k o WHERE o.day = k.day AND o.rank > 3) AS others_return
+FROM k WHERE rank <= 3"""
+
+
+INVESTOR_RECOMMENDATIONS_SQL = "WITH " + CHECKED_CTE + """,
+h AS (
+  SELECT DISTINCT investor_id, amfi_code FROM checked
+  WHERE is_clean AND transaction_type IN ('SIP', 'Lumpsum') AND amfi_code IN (SELECT amfi_code FROM fund_master)
+),
+n AS (SELECT amfi_code, count(*) AS holders FROM h GROUP BY amfi_code),
+l AS (
+  SELECT a.amfi_code AS a, b.amfi_code AS b, round(count(*) / sqrt(any_value(x.holders) * any_value(y.holders)), 9) AS likeness
+  FROM h a JOIN h b ON a.investor_id = b.investor_id AND a.amfi_code <> b.amfi_code
+  JOIN n x ON x.amfi_code = a.amfi_code JOIN n y ON y.amfi_code = b.amfi_code GROUP BY ALL
+),
+k AS (SELECT * FROM l QUALIFY row_number() OVER (PARTITION BY a ORDER BY likeness DESC, b) <= 10),
+s AS (
+  SELECT investor_id, k.b AS amfi_code, round(sum(likeness), 9) AS score
+  FROM h JOIN k ON k.a = h.amfi_code GROUP BY ALL
+)
+SELECT investor_id, CAST(row_number() OVER (PARTITION BY investor_id ORDER BY score DESC, amfi_code) AS INTEGER) AS rank,
+       amfi_code, scheme_name, score
+FROM s ANTI JOIN h USING (investor_id, amfi_code) JOIN fund_master USING (amfi_code)
+QUALIFY rank <= 3"""

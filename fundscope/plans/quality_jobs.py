@@ -22,19 +22,37 @@ def clean_nav_history(spark: SparkSession, root: str) -> DataFrame:
     return clean
 
 
+def _write_checked(run: OutputRun, raw: DataFrame) -> DataFrame:
+    """Write clean and rejected transactions as two tables in one pass; return all of them with ``is_clean``."""
+    names = {True: "clean_transactions", False: "rejected_transactions"}
+    sides = run.write_split("checked_transactions", q.check_transactions(raw), "is_clean", names)
+    return sides[True].withColumn("is_clean", F.lit(True)).unionByName(sides[False].withColumn("is_clean", F.lit(False)))
+
+
 def clean_investor_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Write every transaction with its checks (parsed day and amount, reasons, is_clean), log the counts, return it."""
-    raw = read_table(spark, root, "investor_transactions")
-    checked = publish(spark, root, "clean_investor_transactions", q.check_transactions(raw))
+    """Write clean transactions and rejected ones with their reasons, log the counts, return every transaction with its checks."""
+    run = OutputRun(spark, output_root(spark, "clean_investor_transactions", root))
+    checked = _write_checked(run, read_table(spark, root, "investor_transactions"))
+    run.commit()
     log.info("clean_investor_transactions: %s", q.transaction_metrics(checked).first().asDict())
     return checked
 
 
-def clean_scheme_performance(spark: SparkSession, root: str) -> DataFrame:
-    """Write performance rows with numeric metrics and quality flags, log the counts, return them."""
+def clean_scheme_performance(spark: SparkSession, root: str, named: int = 20) -> DataFrame:
+    """Write performance rows with numeric metrics and quality flags, and the return outliers; log both; return the rows.
+
+    The log names the first ``named`` outlier schemes of each return column; the
+    written ``return_outliers`` table holds all of them.
+    """
     raw = read_table(spark, root, "scheme_performance")
-    flagged = publish(spark, root, "clean_scheme_performance", q.flag_performance(raw))
+    run = OutputRun(spark, output_root(spark, "clean_scheme_performance", root))
+    flagged = run.write("clean_scheme_performance", q.flag_performance(raw))
+    outliers = run.write("return_outliers", q.return_outliers(raw))
+    run.commit()
     log.info("clean_scheme_performance: %s", q.performance_metrics(raw, flagged).first().asDict())
+    for metric in q.RETURN_METRICS:
+        schemes = outliers.where(F.col("metric") == metric).select("scheme_name").distinct().orderBy("scheme_name").limit(named)
+        log.info("outliers in %s: %s", metric, ", ".join(r["scheme_name"] for r in schemes.collect()) or "none")
     return flagged
 
 
@@ -52,6 +70,16 @@ def orphan_reference_check(spark: SparkSession, root: str) -> DataFrame:
     return q.orphan_codes(read_table(spark, root, "fund_master"), tables)
 
 
+def resubmitted_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Write the transactions without those submitted again; return the latter, each with its original."""
+    raw = read_table(spark, root, "investor_transactions")
+    run = OutputRun(spark, output_root(spark, "resubmitted_transactions", root))
+    again = run.write("resubmissions", q.resubmissions(raw))
+    run.write("transactions", raw.join(again.select("row_id"), "row_id", "left_anti").select(raw.columns))
+    run.commit()
+    return again
+
+
 def run_data_quality(spark: SparkSession, root: str, out_root: str) -> DataFrame:
     """Clean the three raw tables into ``out_root`` and return the combined quality counts.
 
@@ -67,17 +95,9 @@ def run_data_quality(spark: SparkSession, root: str, out_root: str) -> DataFrame
     raw_perf = read_table(spark, root, "scheme_performance")
 
     nav = run.write("clean_nav_history", q.clean_nav_history(raw_nav))
-    sides = run.write_split(
-        "checked_transactions",
-        q.check_transactions(raw_txn),
-        "is_clean",
-        {True: "clean_transactions", False: "rejected_transactions"},
-    )
+    checked = _write_checked(run, raw_txn)
     perf = run.write("flagged_scheme_performance", q.flag_performance(raw_perf))
 
-    checked = sides[True].withColumn("is_clean", F.lit(True)).unionByName(
-        sides[False].withColumn("is_clean", F.lit(False))
-    )
     summary = (
         q.as_long_metrics("nav_history", q.nav_metrics(raw_nav, nav))
         .unionByName(q.as_long_metrics("investor_transactions", q.transaction_metrics(checked)))
@@ -202,6 +222,13 @@ SELECT 'portfolio_holdings', amfi_code, count(*) FROM portfolio_holdings
 WHERE amfi_code IS NOT NULL AND amfi_code NOT IN (SELECT amfi_code FROM fund_master) GROUP BY amfi_code
 """
 
+RESUBMITTED_TRANSACTIONS_SQL = """
+SELECT row_id, original_row_id, investor_id, amfi_code, transaction_date, transaction_type, amount_inr FROM (
+  SELECT *, min(row_id) OVER (PARTITION BY investor_id, transaction_date, amfi_code, transaction_type, amount_inr,
+                                           state, city_tier, age_group, gender, kyc_status) AS original_row_id
+  FROM investor_transactions
+) WHERE row_id > original_row_id"""
+
 _TEXT_FAIL = " + ".join(
     f"count(*) FILTER (WHERE {c} IS NOT NULL AND ({_NUM.format(c=c)}) IS NULL)"
     for c in ["return_1yr_pct", "return_3yr_pct", "return_5yr_pct", "sharpe_ratio", "expense_ratio_pct"]

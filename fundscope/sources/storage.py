@@ -72,6 +72,12 @@ class OutputRun:
         self._written.append((name, path, None, written))
         return written
 
+    def keep(self, name: str, path: str) -> DataFrame:
+        """Make a table that an earlier run wrote at ``path`` part of this run too, and return it."""
+        kept = self.spark.read.parquet(path)
+        self._written.append((name, path, None, kept))
+        return kept
+
     def write_split(self, name: str, df: DataFrame, flag: str, parts: dict[bool, str]) -> dict[bool, DataFrame]:
         """Write ``df`` once, partitioned by boolean column ``flag``; register each side under its own name.
 

@@ -8,6 +8,7 @@ import pytest
 from fundscope.plans import (
     analytics_job,
     catalog_jobs,
+    dashboard_job,
     fund_reports,
     industry_reports,
     investor_reports,
@@ -29,6 +30,7 @@ MODULES = [
     quality_jobs,
     analytics_job,
     catalog_jobs,
+    dashboard_job,
     nav_store,
 ]
 
