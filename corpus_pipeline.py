@@ -15,12 +15,17 @@ from fundscope.llm.common import read_corpus, stage
 from fundscope.llm.tokens import default_tokenizer
 
 
+def those_of(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``kept``; rows with a NULL id go by the NULL row there."""
+    ids = kept.select(F.col("doc_id").alias("_kept")).distinct()
+    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+
+
 def select_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that resemble texts labelled good and harmless."""
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
     labels = read_corpus(spark, folder, "labels").select("doc_id", good.alias("good"))
-    drawn = importance.resample(docs, labels).where("kept").select("doc_id").distinct()
-    return docs.join(drawn, "doc_id", "left_semi").select(docs.columns)
+    return those_of(docs, importance.resample(docs, labels).where("kept"))
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,15 +36,14 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    kept = near_dup.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return those_of(docs, near_dup.near_duplicates(docs).where("kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that each source comes near its target share."""
-    copies = mixing.mix(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    copies = mixing.mix(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_kept")).agg(F.max("copies").alias("_copies"))
     each = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))
-    return docs.join(copies, "doc_id").withColumn("_copy", each).select(docs.columns)
+    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_kept"))).withColumn("_copy", each).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
