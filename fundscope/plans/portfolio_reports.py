@@ -86,6 +86,8 @@ valuation AS (
 )"""
 )
 
+PRICED_TRANSACTIONS_SQL = _PRICED + "\nSELECT *, amount / price AS units FROM priced"
+
 INVESTOR_PORTFOLIO_VALUATION_SQL = _PRICED + "\nSELECT * FROM valuation"
 
 INVESTOR_SECTOR_EXPOSURE_SQL = _PRICED + """,

@@ -54,11 +54,24 @@ def _latest_snapshot(spark: SparkSession, path: str):
     return snapshots.orderBy(F.desc("batch_id")).first()
 
 
-def _state(spark: SparkSession, path: str, key: Sequence[str], schema: str, commits: DataFrame) -> DataFrame:
-    """Newest snapshot plus the committed changes after it, reduced to the latest row per key."""
+def _changes(spark: SparkSession, path: str, schema: str, commits: DataFrame) -> DataFrame:
+    """The rows of one committed attempt of each micro-batch, with ``batch_id``."""
     changes = spark.read.schema(f"{schema}, batch_id bigint, attempt string").parquet(f"{path}/changes")
     chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    committed = changes.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    return changes.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
+def committed_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Every row of the committed micro-batches, with its ``batch_id``, where rows are only ever added."""
+    commits = _read_json(spark, f"{path}/_commits", COMMIT_SCHEMA)
+    if commits is None:
+        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+    return _changes(spark, path, schema, commits)
+
+
+def _state(spark: SparkSession, path: str, key: Sequence[str], schema: str, commits: DataFrame) -> DataFrame:
+    """Newest snapshot plus the committed changes after it, reduced to the latest row per key."""
+    committed = _changes(spark, path, schema, commits)
     snapshot = _latest_snapshot(spark, path)
     if snapshot is not None:
         base = spark.read.schema(schema).parquet(snapshot["path"]).withColumn("batch_id", F.lit(snapshot["batch_id"]))
