@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundscope.operators import backtest, portfolio, recommend, sips, style
+from fundscope.operators import backtest, goals, portfolio, recommend, sips, style
 from fundscope.plans.quality_jobs import CHECKED_CTE, CLEAN_NAV_CTE
 from fundscope.sources import read_table
 
@@ -49,6 +49,11 @@ def fund_style_mix(spark: SparkSession, root: str) -> DataFrame:
     return style.style_mix(read_table(spark, root, "nav_history"), read_table(spark, root, "benchmark_total_returns"))
 
 
+def sip_goal_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What ten years of a monthly SIP could grow to in each scheme, and the chance of a loss."""
+    return goals.sip_goal_outcomes(read_table(spark, root, "nav_history"))
+
+
 def recommender_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Return over the following year of the three best schemes by Sharpe ratio, month end by month end."""
     return backtest.recommender_backtest(read_table(spark, root, "nav_history"))
@@ -126,6 +131,12 @@ SELECT amfi_code, CAST(days AS INTEGER) AS days, CAST(at_risk AS BIGINT) AS at_r
 FROM risk"""
 
 
+MONTHLY_RETURNS_SQL = "WITH " + CLEAN_NAV_CTE + """,
+ends AS (SELECT amfi_code, date, nav FROM clean_nav WHERE date = last_day(date) AND nav > 0)
+SELECT a.amfi_code, a.date, a.nav / b.nav - 1 AS monthly_return
+FROM ends a JOIN ends b ON b.amfi_code = a.amfi_code AND b.date = date_trunc('month', a.date) - INTERVAL 1 DAY"""
+
+
 RECOMMENDER_BACKTEST_SQL = """
 WITH v AS (SELECT amfi_code, date, max(nav) AS nav FROM nav_history WHERE nav > 0 AND isfinite(nav) GROUP BY ALL),
 span AS (SELECT min(date) AS lo, max(date) AS hi FROM v),
