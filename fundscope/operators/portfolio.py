@@ -8,7 +8,7 @@ as many keys as there are days. Later steps work on sums per investor and scheme
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundscope.functions import nan_to_null
@@ -131,39 +131,50 @@ def sip_annual_returns(txn: DataFrame, nav: DataFrame) -> DataFrame:
     return plans.select("investor_id", "amfi_code", "end_date", "instalments", "invested", "value", (growth[0] - 1).alias("annual_return"))
 
 
-def realised_gains(txn: DataFrame, nav: DataFrame) -> DataFrame:
-    """The gain of each redemption, its units matched to earlier purchases of the scheme, first in, first out.
+def _purchase_order() -> WindowSpec:
+    return Window.partitionBy("investor_id", "amfi_code").orderBy("transaction_day", "row_id")
+
+
+def _number(c: Column, scale: int = 3) -> Column:
+    return c.cast(f"decimal(28,{scale})")
+
 
-    Units are counted through in the order of purchase. With ``bought`` units
-    before a redemption, ``sold`` units asked for up to it, and ``short`` the
-    greatest excess of ``sold`` over ``bought`` so far, ``sold - short`` units are
-    matched in all. So each redemption covers a known stretch of the numbered
-    units, and its cost is the difference of what the units up to the stretch's
-    ends cost. No purchase is paired with a redemption, however many there are.
-    Units have three decimals and money two, both rounded half up.
+def numbered_units(txn: DataFrame, nav: DataFrame) -> DataFrame:
+    """Priced transactions whose units are counted through per investor and scheme, in the order of purchase.
+
+    With ``bought`` units up to a row, ``sold`` units asked for up to it, and
+    ``short`` the greatest excess of ``sold`` over ``bought`` so far, the first
+    ``sold - short`` units are ``matched`` to redemptions, first in, first out.
     """
     price = F.col("price").cast("decimal(18,6)")
     units = F.round(F.col("amount") / F.col("price"), 3).cast("decimal(20,3)")
     is_sale = F.col("transaction_type") == "Redemption"
     nothing = F.lit(0).cast("decimal(20,3)")
     rows = priced_transactions(txn, nav).withColumns({"price": price, "units": units})
-    pair = ["investor_id", "amfi_code"]
-    in_order = Window.partitionBy(*pair).orderBy("transaction_day", "row_id").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = _purchase_order().rowsBetween(Window.unboundedPreceding, 0)
     added = F.when(~is_sale, F.coalesce("units", nothing)).otherwise(nothing)
     asked = F.when(is_sale, F.coalesce("units", nothing)).otherwise(nothing)
+    counted = rows.withColumns({"bought": _number(F.sum(added).over(in_order)), "sold": _number(F.sum(asked).over(in_order))})
+    excess = F.when(is_sale, F.greatest(F.col("sold") - F.col("bought"), F.lit(0)))
+    return counted.withColumn("matched", _number(F.col("sold") - F.coalesce(F.max(excess).over(in_order), F.lit(0))))
 
-    def number(c: Column, scale: int = 3) -> Column:
-        return c.cast(f"decimal(28,{scale})")
 
-    counted = rows.withColumns({"bought": number(F.sum(added).over(in_order)), "sold": number(F.sum(asked).over(in_order))})
-    excess = F.when(is_sale, F.greatest(F.col("sold") - F.col("bought"), F.lit(0)))
-    counted = counted.withColumn("matched", number(F.col("sold") - F.coalesce(F.max(excess).over(in_order), F.lit(0))))
-    before = F.lag("matched", 1, 0).over(Window.partitionBy(*pair).orderBy("transaction_day", "row_id"))
-    counted = counted.withColumn("matched_before", F.when(is_sale, number(before)))
+def realised_gains(txn: DataFrame, nav: DataFrame) -> DataFrame:
+    """The gain of each redemption, its units matched to earlier purchases of the scheme, first in, first out.
+
+    Each redemption covers a known stretch of the numbered units, and its cost is
+    the difference of what the units up to the stretch's ends cost. No purchase is
+    paired with a redemption, however many there are. Units have three decimals
+    and money two, both rounded half up.
+    """
+    pair, is_sale = ["investor_id", "amfi_code"], F.col("transaction_type") == "Redemption"
+    in_order = _purchase_order().rowsBetween(Window.unboundedPreceding, 0)
+    before = F.lag("matched", 1, 0).over(_purchase_order())
+    counted = numbered_units(txn, nav).withColumn("matched_before", F.when(is_sale, _number(before)))
 
     # What the first n units cost: the purchases that lie wholly below n, and a part of the next one.
     spent = F.sum(F.when(~is_sale, F.coalesce(F.col("units") * F.col("price"), F.lit(0)))).over(in_order)
-    lots = counted.withColumn("spent", number(F.coalesce(spent, F.lit(0)), 9)).where(~is_sale & (F.col("units") > 0))
+    lots = counted.withColumn("spent", _number(F.coalesce(spent, F.lit(0)), 9)).where(~is_sale & (F.col("units") > 0))
     lots = lots.select(*pair, F.col("bought").alias("place"), F.struct("bought", "spent", "price").alias("lot"), F.lit(None).cast("bigint").alias("row_id"), F.lit(None).cast("string").alias("end"))
     sales = counted.where(is_sale)
     ends = sales.select(*pair, "row_id", F.explode(F.create_map(F.lit("low"), "matched_before", F.lit("high"), "matched")).alias("end", "place"))
@@ -184,3 +195,28 @@ def realised_gains(txn: DataFrame, nav: DataFrame) -> DataFrame:
     )
     amounts = ["units", "matched_units", "cost", "proceeds"]
     return gained.withColumn("gain", F.col("proceeds") - F.col("cost")).withColumns({c: F.col(c).cast("double") for c in [*amounts, "gain"]})
+
+
+def open_tax_lots(txn: DataFrame, nav: DataFrame, short_term_days: int = DAYS_A_YEAR) -> DataFrame:
+    """Purchases of which units are left after all redemptions, first in, first out, and when each becomes long-term.
+
+    ``cost`` is what the open units cost and ``gain`` what selling them at the
+    scheme's latest NAV would realise. Units are long-term once held for more than
+    ``short_term_days``; ``days_to_long_term`` counts from the scheme's last day and is
+    0 for those that are. Purchases without a price have no units and no lot.
+    """
+    matched = F.max("matched").over(Window.partitionBy("investor_id", "amfi_code"))
+    left = F.least(F.col("units"), F.col("bought") - F.col("all_matched"))
+    lots = numbered_units(txn, nav).withColumn("all_matched", matched).where("transaction_type != 'Redemption'")
+    lots = lots.withColumn("open_units", left).where("open_units > 0").join(latest_navs(nav), "amfi_code")
+    cost = F.round(F.col("open_units") * F.col("price"), 2).cast("double")
+    value = F.round(F.col("open_units") * F.col("latest_nav").cast("decimal(18,6)"), 2).cast("double")
+    held = F.datediff("end_date", "transaction_day")
+    return lots.select(
+        "row_id", "investor_id", "amfi_code", "transaction_day",
+        F.col("units").cast("double").alias("units"),
+        F.col("open_units").cast("double").alias("open_units"),
+        cost.alias("cost"),
+        F.round(value - cost, 2).alias("gain"),
+        F.greatest(short_term_days + 1 - held, F.lit(0)).alias("days_to_long_term"),
+    )

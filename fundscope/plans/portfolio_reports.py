@@ -34,6 +34,11 @@ def realised_gains(spark: SparkSession, root: str) -> DataFrame:
     return portfolio.realised_gains(*_txn_nav(spark, root))
 
 
+def investor_tax_lots(spark: SparkSession, root: str) -> DataFrame:
+    """Open purchase lots after all redemptions, with the days until each counts as long-term."""
+    return portfolio.open_tax_lots(*_txn_nav(spark, root))
+
+
 def sip_survival_curve(spark: SparkSession, root: str) -> DataFrame:
     """The share of each scheme's SIPs that last longer than any number of days."""
     return sips.survival_curve(read_table(spark, root, "investor_transactions"))

@@ -81,7 +81,7 @@ def test_a_sip_younger_than_a_year_has_no_yearly_return(spark):
 
 
 def ledger(rows, price):
-    """First in, first out, one transaction after the other."""
+    """First in, first out, one transaction after the other: what each redemption realised, and the units left by purchase."""
     lots, out = defaultdict(list), {}
     half = {"rounding": ROUND_HALF_UP}
     for row_id, investor, code, day, kind, amount in sorted(rows, key=lambda r: (r[3], r[0])):
@@ -92,7 +92,7 @@ def ledger(rows, price):
             continue
         units = (Decimal(amount) / p).quantize(Decimal("0.001"), **half)
         if kind != "Redemption":
-            lots[investor, code].append([units, p])
+            lots[investor, code].append([units, p, row_id])
             continue
         left, cost, matched = units, Decimal(0), Decimal(0)
         for lot in lots[investor, code]:
@@ -100,10 +100,11 @@ def ledger(rows, price):
             lot[0], left, matched, cost = lot[0] - take, left - take, matched + take, cost + take * lot[1]
         cost, proceeds = (x.quantize(Decimal("0.01"), **half) for x in (cost, matched * p))
         out[row_id] = tuple(float(x) for x in (units, matched, cost, proceeds, proceeds - cost))
-    return out
+    left = {i: (float(units), float((units * p).quantize(Decimal("0.01"), **half))) for held in lots.values() for units, p, i in held if units}
+    return out, left
 
 
-def test_realised_gains_equal_a_ledger(spark):
+def test_realised_gains_and_open_lots_equal_a_ledger(spark):
     draw = random.Random(7)
     days = [str(d("2024-01-01") + dt.timedelta(days=i)) for i in range(30)]
     price = {(c, day): Decimal(draw.randint(90000, 300000)) / 10000 for c in (1, 2) for day in days[3:]}
@@ -113,8 +114,15 @@ def test_realised_gains_equal_a_ledger(spark):
         for i in range(400)
     ]
     names = ["row_id", "investor_id", "amfi_code", "transaction_date", "transaction_type", "amount_inr"]
-    found = portfolio.realised_gains(txn(spark, [dict(zip(names, r)) for r in rows]), nav).collect()
-    assert {r["row_id"]: tuple(r)[4:] for r in found} == ledger(rows, price)
+    transactions = txn(spark, [dict(zip(names, r)) for r in rows])
+    realised, left = ledger(rows, price)
+    assert {r["row_id"]: tuple(r)[4:] for r in portfolio.realised_gains(transactions, nav).collect()} == realised
+    lots = portfolio.open_tax_lots(transactions, nav, short_term_days=20).collect()
+    assert left and {r["row_id"]: (r["open_units"], r["cost"]) for r in lots} == left
+    last = {code: float(price[code, days[-1]]) for code in (1, 2)}
+    for r in lots:
+        assert r["gain"] == pytest.approx(r["open_units"] * last[r["amfi_code"]] - r["cost"], abs=0.01)
+        assert r["days_to_long_term"] == max(0, 21 - (d(days[-1]) - r["transaction_day"]).days)
 
 
 def test_survival_counts_running_sips_as_long_as_they_are_known_to_last(spark):
