@@ -1,5 +1,6 @@
 """Exact, near and line deduplication against brute force."""
 
+import random
 import re
 from collections import Counter
 
@@ -97,6 +98,19 @@ def test_components_of_chains_and_stars(spark):
     assert found == {i: 10 for i in range(10, 41)} | {i: 100 for i in range(100, 160)}
 
 
+def test_long_lines_stay_where_they_first_stand(spark):
+    draw = random.Random(5)
+    pool = [f"{words(900 + i, 12)} and a long end, number {i}" for i in range(80)]
+    texts = {i: [draw.choice(pool[:3] if draw.random() < 0.3 else pool) for _ in range(draw.randint(1, 9))] for i in range(60)}
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in texts.items()], "doc_id bigint, text string")
+    seen, want = set(), {}
+    for i, lines in texts.items():
+        want[i] = [x for x in lines if not (x in seen or seen.add(x))]
+    found = {r.doc_id: r for r in line_dedup.delete_repeats(docs).collect()}
+    assert {i: [x for x in r.text.split("\n") if x] for i, r in found.items()} == want
+    assert all(r.removed_lines == len(texts[i]) - len(want[i]) for i, r in found.items())
+
+
 def test_repeated_lines_stay_once(spark):
     head, run = "This header stands on every page of the site", ["first of three lines", "second of the lines", "the third line"]
     texts = {i: f"{head}\n{words(i, 40)}\n" + "\n".join(run if i > 5 else []) + f"\nown end {i}" for i in range(12)}

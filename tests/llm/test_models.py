@@ -2,6 +2,9 @@
 
 import hashlib
 import math
+import re
+from collections import Counter
+from functools import cache
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -83,6 +86,60 @@ def test_string_probabilities_add_up(spark):
     assert math.isclose(total, 1, rel_tol=1e-6)
 
 
+def tree_score(counts: dict[int, int], string: int) -> float:
+    """log10 probability of a string's last byte, node by node down the whole context tree."""
+
+    @cache
+    def tally(bit: int, prefix: int, depth: int, context: int) -> tuple[int, int]:
+        sums = [0, 0]
+        for s, n in counts.items():
+            if (s & 255) >> (8 - bit) == prefix and (s >> 8) % (1 << 8 * depth) == context:
+                sums[s >> (7 - bit) & 1] += n
+        return sums[0], sums[1]
+
+    def own(zeros: int, ones: int) -> float:
+        return math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+
+    @cache
+    def weighted(bit: int, prefix: int, depth: int, context: int) -> float:
+        alone = own(*tally(bit, prefix, depth, context))
+        if depth == scoring.DEPTH:
+            return alone
+        deeper = {(s >> 8) % (1 << 8 * (depth + 1)) for s in counts if (s & 255) >> (8 - bit) == prefix}
+        below = sum(weighted(bit, prefix, depth + 1, c) for c in deeper if c % (1 << 8 * depth) == context)
+        return float(np.logaddexp(alone, below)) - math.log(2)
+
+    total = 0.0
+    for bit in range(8):
+        prefix, chance = (string & 255) >> (8 - bit), None
+        for depth in range(scoring.DEPTH, -1, -1):
+            node = bit, prefix, depth, (string >> 8) % (1 << 8 * depth)
+            seen = tally(*node)
+            if not sum(seen):
+                continue
+            here = (seen[string >> (7 - bit) & 1] + 0.5) / (sum(seen) + 1)
+            share = math.exp(own(*seen) - math.log(2) - weighted(*node)) if depth < scoring.DEPTH else 1.0
+            chance = here if chance is None else share * here + (1 - share) * chance
+        total += math.log10(0.5 if chance is None else chance)
+    return total
+
+
+def test_scores_equal_a_direct_calculation(spark):
+    texts = {0: "ka lo ka", 1: "KA  lo\tmi", 2: None, 3: "ka mi ka lo", 4: "lo ru"}
+    docs = spark.createDataFrame([*texts.items()], "doc_id bigint, text string")
+    found = {r.doc_id: r for r in scoring.score_texts(docs, F.col("doc_id") >= 3).collect()}
+    strings = {i: scoring.byte_strings([scoring.spelled((t or "").encode())])[0].tolist() for i, t in texts.items()}
+    learned = Counter(s for i in range(3) for s in strings[i])
+    counts = {s: learned[s] for each in strings.values() for s in each}
+    tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), "end"] for i, t in texts.items()}
+    known = Counter(w for i in range(3) for w in tokens[i])
+    floor = sum(known.values()) + len(known) + 1
+    for i, r in found.items():
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens[i]), sum(w in known for w in tokens[i]), sum(known.values()))
+        assert math.isclose(r.base_score, sum(math.log10((known[w] + 1) / floor) for w in tokens[i]), rel_tol=1e-9)
+        assert math.isclose(r.score, sum(tree_score(counts, s) for s in strings[i]), rel_tol=1e-6), i
+
+
 def test_quality_selection_drops_marked_texts(spark):
     # Made-up junk: ordinary words with symbols attached.
     rows = [(i, words(i, 120) if i % 4 else words(i, 120).replace(" ", "## ")) for i in range(600)]
@@ -118,3 +175,14 @@ def test_article_text(spark):
     assert found[23] == "Story 3 is here"
     assert found[90] == found[91] == "" and found[92] == "plain <text> < 3"
     assert web_text.main_text(pages.limit(0)).count() == 0
+
+
+def test_recurring_parts_without_a_telling_name_go(spark):
+    box = "<div class=x1><div>Read us every day</div><div>Printed on paper</div></div>"
+    inside = f"<body>{box}<article><p>Story {{0}}</p>{box}<p>The same last words</p></article></body>"
+    rows = [(i, f"http://a.example/{i}", inside.format(i)) for i in range(8)]
+    rows += [(50, "http://b.example/0", inside.format(50))]  # nothing recurs on a site with one page
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = {r.page_id: r.text for r in web_text.main_text(pages).collect()}
+    assert all(found[i] == f"Story {i}\nThe same last words" for i in range(8))
+    assert found[50] == "Story 50\nRead us every day\nPrinted on paper\nThe same last words"

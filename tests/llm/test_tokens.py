@@ -1,5 +1,6 @@
 """Token ids, packing and shards: exact round trips against the tokenizer itself."""
 
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -71,5 +72,6 @@ def test_shards_hold_the_corpus_in_order(spark, plain):
     assert [r.doc_id for r in found] == [r.doc_id for r in want]
     assert [r.n_tokens for r in found] == [len(plain(r.text)) for r in want]
     assert [r.start for r in found] == np.cumsum([0, *[r.n_tokens for r in found]])[:-1].tolist()
+    assert [r.ids_crc32 for r in found] == [zlib.crc32(np.array(plain(r.text), "<u4").tobytes()) for r in want]
     token_files.write_tokens(empty(spark), path + "-empty", default_tokenizer())
     assert token_files.token_index(spark, path + "-empty").count() == 0
