@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from fundscope.operators.investors import monthly_transaction_volume, usable_transactions
+from fundscope.operators.investors import monthly_transaction_volume, sip_rows, usable_transactions
 from fundscope.operators.quality import check_transactions
 from fundscope.sources import read_table
 from fundscope.streaming import nav as nav_streams
@@ -51,6 +51,23 @@ def test_monthly_volume_restart_counts_late_rows_once(spark, scratch):
     assert _sorted(got, "month", "transaction_count") == _sorted(want, "month", "transaction_count")
 
 
+def test_sip_state_restart_counts_every_instalment_once(spark, scratch):
+    txn = read_table(spark, data_dir("sf0.001"), "investor_transactions")
+    hi = txn.agg(F.max("row_id")).first()[0] + 1
+    landing, sink, ckpt = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ckpt"
+    for lo, end in ((0, hi // 2), (hi // 2, hi), (hi, hi)):  # the last restart finds no rows
+        _land(txn, landing, lo, end)
+        txn_streams.start_sip_state(read_arriving(spark, landing, "investor_transactions", 1), sink, ckpt).awaitTermination()
+    want = sip_rows(usable_transactions(txn)).groupBy("investor_id").agg(
+        F.count("*").alias("sip_count"),
+        F.min("tx_date").alias("first_sip_date"),
+        F.max("tx_date").alias("last_sip_date"),
+        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_sip_amount"),
+    )
+    cols = ["investor_id", "sip_count", "first_sip_date", "last_sip_date", F.round("total_sip_amount", 2)]
+    assert _sorted(txn_streams.sip_state(spark, sink), *cols) == _sorted(want, *cols)
+
+
 def test_latest_nav_ignores_late_older_rows(spark, scratch):
     from tests.frames import d, frame
 
