@@ -8,8 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fundscope.operators.investors import sip_rows, usable_transactions
 from fundscope.operators.quality import check_transactions
-from fundscope.streaming.changelog import changelog_writer, read_state
+from fundscope.streaming.changelog import changelog_writer, committed_rows, read_state
+from fundscope.streaming.sources import table_schema
 
+CHECKED_SCHEMA = table_schema("investor_transactions") + ", transaction_day date, amount double, reasons array<string>"
 MONTHLY_SCHEMA = "month date, transaction_count bigint"
 SIP_STATE_SCHEMA = (
     "investor_id string, sip_count bigint, first_sip_date date, last_sip_date date, total_sip_amount double"
@@ -17,38 +19,38 @@ SIP_STATE_SCHEMA = (
 
 
 def start_validation(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Check every arriving transaction and append it to the clean or quarantine side of ``sink``.
+    """Check every arriving transaction and append it to the clean or the quarantine table of ``sink``.
 
     The checks are those of the batch cleaner and look at each row alone, so
-    no state is kept and nothing waits for late rows. The Parquet file sink,
-    partitioned by ``is_clean``, commits each micro-batch exactly once.
+    no state is kept and nothing waits for late rows. Each table gets its rows
+    in a pass of its own: rows go straight to the file, and no task has to sort
+    its rows by table first. A micro-batch that is run again replaces its own rows.
     """
-    writer = (
-        check_transactions(stream)
-        .writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("is_clean")
-        .outputMode("append")
-    )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        checked = check_transactions(batch)
+        changelog_writer(f"{sink}/clean")(checked.where("is_clean").drop("is_clean"), batch_id)
+        changelog_writer(f"{sink}/quarantine")(checked.where("not is_clean").drop("is_clean"), batch_id)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_validated(spark: SparkSession, sink: str) -> DataFrame:
     """Everything the validation stream has committed: clean rows and quarantined rows with reasons."""
-    df = spark.read.parquet(sink)
-    return df.select(*[c for c in df.columns if c != "is_clean"], F.col("is_clean").cast("boolean"))
+    clean = clean_side(spark, sink).withColumn("is_clean", F.lit(True))
+    return clean.unionByName(quarantine_side(spark, sink).withColumn("is_clean", F.lit(False)))
 
 
 def clean_side(spark: SparkSession, sink: str) -> DataFrame:
     """The clean transactions table of a validation sink."""
-    return spark.read.parquet(sink).where(F.col("is_clean").cast("boolean")).drop("is_clean")
+    return committed_rows(spark, f"{sink}/clean", CHECKED_SCHEMA).drop("batch_id")
 
 
 def quarantine_side(spark: SparkSession, sink: str) -> DataFrame:
     """The quarantined transactions, with their reasons."""
-    return spark.read.parquet(sink).where(~F.col("is_clean").cast("boolean")).drop("is_clean")
+    return committed_rows(spark, f"{sink}/quarantine", CHECKED_SCHEMA).drop("batch_id")
 
 
 def _start_changelog(frame: DataFrame, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
