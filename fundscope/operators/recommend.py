@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundscope.operators.quality import check_transactions
+from fundscope.operators.relational import spread
 
 
 def likenesses(held: DataFrame, neighbours: int) -> DataFrame:
@@ -41,7 +42,8 @@ def recommendations(txn: DataFrame, master: DataFrame, best: int = 3, neighbours
     # A held scheme is marked by a row of its own, so that it leaves without another join.
     offers = held.join(near, "amfi_code").select("investor_id", F.col("b").alias("amfi_code"), "likeness", F.lit(False).alias("held"))
     own = held.select("investor_id", "amfi_code", F.lit(0.0).alias("likeness"), F.lit(True).alias("held"))
-    scores = offers.unionByName(own).groupBy("investor_id", "amfi_code").agg(F.round(F.sum("likeness"), 9).alias("score"), F.max("held").alias("held"))
+    # Offers are summed where an investor's meet: before that hardly two are alike, and summing would only fill memory.
+    scores = spread(offers.unionByName(own), txn, "investor_id").groupBy("investor_id", "amfi_code").agg(F.round(F.sum("likeness"), 9).alias("score"), F.max("held").alias("held"))
     order = Window.partitionBy("investor_id").orderBy(F.desc("score"), "amfi_code")
     ranked = scores.where("not held").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
     return ranked.join(master.select("amfi_code", "scheme_name"), "amfi_code").select("investor_id", "rank", "amfi_code", "scheme_name", "score")

@@ -9,6 +9,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Input rows for each task of a shuffle by :func:`spread`.
+ROWS_A_TASK = 200_000
+
+
+def spread(df: DataFrame, source: DataFrame, *keys: str) -> DataFrame:
+    """``df`` shuffled by ``keys`` into partitions whose number grows with the rows of ``source``.
+
+    The memory of a task then stays the same however many rows there are. Use it
+    before a sum that has little to add up within one input split. Counting the
+    rows of Parquet files reads only their footers.
+    """
+    return df.repartition(source.count() // ROWS_A_TASK + 1, *keys)
+
+
 def slice_by(df: DataFrame, choices: Mapping[str, Sequence[str] | None]) -> DataFrame:
     """Keep rows whose column equals one of the chosen values, for every non-empty choice.
 

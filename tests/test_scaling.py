@@ -27,6 +27,11 @@ def tables(spark, monkeypatch):
     return rows, frame(spark, "nav_history", [{"amfi_code": 1, "date": d(day), "nav": 10.0} for day in ("2024-01-01", "2025-06-01")])
 
 
+def test_recommendations_sum_offers_in_tasks_that_follow_the_rows(spark, tables):
+    assert "hashpartitioning(investor_id" in (plan := _plan(recommend.recommendations(tables[0], master(spark, [1, 2, 3]))))
+    assert ", 4), REPARTITION_BY_NUM" in plan
+
+
 def test_validation_appends_to_two_tables(spark, scratch):
     rows = txn(spark, [{"investor_id": "A", "transaction_date": day} for day in ("2024-01-02", "bad")])  # made-up rows, one of them broken
     rows.write.parquet(f"{scratch}/landing")
