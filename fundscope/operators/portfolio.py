@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fundscope.functions import nan_to_null
 from fundscope.operators.quality import check_transactions, clean_nav_history
+from fundscope.operators.relational import spread
 from fundscope.operators.risk import latest_holdings
 
 DAYS_A_YEAR = 365
@@ -71,16 +72,18 @@ def sector_shares(holdings: DataFrame) -> DataFrame:
     return schemes.where("total > 0").select("amfi_code", shares.alias("sectors"))
 
 
-def sector_exposure(valuation: DataFrame, holdings: DataFrame) -> DataFrame:
+def sector_exposure(valuation: DataFrame, holdings: DataFrame, txn: DataFrame | None = None) -> DataFrame:
     """Money and share per investor and sector, looking through the schemes that the investor holds.
 
     A holding's value is spread over its scheme's sectors; without a usable
-    portfolio it is ``undisclosed``. An investor's exposures sum to the value held.
+    portfolio it is ``undisclosed``. An investor's exposures sum to the value held. The
+    number of tasks follows the rows of ``txn``, which are quicker to count than those of ``valuation``.
     """
     unknown = F.array(F.struct(F.lit("undisclosed").alias("sector"), F.lit(1.0).alias("share")))
     held = valuation.where("value > 0").select("investor_id", "amfi_code", "value").join(sector_shares(holdings), "amfi_code", "left")
-    spread = held.select("investor_id", "value", F.explode(F.coalesce("sectors", unknown)).alias("part"))
-    exposure = spread.groupBy("investor_id", F.col("part.sector").alias("sector")).agg(F.sum(F.col("value") * F.col("part.share")).alias("exposure"))
+    parts = held.select("investor_id", "value", F.explode(F.coalesce("sectors", unknown)).alias("part"))
+    # One shuffle by investor serves the sums and the window; before it, no two rows share a sum.
+    exposure = spread(parts, txn or valuation, "investor_id").groupBy("investor_id", F.col("part.sector").alias("sector")).agg(F.sum(F.col("value") * F.col("part.share")).alias("exposure"))
     total = F.sum("exposure").over(Window.partitionBy("investor_id"))  # one row per sector
     return exposure.withColumn("share", F.col("exposure") / total)
 

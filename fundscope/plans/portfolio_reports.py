@@ -21,7 +21,8 @@ def investor_portfolio_valuation(spark: SparkSession, root: str) -> DataFrame:
 def investor_sector_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Each investor's money by sector, looking through the schemes held."""
     holdings = read_table(spark, root, "portfolio_holdings")
-    return portfolio.sector_exposure(portfolio.portfolio_valuation(*_txn_nav(spark, root)), holdings)
+    txn, nav = _txn_nav(spark, root)
+    return portfolio.sector_exposure(portfolio.portfolio_valuation(txn, nav), holdings, txn)
 
 
 def sip_annual_returns(spark: SparkSession, root: str) -> DataFrame:

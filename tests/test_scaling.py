@@ -32,6 +32,11 @@ def test_recommendations_sum_offers_in_tasks_that_follow_the_rows(spark, tables)
     assert ", 4), REPARTITION_BY_NUM" in plan
 
 
+def test_sector_exposure_sums_in_tasks_that_follow_the_rows(spark, tables):
+    holdings = frame(spark, "portfolio_holdings", [{"amfi_code": 1, "portfolio_date": d("2024-01-01"), "sector": "IT", "weight_pct": 1.0}])
+    assert ", 4), REPARTITION_BY_NUM" in _plan(portfolio.sector_exposure(portfolio.portfolio_valuation(*tables), holdings, tables[0]))
+
+
 def test_validation_appends_to_two_tables(spark, scratch):
     rows = txn(spark, [{"investor_id": "A", "transaction_date": day} for day in ("2024-01-02", "bad")])  # made-up rows, one of them broken
     rows.write.parquet(f"{scratch}/landing")
