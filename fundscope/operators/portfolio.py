@@ -117,6 +117,8 @@ def sip_annual_returns(txn: DataFrame, nav: DataFrame) -> DataFrame:
     Instalments of one day are summed first, so a group has at most one flow a day.
     """
     sips = priced_transactions(txn, nav).where("transaction_type = 'SIP' and price is not null")
+    # Shuffled first, as few instalments of a day meet before; the sums per SIP need no other shuffle.
+    sips = spread(sips.select("investor_id", "amfi_code", "transaction_day", "amount", "price"), txn, "investor_id", "amfi_code")
     days = sips.groupBy("investor_id", "amfi_code", "transaction_day").agg(
         F.count("*").alias("n"), F.sum("amount").alias("amount"), F.sum(F.col("amount") / F.col("price")).alias("units")
     )
