@@ -155,7 +155,7 @@ def numbered_units(txn: DataFrame, nav: DataFrame) -> DataFrame:
     units = F.round(F.col("amount") / F.col("price"), 3).cast("decimal(20,3)")
     is_sale = F.col("transaction_type") == "Redemption"
     nothing = F.lit(0).cast("decimal(20,3)")
-    rows = priced_transactions(txn, nav).withColumns({"price": price, "units": units})
+    rows = spread(priced_transactions(txn, nav), txn, "investor_id", "amfi_code").withColumns({"price": price, "units": units})
     in_order = _purchase_order().rowsBetween(Window.unboundedPreceding, 0)
     added = F.when(~is_sale, F.coalesce("units", nothing)).otherwise(nothing)
     asked = F.when(is_sale, F.coalesce("units", nothing)).otherwise(nothing)
@@ -175,24 +175,28 @@ def realised_gains(txn: DataFrame, nav: DataFrame) -> DataFrame:
     pair, is_sale = ["investor_id", "amfi_code"], F.col("transaction_type") == "Redemption"
     in_order = _purchase_order().rowsBetween(Window.unboundedPreceding, 0)
     before = F.lag("matched", 1, 0).over(_purchase_order())
-    counted = numbered_units(txn, nav).withColumn("matched_before", F.when(is_sale, _number(before)))
-
     # What the first n units cost: the purchases that lie wholly below n, and a part of the next one.
     spent = F.sum(F.when(~is_sale, F.coalesce(F.col("units") * F.col("price"), F.lit(0)))).over(in_order)
-    lots = counted.withColumn("spent", _number(F.coalesce(spent, F.lit(0)), 9)).where(~is_sale & (F.col("units") > 0))
-    lots = lots.select(*pair, F.col("bought").alias("place"), F.struct("bought", "spent", "price").alias("lot"), F.lit(None).cast("bigint").alias("row_id"), F.lit(None).cast("string").alias("end"))
-    sales = counted.where(is_sale)
-    ends = sales.select(*pair, "row_id", F.explode(F.create_map(F.lit("low"), "matched_before", F.lit("high"), "matched")).alias("end", "place"))
-    ends = ends.select(*pair, "place", F.lit(None).cast(lots.schema["lot"].dataType).alias("lot"), "row_id", "end")
+    counted = numbered_units(txn, nav).withColumns({"matched_before": _number(before), "spent": _number(F.coalesce(spent, F.lit(0)), 9)})
+
+    # A purchase has one place among the units, its last; a redemption has two, the ends of its stretch.
+    # All places come from one pass over the rows and stay in their partition.
+    lot = F.when(~is_sale, F.struct("bought", "spent", "price"))
+    sale = F.when(is_sale, F.struct(F.monotonically_increasing_id().alias("id"), "row_id", "transaction_day", "units", "price", "matched", "matched_before"))
+    places = F.when(is_sale, F.array(_number(F.col("matched_before")), _number(F.col("matched")))).when(F.col("units") > 0, F.array(_number(F.col("bought"))))
+    # The id is given before the rows multiply.
+    rows = counted.select(*pair, lot.alias("lot"), sale.alias("sale"), places.alias("places"))
+    placed = rows.select(*pair, "lot", "sale", F.posexplode("places").alias("end", "place"))
     # The first purchase that reaches a place holds the unit there: coming from above, the latest one seen.
     downward = Window.partitionBy(*pair).orderBy(F.desc("place")).rangeBetween(Window.unboundedPreceding, 0)
-    found = lots.unionByName(ends).withColumn("lot", F.last("lot", ignorenulls=True).over(downward)).where("end is not null")
+    found = placed.withColumn("lot", F.last("lot", ignorenulls=True).over(downward)).where("sale is not null")
     cost = F.coalesce(F.col("lot.spent") - (F.col("lot.bought") - F.col("place")) * F.col("lot.price"), F.lit(0))
-    costs = found.groupBy("row_id").agg(F.sum(F.when(F.col("end") == "high", cost).otherwise(-cost)).alias("cost"))
+    signed = F.when(F.col("end") == 1, cost).otherwise(-cost)
+    sales = found.groupBy(*pair, "sale").agg(F.sum(signed).alias("cost")).select(*pair, "sale.*", "cost")
 
     taken = F.col("matched") - F.col("matched_before")
     priced = F.col("units").isNotNull()
-    gained = sales.join(costs, "row_id").select(
+    gained = sales.select(
         "row_id", *pair, "transaction_day", "units",
         F.when(priced, taken).alias("matched_units"),
         F.when(priced, F.round("cost", 2)).alias("cost"),

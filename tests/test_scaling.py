@@ -41,6 +41,11 @@ def test_sip_returns_sum_in_tasks_that_follow_the_rows(tables):
     assert ", 4), REPARTITION_BY_NUM" in _plan(portfolio.sip_annual_returns(*tables))
 
 
+def test_realised_gains_reads_the_transactions_once(tables):
+    plan = _plan(portfolio.realised_gains(*tables))
+    assert plan.count("REPARTITION_BY_NUM") == 1
+
+
 def test_validation_appends_to_two_tables(spark, scratch):
     rows = txn(spark, [{"investor_id": "A", "transaction_date": day} for day in ("2024-01-02", "bad")])  # made-up rows, one of them broken
     rows.write.parquet(f"{scratch}/landing")
