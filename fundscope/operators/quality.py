@@ -129,8 +129,15 @@ def transaction_metrics(checked: DataFrame) -> DataFrame:
 
 
 def resubmissions(txn: DataFrame) -> DataFrame:
-    """Transactions that repeat an earlier one in every column but ``row_id``, with ``original_row_id``; NULL equals NULL."""
+    """Transactions that repeat an earlier one in every column but ``row_id``, with ``original_row_id``; NULL equals NULL.
+
+    Short digests of the rows are counted first, so that only rows whose digest
+    repeats are compared in full.
+    """
     columns = [c for c in txn.columns if c != "row_id"]
+    digest = F.xxhash64(*columns).alias("_digest")
+    again = txn.select(digest).repartition("_digest").groupBy("_digest").agg(F.count("*").alias("_n")).where("_n > 1")
+    txn = txn.select("*", digest).join(again, "_digest", "left_semi").drop("_digest")
     repeated = txn.groupBy(*columns).agg(F.min("row_id").alias("original_row_id"), F.count("*").alias("_n")).where("_n > 1")
     same = reduce(Column.__and__, (F.col(f"t.{c}").eqNullSafe(F.col(f"r.{c}")) for c in columns))
     found = txn.alias("t").join(repeated.alias("r"), same).where("t.row_id > original_row_id")

@@ -46,6 +46,13 @@ def test_realised_gains_reads_the_transactions_once(tables):
     assert plan.count("REPARTITION_BY_NUM") == 1
 
 
+def test_resubmissions_compare_only_rows_with_a_repeated_digest(spark):
+    rows = txn(spark, [{"row_id": i, "investor_id": name, "amfi_code": code} for i, (name, code) in enumerate([("A", None), ("B", 1), ("A", None), ("A", 1)], 1)])
+    found = resubmissions(rows)
+    assert [(r.row_id, r.original_row_id) for r in found.collect()] == [(3, 1)]
+    assert "LeftSemi" in _plan(found)
+
+
 def test_validation_appends_to_two_tables(spark, scratch):
     rows = txn(spark, [{"investor_id": "A", "transaction_date": day} for day in ("2024-01-02", "bad")])  # made-up rows, one of them broken
     rows.write.parquet(f"{scratch}/landing")
