@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional decimal point.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-# A date written yyyy-MM-dd with exactly two-digit month and day.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# A date written yyyy-MM-dd with exactly two-digit month and day, and nothing after it, not even a line end.
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A month written yyyy-MM.
 ISO_MONTH = r"^[0-9]{4}-[0-9]{2}$"
 
@@ -36,7 +36,7 @@ def decimal_text(c: Column | str) -> Column:
 def iso_date(c: Column | str) -> Column:
     """Parse ``yyyy-MM-dd`` text to a DATE; NULL for any other form or an impossible day."""
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE), c.try_cast("date"))
 
 
 def month_start(c: Column | str) -> Column:
