@@ -23,7 +23,7 @@ def clean_nav_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _write_checked(run: OutputRun, raw: DataFrame) -> DataFrame:
-    """Write clean and rejected transactions as two tables in one pass; return all of them with ``is_clean``."""
+    """Write clean and rejected transactions as two tables; return all of them with ``is_clean``."""
     names = {True: "clean_transactions", False: "rejected_transactions"}
     sides = run.write_split("checked_transactions", q.check_transactions(raw), "is_clean", names)
     return sides[True].withColumn("is_clean", F.lit(True)).unionByName(sides[False].withColumn("is_clean", F.lit(False)))
@@ -83,8 +83,8 @@ def resubmitted_transactions(spark: SparkSession, root: str) -> DataFrame:
 def run_data_quality(spark: SparkSession, root: str, out_root: str) -> DataFrame:
     """Clean the three raw tables into ``out_root`` and return the combined quality counts.
 
-    Writes, as one committed run: the cleaned NAV table; transactions split in
-    one pass into clean rows and quarantined rows with their reasons; the
+    Writes, as one committed run: the cleaned NAV table; transactions split
+    into clean rows and quarantined rows with their reasons; the
     flagged performance table; and the summary, also as a CSV report. Counts
     are taken from the written tables, so they describe exactly what was
     written. A rerun writes a new run and replaces every output whole.

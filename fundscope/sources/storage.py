@@ -79,13 +79,16 @@ class OutputRun:
         return kept
 
     def write_split(self, name: str, df: DataFrame, flag: str, parts: dict[bool, str]) -> dict[bool, DataFrame]:
-        """Write ``df`` once, partitioned by boolean column ``flag``; register each side under its own name.
+        """Write ``df`` split by boolean column ``flag``; register each side under its own name.
 
-        One pass over the input produces both sides (for example clean and
-        quarantined rows); each side reads back through partition pruning.
+        Each side (for example clean and quarantined rows) is written in a pass
+        of its own, into the folder of a partition: writing both at once would
+        sort all rows of a task by ``flag`` in memory. Each side reads back
+        through partition pruning.
         """
         base = self.path(name)
-        df.write.partitionBy(flag).parquet(base)
+        for value in parts:
+            df.where(F.col(flag) == value).drop(flag).write.parquet(f"{base}/{flag}={str(value).lower()}")
         out = {}
         for value, part_name in parts.items():
             cond = f"{flag} = {str(value).lower()}"

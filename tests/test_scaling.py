@@ -53,6 +53,16 @@ def test_resubmissions_compare_only_rows_with_a_repeated_digest(spark):
     assert "LeftSemi" in _plan(found)
 
 
+def test_split_sides_are_written_without_sorting(spark, scratch, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("writing by partition sorts all rows of a task"))
+    run = OutputRun(spark, scratch)
+    rows = check_transactions(txn(spark, [{"investor_id": "A", "transaction_date": day} for day in ("2024-01-02", "bad", "2024-01-03\n")]))
+    sides = run.write_split("checked", rows, "is_clean", {True: "clean", False: "rejected"})
+    assert [sides[v].count() for v in (True, False)] == [1, 2]
+
+
 def test_validation_appends_to_two_tables(spark, scratch):
     rows = txn(spark, [{"investor_id": "A", "transaction_date": day} for day in ("2024-01-02", "bad")])  # made-up rows, one of them broken
     rows.write.parquet(f"{scratch}/landing")
