@@ -1,11 +1,12 @@
 """Prices investor transactions live, from a stream of transactions and a stream of NAVs.
 
 Either stream may run ahead of the other, and rows may arrive in any order. Both
-are read by one query, so that one checkpoint covers them. Each micro-batch keeps
-its rows and prices the transactions that it may have changed: the new ones, and
-earlier ones of a scheme from the day before which nothing new is known. A NAV that
-arrives after its transactions therefore still prices them, and a late NAV
-corrects transactions that had an older price. The latest price of a transaction counts.
+are read by one query, so that one checkpoint covers them. Each micro-batch writes
+its new transactions once, with the price known by then, and notes per scheme the
+day from which its new NAVs may change earlier prices. :func:`priced_transactions`
+prices only the transactions again that such a note is about. A NAV that arrives
+after its transactions therefore still prices them, and a late NAV corrects
+transactions that had an older price, without writing them again.
 """
 
 from __future__ import annotations
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundscope.operators.quality import check_transactions, clean_nav_history
-from fundscope.streaming.changelog import changelog_writer, committed_rows, read_state
+from fundscope.streaming.changelog import changelog_writer, committed_rows
 
 TRANSACTION_SCHEMA = "row_id bigint, investor_id string, amfi_code bigint, transaction_day date, transaction_type string, amount double"
 NAV_SCHEMA = "amfi_code bigint, date date, nav double"
 PRICED_SCHEMA = f"{TRANSACTION_SCHEMA}, price double, units double"
+TRANSACTION_COLUMNS = [c.split()[0] for c in TRANSACTION_SCHEMA.split(", ")]
+CHANGED_SCHEMA = "amfi_code bigint, since date"
 
 
 def changed_from(new: DataFrame, stored: DataFrame) -> DataFrame:
@@ -55,18 +58,12 @@ def start_pricing(transactions: DataFrame, navs: DataFrame, sink: str, checkpoin
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        checked = check_transactions(batch.where("transaction is not null").select("transaction.*")).where("is_clean and amfi_code is not null")
-        kept = [f.split()[0] for f in TRANSACTION_SCHEMA.split(", ")]
-        changelog_writer(f"{sink}/transactions")(checked.select(*kept), batch_id)
         changelog_writer(f"{sink}/navs")(batch.where("nav is not null").select("nav.*"), batch_id)
-        known = committed_rows(spark, f"{sink}/transactions", TRANSACTION_SCHEMA)
         history = committed_rows(spark, f"{sink}/navs", NAV_SCHEMA)
         since = changed_from(history.where(F.col("batch_id") == batch_id), history.drop("batch_id"))
-        earliest = since.agg(F.min("since")).first()[0]  # lets Parquet skip files of older transactions
-        new = known.where(F.col("batch_id") == batch_id)
-        older = known.where((F.col("batch_id") < batch_id) & (F.col("transaction_day") >= F.lit(earliest).cast("date")))
-        changed = older.join(since, "amfi_code").where("transaction_day >= since").select(*known.columns)
-        changelog_writer(f"{sink}/priced")(price(new.unionByName(changed).drop("batch_id"), history.drop("batch_id")), batch_id)
+        changelog_writer(f"{sink}/changed")(since, batch_id)
+        checked = check_transactions(batch.where("transaction is not null").select("transaction.*")).where("is_clean and amfi_code is not null")
+        changelog_writer(f"{sink}/priced")(price(checked.select(*TRANSACTION_COLUMNS), history.drop("batch_id")), batch_id)
 
     both = one.unionByName(two, allowMissingColumns=True)
     writer = both.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
@@ -76,4 +73,12 @@ def start_pricing(transactions: DataFrame, navs: DataFrame, sink: str, checkpoin
 
 def priced_transactions(spark: SparkSession, sink: str) -> DataFrame:
     """Every transaction that has arrived, with its latest price."""
-    return read_state(spark, f"{sink}/priced", ["row_id"], PRICED_SCHEMA)
+    written = committed_rows(spark, f"{sink}/priced", PRICED_SCHEMA)
+    changes = committed_rows(spark, f"{sink}/changed", CHANGED_SCHEMA)
+    # One row per scheme, with a day for each micro-batch that brought NAVs of it.
+    changes = changes.groupBy("amfi_code").agg(F.collect_list(F.struct("batch_id", "since")).alias("changes"))
+    outdated = F.exists("changes", lambda c: (c["batch_id"] > F.col("written_in")) & (c["since"] <= F.col("transaction_day")))
+    rows = written.withColumnRenamed("batch_id", "written_in").join(F.broadcast(changes), "amfi_code", "left")
+    rows = rows.withColumn("outdated", F.coalesce(outdated, F.lit(False)))
+    again = price(rows.where("outdated").select(*TRANSACTION_COLUMNS), committed_rows(spark, f"{sink}/navs", NAV_SCHEMA).drop("batch_id"))
+    return rows.where("not outdated").select(*again.columns).unionByName(again)

@@ -32,3 +32,13 @@ def test_late_navs_price_and_correct_transactions_and_a_restart_repeats_nothing(
     found = run()
     assert found == run() == {1: (10.0, 10.0), 2: (4.0, 25.0), 3: (20.0, 5.0), 9: (20.0, 5.0)}
     assert pricing.priced_transactions(spark, f"{scratch}/sink").count() == 4
+
+
+def test_a_late_nav_corrects_a_price_without_writing_transactions_again(spark, scratch):
+    txn(spark, [{"investor_id": name, "amfi_code": 1, "transaction_date": "2024-01-03"} for name in "AB"]).write.parquet(f"{scratch}/txn")
+    for day, nav in (("2024-01-01", 5.0), ("2024-01-04", 20.0), ("2024-01-03", 10.0)):
+        frame(spark, "nav_history", [{"amfi_code": 1, "date": d(day), "nav": nav}]).coalesce(1).write.mode("append").parquet(f"{scratch}/navs")
+    streams = (read_arriving(spark, f"{scratch}/{t}", n, k) for t, n, k in (("txn", "investor_transactions", None), ("navs", "nav_history", 1)))
+    pricing.start_pricing(*streams, f"{scratch}/sink", f"{scratch}/checkpoint").awaitTermination()
+    assert [r["price"] for r in pricing.priced_transactions(spark, f"{scratch}/sink").collect()] == [10.0, 10.0]
+    assert spark.read.parquet(f"{scratch}/sink/priced/changes").count() == 2
