@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundscope.operators.quality import check_transactions
+from fundscope.operators.relational import spread
 
 
 def clean_sips(txn: DataFrame) -> DataFrame:
@@ -51,7 +52,9 @@ def lapse_forecast(txn: DataFrame, cutoff: dt.date = dt.date(2025, 2, 28), perio
     """
     age = F.datediff(F.lit(cutoff), "transaction_day")
     number = F.floor(age / period).cast("int")
-    periods = clean_sips(txn).groupBy("investor_id", number.alias("number")).agg(
+    # Shuffled first, as hardly any instalments are alike before: telling them apart there would only fill memory.
+    sips = spread(clean_sips(txn).select("investor_id", "amfi_code", "transaction_day"), txn, "investor_id")
+    periods = sips.groupBy("investor_id", number.alias("number")).agg(
         F.min(age).alias("age"), F.count_distinct("transaction_day", "amfi_code").alias("n")
     )
     # An investor has one row per period, so the window is bounded by the calendar.

@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from fundscope.operators import portfolio, recommend, relational
+from fundscope.operators import portfolio, recommend, relational, sips
 from fundscope.operators.quality import check_transactions, resubmissions
 from fundscope.sources.storage import OutputRun
 from fundscope.streaming import transactions as txn_streams
@@ -41,6 +41,11 @@ def test_sip_returns_sum_in_tasks_that_follow_the_rows(tables):
     assert ", 4), REPARTITION_BY_NUM" in _plan(portfolio.sip_annual_returns(*tables))
 
 
+def test_lapse_forecast_tells_instalments_apart_in_tasks_that_follow_the_rows(tables):
+    assert "hashpartitioning(investor_id" in (plan := _plan(sips.lapse_forecast(tables[0])))
+    assert ", 4), REPARTITION_BY_NUM" in plan
+
+
 def test_realised_gains_reads_the_transactions_once(tables):
     plan = _plan(portfolio.realised_gains(*tables))
     assert plan.count("REPARTITION_BY_NUM") == 1
