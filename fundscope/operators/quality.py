@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fundscope.functions import decimal_text, iso_date, nan_to_null
 from fundscope.operators.funds import TEXT_METRICS, parsed_performance
 from fundscope.operators.quantiles import exact_quantiles
+from fundscope.operators.relational import spread
 
 VALID_TYPES = ["SIP", "Lumpsum", "Redemption"]
 VALID_KYC = ["Pending", "Rejected", "Verified"]
@@ -33,16 +34,19 @@ def labels_where(*checks: tuple[Column, str]) -> Column:
     return F.concat(*[F.when(cond, F.array(F.lit(label))).otherwise(empty) for cond, label in checks])
 
 
-def clean_nav_history(nav: DataFrame) -> DataFrame:
+def clean_nav_history(nav: DataFrame, by_rows: bool = False) -> DataFrame:
     """Deduplicated NAV with one row per scheme and calendar day between its first and last date.
 
     nav is that day's non-null NAV, else the latest earlier one, else NULL;
     is_filled marks days without a non-null NAV row. The forward fill runs over
     observed rows only; each observed row then expands into itself and the
-    days up to the next observation, so no calendar grid is joined.
+    days up to the next observation, so no calendar grid is joined. With
+    ``by_rows`` the number of tasks follows the rows of ``nav``, which are
+    counted first: quick where it is a table read from files.
     """
     # One shuffle by scheme serves both the merge of repeated rows and the window.
-    days = nav.repartition("amfi_code").groupBy("amfi_code", "date").agg(F.max(nan_to_null("nav")).alias("_nav"))
+    dealt = spread(nav, nav, "amfi_code") if by_rows else nav.repartition("amfi_code")
+    days = dealt.groupBy("amfi_code", "date").agg(F.max(nan_to_null("nav")).alias("_nav"))
     w = Window.partitionBy("amfi_code").orderBy("date")
     stepped = days.select(
         "amfi_code",
@@ -73,7 +77,8 @@ def clean_nav_history(nav: DataFrame) -> DataFrame:
 def nav_metrics(raw: DataFrame, clean: DataFrame) -> DataFrame:
     """One row of NAV cleaning counts: loaded, duplicates removed, filled, final, schemes."""
     loaded = raw.agg(F.count("*").alias("rows_loaded"))
-    distinct = raw.distinct().agg(F.count("*").alias("_distinct"))
+    # Copies are told apart where they meet: before the shuffle few do, and looking for them would only fill memory.
+    distinct = spread(raw, raw, "amfi_code", "date").distinct().agg(F.count("*").alias("_distinct"))
     out = clean.agg(
         F.count_if("is_filled").alias("rows_filled"),
         F.count("*").alias("rows_final"),

@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 def clean_nav_history(spark: SparkSession, root: str) -> DataFrame:
     """Write the deduplicated, calendar-filled NAV history (one row per scheme and day), log its counts, return it."""
     raw = read_table(spark, root, "nav_history")
-    clean = publish(spark, root, "clean_nav_history", q.clean_nav_history(raw))
+    clean = publish(spark, root, "clean_nav_history", q.clean_nav_history(raw, by_rows=True))
     log.info("clean_nav_history: %s", q.nav_metrics(raw, clean).first().asDict())
     return clean
 
@@ -94,7 +94,7 @@ def run_data_quality(spark: SparkSession, root: str, out_root: str) -> DataFrame
     raw_txn = read_table(spark, root, "investor_transactions")
     raw_perf = read_table(spark, root, "scheme_performance")
 
-    nav = run.write("clean_nav_history", q.clean_nav_history(raw_nav))
+    nav = run.write("clean_nav_history", q.clean_nav_history(raw_nav, by_rows=True))
     checked = _write_checked(run, raw_txn)
     perf = run.write("flagged_scheme_performance", q.flag_performance(raw_perf))
 

@@ -397,7 +397,7 @@ FROM troughs t JOIN highs h USING (amfi_code, peak_date)"""
 
 def rolling_returns(spark: SparkSession, root: str) -> DataFrame:
     """Outcomes of every possible 1-, 3- and 5-year holding period per scheme."""
-    return risk.rolling_returns(quality.clean_nav_history(read_table(spark, root, "nav_history")))
+    return risk.rolling_returns(quality.clean_nav_history(read_table(spark, root, "nav_history"), by_rows=True))
 
 
 ROLLING_RETURNS_SQL = """

@@ -6,7 +6,7 @@ import io
 import pytest
 
 from fundscope.operators import portfolio, recommend, relational, sips
-from fundscope.operators.quality import check_transactions, resubmissions
+from fundscope.operators.quality import check_transactions, clean_nav_history, nav_metrics, resubmissions
 from fundscope.sources.storage import OutputRun
 from fundscope.streaming import transactions as txn_streams
 from fundscope.streaming.sources import read_arriving
@@ -46,6 +46,16 @@ def test_lapse_forecast_tells_instalments_apart_in_tasks_that_follow_the_rows(ta
     assert ", 4), REPARTITION_BY_NUM" in plan
 
 
+def test_navs_are_cleaned_in_tasks_that_follow_the_rows(tables):
+    assert "hashpartitioning(amfi_code" in (plan := _plan(clean_nav_history(tables[1], by_rows=True)))
+    assert ", 2), REPARTITION_BY_NUM" in plan
+
+
+def test_nav_metrics_find_copies_in_tasks_that_follow_the_rows(tables):
+    clean = tables[1].selectExpr("*", "false as is_filled")
+    assert ", 2), REPARTITION_BY_NUM" in _plan(nav_metrics(tables[1], clean))
+
+
 def test_realised_gains_reads_the_transactions_once(tables):
     plan = _plan(portfolio.realised_gains(*tables))
     assert plan.count("REPARTITION_BY_NUM") == 1
