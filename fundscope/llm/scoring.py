@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,9 +48,11 @@ def byte_strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     A string is DEPTH bytes of context and the coded byte as one integer.
     """
     codes = np.frombuffer(b"".join(texts), np.uint8)
-    n, strings = len(codes) - DEPTH, 0
-    for i in range(DEPTH + 1):
-        strings = strings << 8 | codes[i : i + n].astype(np.int64)
+    n = len(codes) - DEPTH
+    strings = codes[:n].astype(np.int64)
+    for i in range(1, DEPTH + 1):
+        strings <<= 8
+        strings |= codes[i : i + n]
     # An end is only followed by the next text's start, which isn't coded.
     coded = codes[DEPTH - 1 : -1] != END[0]
     return strings[coded], np.array([len(t) - DEPTH for t in texts])
@@ -72,6 +74,29 @@ def chunks(table: pa.Table, size: int = 4 << 20) -> Iterator[tuple[list[int], li
         yield rows, texts
 
 
+def finder(keys: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives the positions in ``keys``, distinct and ascending, of strings that are all there.
+
+    A table with at least four slots a key finds most strings at once. Binary
+    search finds those whose slot holds another key.
+    """
+    factor, shift = np.uint64(0x9E3779B97F4A7C15), np.uint64(62 - len(keys).bit_length())
+
+    def slot(strings: np.ndarray) -> np.ndarray:
+        return (strings.view(np.uint64) * factor >> shift).view(np.int64)
+
+    table = np.zeros(4 << len(keys).bit_length(), np.int32)
+    table[slot(keys)] = np.arange(len(keys))
+
+    def find(strings: np.ndarray) -> np.ndarray:
+        places = table[slot(strings)]
+        others = np.flatnonzero(keys[places] != strings)
+        places[others] = np.searchsorted(keys, strings[others])
+        return places
+
+    return find
+
+
 def log_gamma(x: np.ndarray) -> np.ndarray:
     """Natural logarithm of the gamma function for x >= 0.5, by Stirling's series above 8."""
     low, shift = x.astype(np.float64), np.zeros(len(x))
@@ -233,10 +258,10 @@ def score_texts(docs: DataFrame, held_out: Column, block_bytes: int = 36 << 20)
                     seen.update(tokens)
             found, lengths = byte_strings(texts)
             learned = np.repeat([not held[i] for i in at], lengths)
-            for part, weight in ((found[learned], 1), (found[~learned], 0)):
-                keys, n = np.unique(part, return_counts=True)
-                strings, inverse = np.unique(np.concatenate([strings, keys]), return_inverse=True)
-                sums = np.bincount(inverse, np.concatenate([sums, n * weight]), len(strings)).astype(np.int64)
+            keys, n = np.unique(found[learned], return_counts=True)
+            others = np.unique(found[~learned])
+            strings, inverse = np.unique(np.concatenate([strings, keys, others]), return_inverse=True)
+            sums = np.bincount(inverse, np.concatenate([sums, n, np.zeros(len(others))]), len(strings)).astype(np.int64)
         both = len(seen) + len(strings)
         return pa.table(
             {
@@ -268,11 +293,12 @@ def score_texts(docs: DataFrame, held_out: Column, block_bytes: int = 36 << 20)
         by_count = np.log10((n + 1) / floor)
         order = np.argsort(by_string.column("string").to_numpy())
         keys, scores = (by_string.column(c).to_numpy()[order] for c in ("string", "value"))
+        find = finder(keys)
         docs_, held = texts.column("doc_id").to_pylist(), texts.column("held_out").to_pylist()
         out = []
-        for at, spelt in chunks(texts):
+        for at, spelt in chunks(texts, 1 << 20):
             codes, lengths = byte_strings(spelt)
-            totals = np.add.reduceat(scores[np.searchsorted(keys, codes)], np.cumsum(lengths) - lengths)
+            totals = np.add.reduceat(scores[find(codes)], np.cumsum(lengths) - lengths)
             for i, text, total, size in zip(at, spelt, totals.tolist(), lengths.tolist(), strict=True):
                 tokens = text.split()
                 tokens.append(END)

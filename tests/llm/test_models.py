@@ -75,6 +75,16 @@ def test_scores_predict_held_out_texts(spark):
     assert scoring.score_texts(empty(spark), F.lit(False)).count() == 0
 
 
+def test_most_strings_are_found_without_a_search(monkeypatch):
+    strings = scoring.byte_strings([scoring.spelled(words(i, 2000).encode()) for i in range(20)])[0]
+    keys = np.unique(strings)
+    search, searched = np.searchsorted, []
+    monkeypatch.setattr(np, "searchsorted", lambda a, v: searched.append(len(v)) or search(a, v))
+    assert (keys[scoring.finder(keys)(strings)] == strings).all()
+    assert 0 < sum(searched) < len(strings) / 3
+    assert scoring.finder(keys[:1])(keys[:1]).tolist() == [0]
+
+
 def test_string_probabilities_add_up(spark):
     texts = [scoring.spelled(words(i, 50).encode()) for i in range(5)]
     strings, n = np.unique(scoring.byte_strings(texts)[0], return_counts=True)
