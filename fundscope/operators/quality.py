resubmitted_transactions: shuffle the full transactions once instead of twice

Symptom: Looking for resubmissions wrote far more shuffle data than the table holds.
Evidence: Both sides of the last join deal out every full row by digest. Spark filtered null row ids on one side only, so it saw two different shuffles (337 MB each for 5 million transactions) and could not reuse the first.
Fix: Rows without a row id, which can never be in the result, are dropped before either side, so both plans are equal and share one shuffle.
Effect: at 1 GB of input CPU 952 -> 827 s, shuffle 7.48 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 1.61 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 437 -> 437 MB; at 6 GB of input CPU 4639 -> 3852 s, shuffle 44.82 -> 24.14 GB, spill 0.00 -> 0.00 GB, read 12.25 -> 9.66 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 806 -> 806 MB; with hot keys, at 1 GB of input CPU 948 -> 927 s, shuffle 7.41 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 1.58 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 437 -> 437 MB.

@@ -137,9 +137,11 @@ def resubmissions(txn: DataFrame) -> DataFrame:
     """Transactions that repeat an earlier one in every column but ``row_id``, with ``original_row_id``; NULL equals NULL.
 
     Short digests of the rows are counted first, so that only rows whose digest
-    repeats are compared in full.
+    repeats are compared in full. Rows without a ``row_id`` have no place in the order.
     """
     columns = [c for c in txn.columns if c != "row_id"]
+    # The last condition below drops these on one side of its join only; dropped here, both sides share one shuffle.
+    txn = txn.where("row_id is not null")
     digest = F.xxhash64(*columns).alias("_digest")
     again = txn.select(digest).repartition("_digest").groupBy("_digest").agg(F.count("*").alias("_n")).where("_n > 1")
     txn = txn.select("*", digest).join(again, "_digest", "left_semi").drop("_digest")

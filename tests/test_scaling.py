@@ -68,6 +68,14 @@ def test_resubmissions_compare_only_rows_with_a_repeated_digest(spark):
     assert "LeftSemi" in _plan(found)
 
 
+def test_resubmissions_share_one_shuffle_of_full_rows_and_pass_over_rows_without_an_id(spark):
+    ids = [(None, "A"), (1, "A"), (2, "B"), (3, "A"), (None, "C"), (5, "C"), (None, "D"), (None, "D")]
+    found = resubmissions(txn(spark, [{"row_id": i, "investor_id": name} for i, name in ids]))
+    assert [(r.row_id, r.original_row_id) for r in found.collect()] == [(3, 1)]
+    final = _plan(found).split("Initial Plan")[0]
+    assert final.count("ReusedExchange") == 2  # of the digests and of the full rows
+
+
 def test_split_sides_are_written_without_sorting(spark, scratch, monkeypatch):
     from pyspark.sql.readwriter import DataFrameWriter
 
