@@ -11,6 +11,7 @@ transactions that had an older price, without writing them again.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +22,7 @@ from fundscope.streaming.changelog import changelog_writer, committed_rows
 TRANSACTION_SCHEMA = "row_id bigint, investor_id string, amfi_code bigint, transaction_day date, transaction_type string, amount double"
 NAV_SCHEMA = "amfi_code bigint, date date, nav double"
 PRICED_SCHEMA = f"{TRANSACTION_SCHEMA}, price double, units double"
-TRANSACTION_COLUMNS = [c.split()[0] for c in TRANSACTION_SCHEMA.split(", ")]
+TRANSACTION_COLUMNS, NAV_COLUMNS = ([c.split()[0] for c in schema.split(", ")] for schema in (TRANSACTION_SCHEMA, NAV_SCHEMA))
 CHANGED_SCHEMA = "amfi_code bigint, since date"
 
 
@@ -50,20 +51,22 @@ def start_pricing(transactions: DataFrame, navs: DataFrame, sink: str, checkpoin
     micro-batch; one that is run again replaces its own rows.
     """
 
-    def as_struct(df: DataFrame) -> F.Column:
-        return F.struct(*df.columns)
-
-    one = transactions.select(as_struct(transactions).alias("transaction"))
-    two = navs.select(as_struct(navs).alias("nav"))
+    clean = check_transactions(transactions).where("is_clean and amfi_code is not null")
+    one = clean.select(*TRANSACTION_COLUMNS, F.lit(False).alias("is_nav"))
+    two = navs.select(*NAV_COLUMNS, F.lit(True).alias("is_nav"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changelog_writer(f"{sink}/navs")(batch.where("nav is not null").select("nav.*"), batch_id)
-        history = committed_rows(spark, f"{sink}/navs", NAV_SCHEMA)
-        since = changed_from(history.where(F.col("batch_id") == batch_id), history.drop("batch_id"))
-        changelog_writer(f"{sink}/changed")(since, batch_id)
-        checked = check_transactions(batch.where("transaction is not null").select("transaction.*")).where("is_clean and amfi_code is not null")
-        changelog_writer(f"{sink}/priced")(price(checked.select(*TRANSACTION_COLUMNS), history.drop("batch_id")), batch_id)
+        # Without a copy each step below would read and check the arrived rows again. On disk it takes no memory.
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            new = batch.where("is_nav").select(*NAV_COLUMNS)
+            changelog_writer(f"{sink}/navs")(new, batch_id)
+            history = committed_rows(batch.sparkSession, f"{sink}/navs", NAV_SCHEMA).drop("batch_id")
+            changelog_writer(f"{sink}/changed")(changed_from(new, history), batch_id)
+            arrived = batch.where("not is_nav").select(*TRANSACTION_COLUMNS)
+            changelog_writer(f"{sink}/priced")(price(arrived, history), batch_id)
+        finally:
+            batch.unpersist()
 
     both = one.unionByName(two, allowMissingColumns=True)
     writer = both.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)

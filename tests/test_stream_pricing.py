@@ -42,3 +42,15 @@ def test_a_late_nav_corrects_a_price_without_writing_transactions_again(spark, s
     pricing.start_pricing(*streams, f"{scratch}/sink", f"{scratch}/checkpoint").awaitTermination()
     assert [r["price"] for r in pricing.priced_transactions(spark, f"{scratch}/sink").collect()] == [10.0, 10.0]
     assert spark.read.parquet(f"{scratch}/sink/priced/changes").count() == 2
+
+
+def test_arrived_rows_are_read_once(spark, scratch):
+    copies = [{"row_id": i, "investor_id": "A", "amfi_code": code, "transaction_date": "2024-01-02"} for i, code in ((1, 1), (2, 1), (3, None), (4, 2))]
+    txn(spark, copies).coalesce(1).write.parquet(f"{scratch}/txn")
+    navs = [(1, "2024-01-01", 5.0), (1, "2024-01-02", None), (1, "2024-01-02", None), (2, "2024-01-02", float("nan"))]
+    frame(spark, "nav_history", [{"amfi_code": c, "date": d(day), "nav": v} for c, day, v in navs]).coalesce(1).write.parquet(f"{scratch}/navs")
+    streams = (read_arriving(spark, f"{scratch}/{t}", n) for t, n in (("txn", "investor_transactions"), ("navs", "nav_history")))
+    query = pricing.start_pricing(*streams, f"{scratch}/sink", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == len(copies) + len(navs)
+    assert {r["row_id"]: r["price"] for r in pricing.priced_transactions(spark, f"{scratch}/sink").collect()} == {1: 5.0, 2: 5.0, 4: None}
