profile_tables: hold narrow values instead of table-wide rows when counting distinct ones

Symptom: Profiling large tables fills the memory of its tasks and spills to disk.
Evidence: Each distinct value was held in a row with a field and a running count for every column of the table, most of them empty; a task with 718,000 transactions took 336 MB.
Fix: Each cell becomes a row with its column's position and one field per type, counted by value; row, null and distinct counts all come from these.
Effect: at 1 GB of input CPU 1195 -> 617 s, shuffle 0.78 -> 0.88 GB, spill 0.95 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 68 -> 30 s, peak JVM execution memory of a task 919 -> 772 MB; at 6 GB of input CPU 5552 -> 3404 s, shuffle 4.91 -> 4.48 GB, spill 5.72 -> 2.96 GB, read 4.07 -> 4.07 GB, longest task 82 -> 53 s, peak JVM execution memory of a task 1443 -> 1174 MB; with hot keys, at 1 GB of input CPU 1227 -> 611 s, shuffle 0.76 -> 0.85 GB, spill 0.87 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 70 -> 32 s, peak JVM execution memory of a task 1342 -> 772 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.functions import month_start, nan_to_null
@@ -46,13 +46,27 @@ def load_catalog(spark: SparkSession, root: str) -> DataFrame:
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: stored type, rows, NULL cells and exact distinct non-null values (NaN is a value).
 
-    One aggregate pass per table; Spark plans the per-column distinct counts
-    together with a single expand and shuffle.
+    One pass per table. Each cell becomes a row of its own, with its column's
+    position and one field per type, so that the values a task has to tell
+    apart don't carry a field for every column of the table.
     """
-    aggs = [F.count("*").alias("_rows")]
-    for c in df.columns:
-        aggs += [F.count(F.col(c)).alias(f"_nn_{c}"), F.count_distinct(F.col(c)).alias(f"_nd_{c}")]
-    stats = df.agg(*aggs)
+    types = list(dict.fromkeys(t for _, t in df.dtypes))
+
+    def cell(position: int, name: str, dtype: str) -> Column:
+        fields = [(F.col(name) if t == dtype else F.lit(None).cast(t)).alias(f"_value{k}") for k, t in enumerate(types)]
+        return F.struct(F.lit(position).alias("_column"), *fields)
+
+    cells = df.select(F.explode(F.array(*[cell(i, c, t) for i, (c, t) in enumerate(df.dtypes)])).alias("_cell")).select("_cell.*")
+    values = cells.groupBy(*cells.columns).agg(F.count("*").alias("_cells"))
+
+    def cells_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("_cells"))), F.lit(0))
+
+    aggs = [cells_where(F.col("_column") == 0).alias("_rows")]
+    for i, (c, t) in enumerate(df.dtypes):
+        found = (F.col("_column") == i) & F.col(f"_value{types.index(t)}").isNotNull()
+        aggs += [cells_where(found).alias(f"_nn_{c}"), F.count_if(found).alias(f"_nd_{c}")]
+    stats = values.agg(*aggs)
     entries = F.array(
         *[
             F.struct(

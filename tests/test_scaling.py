@@ -2,11 +2,13 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from fundscope.operators import portfolio, recommend, relational, sips
 from fundscope.operators.quality import check_transactions, clean_nav_history, nav_metrics, resubmissions
+from fundscope.plans.catalog_jobs import profile_table
 from fundscope.sources.storage import OutputRun
 from fundscope.streaming import transactions as txn_streams
 from fundscope.streaming.sources import read_arriving
@@ -76,6 +78,19 @@ def test_resubmissions_share_one_shuffle_of_full_rows_and_pass_over_rows_without
     assert final.count("ReusedExchange") == 2  # of the digests and of the full rows
 
 
+def test_profile_tells_values_apart_without_a_field_for_every_column(spark):
+    schema = "a bigint, b bigint, c double, d string, e string, f date"
+    rows = [(1, 7, 0.0, "x", None, None), (1, None, -0.0, "X", None, None), (2, 7, float("nan"), "x ", None, None), (2, 7, float("nan"), "x ", None, None), (3, 7, None, "", None, None)]
+    found = profile_table(spark.createDataFrame(rows, schema), "t")
+    assert [(r.column_name, r.data_type, r.row_count, r.null_count, r.distinct_count) for r in found.collect()] == [
+        ("a", "bigint", 5, 0, 3), ("b", "bigint", 5, 1, 1), ("c", "double", 5, 1, 2), ("d", "string", 5, 0, 4), ("e", "string", 5, 5, 0), ("f", "date", 5, 5, 0)
+    ]
+    keys = re.findall(r"HashAggregate\(keys=\[(.*?)\], functions", _plan(found))
+    assert max(len(set(re.findall(r"(\w+)#", k))) for k in keys) == 5  # the column's position and a field for each of four types
+    none = profile_table(spark.createDataFrame([], schema), "t").collect()
+    assert [(r.row_count, r.null_count, r.distinct_count) for r in none] == [(0, 0, 0)] * 6
+
+
 def test_split_sides_are_written_without_sorting(spark, scratch, monkeypatch):
     from pyspark.sql.readwriter import DataFrameWriter
 
